@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.incremental import require_rows
-from ledgerline.plans import marts, staging
+from ledgerline.plans import analytics, history, identity, latest, marts, models, orchestrate, publish, quality, staging, topic
 from ledgerline.plans.raw import raw_transactions, raw_transactions_rejects
 from ledgerline.plans.refresh import (
     RefreshPipeline,
@@ -30,6 +30,7 @@ from ledgerline.schema import SUMMARY_VIEW, TABLE_NAMES
 from ledgerline.session import work_dir
 from ledgerline.sources.tables import read_landing, read_table, table_path, visible_at
 from ledgerline.sources.warehouse import Warehouse
+from ledgerline.streaming import ingest, monitors
 
 PREVIOUS_AS_OF = "2026-03-20 00:00:00"
 LOAD_TIME = "2026-03-29 12:00:00"
@@ -344,3 +345,212 @@ def refresh_drift_by_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+# ------------------------------------------------- current transactions
+
+
+def latest_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per transaction key: the latest landed version."""
+    return latest.latest_transactions(raw_transactions(landing(spark, data_dir)))
+
+
+def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest.latest_transactions(raw_transactions(landing(spark, data_dir)))
+
+
+def _on_latest(report):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return report(_latest(spark, data_dir))
+
+    job.__name__ = f"{report.__name__}_job"
+    job.__doc__ = report.__doc__
+    return job
+
+
+def _on_raw(report):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return report(raw_transactions(landing(spark, data_dir)))
+
+    job.__name__ = f"{report.__name__}_job"
+    job.__doc__ = report.__doc__
+    return job
+
+
+def _on_landing(report):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return report(landing(spark, data_dir))
+
+    job.__name__ = f"{report.__name__}_job"
+    job.__doc__ = report.__doc__
+    return job
+
+
+daily_fraud_kpis_job = _on_latest(analytics.daily_fraud_kpis)
+fraud_rate_by_category_method_job = _on_latest(analytics.fraud_rate_by_category_method)
+merchant_risk_profile_job = _on_latest(analytics.merchant_risk_profile)
+top_merchants_by_fraud_amount_job = _on_latest(analytics.top_merchants_by_fraud_amount)
+risk_flag_lift_job = _on_latest(analytics.risk_flag_lift)
+risk_flag_pairs_job = _on_latest(analytics.risk_flag_pairs)
+fraud_score_deciles_job = _on_latest(analytics.fraud_score_deciles)
+recomputed_customer_activity_job = _on_latest(analytics.recomputed_customer_activity)
+shared_ip_customers_job = _on_latest(analytics.shared_ip_customers)
+customer_footprint_job = _on_latest(analytics.customer_footprint)
+geo_mismatch_by_country_job = _on_latest(analytics.geo_mismatch_by_country)
+velocity_bursts_job = _on_latest(analytics.velocity_bursts)
+approx_distinct_customers_by_merchant_day_job = _on_latest(analytics.approx_distinct_customers_by_merchant_day)
+approx_amount_quantiles_by_category_job = _on_latest(analytics.approx_amount_quantiles_by_category)
+amount_anomaly_scores_job = _on_latest(models.amount_anomaly_scores)
+
+approx_arrival_lag_quantiles_job = _on_raw(analytics.approx_arrival_lag_quantiles)
+event_to_arrival_lag_by_day_job = _on_raw(analytics.event_to_arrival_lag_by_day)
+enum_value_audit_job = _on_raw(quality.enum_value_audit)
+customer_scd2_history_job = _on_raw(history.customer_scd2_history)
+device_scd2_history_job = _on_raw(history.device_scd2_history)
+
+payload_field_profile_job = _on_landing(quality.payload_field_profile)
+unknown_payload_keys_job = _on_landing(quality.unknown_payload_keys)
+landing_document_kinds_job = _on_landing(quality.landing_document_kinds)
+duplicate_transaction_ids_job = _on_landing(quality.duplicate_transaction_ids)
+out_of_order_arrivals_job = _on_landing(quality.out_of_order_arrivals)
+arrival_bursts_job = _on_landing(quality.arrival_bursts)
+
+
+def shared_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers grouped into clusters linked through shared devices or IP addresses."""
+    _ensure_checkpoint_dir(spark)
+    return identity.shared_identity_clusters(_latest(spark, data_dir).checkpoint())
+
+
+def fraud_classifier_job(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-22") -> DataFrame:
+    """Fraud probability for every transaction on or after ``cutoff``, learned from earlier ones."""
+    _ensure_checkpoint_dir(spark)
+    rows = latest.latest_raw_rows(raw_transactions(landing(spark, data_dir))).checkpoint()
+    return models.fraud_classifier(rows, cutoff)
+
+
+def customer_segments_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Customers clustered by spending, channel and risk behaviour."""
+    _ensure_checkpoint_dir(spark)
+    rows = latest.latest_raw_rows(raw_transactions(landing(spark, data_dir))).checkpoint()
+    return models.customer_segments(rows, k)
+
+
+# ------------------------------------------------------- model audits
+
+
+def unmatched_fact_lookups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = full_models(stored_raw(spark, data_dir))
+    return quality.unmatched_fact_lookups(m["stg_transactions"], m["dim_customer"], m["dim_merchant"])
+
+
+def merchant_category_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = full_models(stored_raw(spark, data_dir))
+    return quality.merchant_category_conflicts(m["stg_transactions"], m["fct_transactions"])
+
+
+def customer_key_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = full_models(stored_raw(spark, data_dir))
+    return quality.customer_key_collisions(m["dim_customer"], m["stg_customers"])
+
+
+def publish_transactions_as_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged transactions serialised as unkeyed JSON messages, written to an outgoing folder."""
+    records = publish.transactions_as_json(_full(spark, data_dir, "stg_transactions"))
+    out = work_dir(spark, "outgoing-transactions")
+    publish.write_records(records, out)
+    return spark.read.parquet(out)
+
+
+# ------------------------------------------------------------- the topic
+
+
+def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "topic_feed")
+
+
+def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "consumer_positions")
+
+
+def decode_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topic.decode_messages(_topic(spark, data_dir))
+
+
+def take_next_batch_job(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    return topic.take_next_batch(_topic(spark, data_dir), _positions(spark, data_dir), n)
+
+
+def unread_backlog_by_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topic.unread_backlog_by_partition(_topic(spark, data_dir), _positions(spark, data_dir))
+
+
+def quarantine_bad_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unread records that cannot be landed, written to the rejects table with their reason."""
+    bad = topic.quarantine_bad_records(_topic(spark, data_dir), _positions(spark, data_dir))
+    return _write_version(spark, "topic-rejects", "landing_rejects", bad)
+
+
+def landing_topic_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topic.landing_topic_reconciliation(_topic(spark, data_dir), _positions(spark, data_dir), landing(spark, data_dir))
+
+
+# ---------------------------------------------------------- streaming
+
+
+def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.read_file_stream(spark, table_path(data_dir, "topic_feed"), ingest.TOPIC_SCHEMA)
+
+
+def _landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.read_file_stream(spark, table_path(data_dir, "landing_messages"), ingest.LANDING_SCHEMA)
+
+
+def stream_topic_to_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the unread topic backlog into the landing table, each record once."""
+    return ingest.stream_topic_to_landing(
+        spark, _topic_stream(spark, data_dir), _positions(spark, data_dir), work_dir(spark, "topic-ingest")
+    )
+
+
+def stream_flatten_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitors.stream_flatten_landing(spark, _landing_stream(spark, data_dir), work_dir(spark, "flatten"))
+
+
+def streaming_fraud_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitors.streaming_fraud_alerts(spark, _topic_stream(spark, data_dir), work_dir(spark, "alerts"))
+
+
+def streaming_dedup_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitors.streaming_dedup_transactions(spark, _topic_stream(spark, data_dir), work_dir(spark, "dedup"))
+
+
+def streaming_hourly_topic_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitors.streaming_hourly_topic_counts(spark, _topic_stream(spark, data_dir), work_dir(spark, "hourly"))
+
+
+def streaming_windowed_fraud_with_watermark_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitors.streaming_windowed_fraud_with_watermark(
+        spark, _topic_stream(spark, data_dir), work_dir(spark, "windowed")
+    )
+
+
+def stream_to_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh staging and marts on every micro-batch of landed rows; returns the summary."""
+    return monitors.stream_to_marts(spark, _landing_stream(spark, data_dir), work_dir(spark, "live-marts"), LOAD_TIME)
+
+
+def orchestrated_ingest_and_refresh_job(
+    spark: SparkSession, data_dir: str, n: int = 100, started_at: str = "2026-04-01 00:00:00"
+) -> DataFrame:
+    """One orchestrated run: ingest at most n records, gate, refresh every layer incrementally."""
+    return orchestrate.ingest_and_refresh(
+        spark,
+        landing(spark, data_dir),
+        _topic(spark, data_dir),
+        _positions(spark, data_dir),
+        work_dir(spark, "orchestrated"),
+        n=n,
+        started_at=started_at,
+        previous_load_time=LOAD_TIME,
+    )
