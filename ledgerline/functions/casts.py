@@ -77,5 +77,14 @@ def timestamp_literal(value: str) -> Column:
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
-    """later minus earlier in seconds, as double, with microsecond precision."""
-    return (F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))) / F.lit(1e6)
+    """later minus earlier in seconds, as double, with microsecond precision.
+
+    Computed on the zoneless values directly, so the session time zone (and
+    its daylight-saving jumps) never enters.
+    """
+    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1e6)
+
+
+def utc_instant(naive_utc: str) -> Column:
+    """An instant (timestamp with zone semantics) from naive UTC text."""
+    return F.lit(f"{naive_utc}+00:00").cast("timestamp")

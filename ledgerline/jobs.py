@@ -298,11 +298,23 @@ def fct_transactions_insert_new_job(
 # -------------------------------------------------------------- run replay
 
 
-def replay_logged_runs(spark: SparkSession, data_dir: str, database_prefix: str = ""):
-    """Replay the logged refresh runs into a fresh warehouse; returns pipeline and reports."""
-    runs = applied_runs(read_table(spark, data_dir, "refresh_runs"))
-    warehouse = Warehouse(spark, work_dir(spark, "replay"), database_prefix=database_prefix)
-    return replay(spark, landing(spark, data_dir), runs, warehouse)
+_REPLAYS: dict[tuple[str, str], tuple[RefreshPipeline, list]] = {}
+
+
+def replay_logged_runs(spark: SparkSession, data_dir: str):
+    """Replay the logged refresh runs into a fresh warehouse; returns pipeline and reports.
+
+    The replayed warehouse is written tables, so reports that read it in the
+    same application reuse one replay instead of repeating every run.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _REPLAYS:
+        runs = applied_runs(read_table(spark, data_dir, "refresh_runs"))
+        warehouse = Warehouse(spark, work_dir(spark, "replay"), register=False)
+        pipeline, reports = replay(spark, landing(spark, data_dir), runs, warehouse)
+        warehouse.register_all()
+        _REPLAYS[key] = (pipeline, reports)
+    return _REPLAYS[key]
 
 
 def replay_refresh_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,7 +337,7 @@ def refresh_drift_by_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the replayed tables with one full refresh at the last run's start."""
     pipeline, reports = replay_logged_runs(spark, data_dir)
     last = reports[-1].started_at
-    full_wh = Warehouse(spark, work_dir(spark, "drift-full"), database_prefix="full_")
+    full_wh = Warehouse(spark, work_dir(spark, "drift-full"), database_prefix="full_", register=False)
     full = RefreshPipeline(spark, full_wh)
     full.full_refresh(landing(spark, data_dir), last, last)
     frames = []

@@ -20,7 +20,8 @@ MICROS_PER_SECOND = 1_000_000
 
 
 def event_micros(ts: Column) -> Column:
-    return F.unix_micros(ts.cast("timestamp"))
+    """Microseconds since 1970-01-01 of a zoneless time, independent of the session zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
 def trailing_aggregates(

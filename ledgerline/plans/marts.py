@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.casts import as_text, timestamp_literal
+from ledgerline.functions.casts import as_text, utc_instant
 from ledgerline.operators.incremental import changed_rows, stamp_audit, unseen_keys
 from ledgerline.operators.lookup import lookup_customer, lookup_merchant
 from ledgerline.schema import (
@@ -28,7 +28,7 @@ from ledgerline.schema import (
 
 def load_clock(load_time: str) -> Column:
     """The audit load time, an instant given as naive UTC text."""
-    return timestamp_literal(load_time).cast("timestamp")
+    return utc_instant(load_time)
 
 
 def customer_key(customer_id: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.casts import is_uncastable
+from ledgerline.functions.casts import is_uncastable, seconds_between
 from ledgerline.functions.json import json_kind, parse_payload, payload_text_of, payload_variants, variant_json_type
 from ledgerline.plans.latest import transaction_key
 from ledgerline.schema import ALLOWED_VALUES, PAYLOAD_FIELDS, PAYLOAD_KEYS, sent_json_type
@@ -120,9 +120,7 @@ def out_of_order_arrivals(landing: DataFrame) -> DataFrame:
         "received_at",
         "prev_id",
         "prev_received_at",
-        ((F.unix_micros(F.col("prev_received_at").cast("timestamp")) - F.unix_micros(F.col("received_at").cast("timestamp"))) / 1e6).alias(
-            "seconds_earlier"
-        ),
+        seconds_between(F.col("prev_received_at"), F.col("received_at")).alias("seconds_earlier"),
     )
 
 

@@ -104,7 +104,6 @@ class RefreshPipeline:
         report = RunReport(run_id, started_at or load_time, True)
         self._store_raw(visible, append=False)
         raw = self.table("raw_transactions")
-        report.marks = {name: (None, -1) for name in STAGING_INCREMENTAL}
         stg = {}
         for name, build in staging.FULL_BUILDERS.items():
             stg[name] = self.warehouse.replace(name, build(raw))
@@ -115,9 +114,9 @@ class RefreshPipeline:
         self.warehouse.replace(
             "fct_transactions", marts.fct_transactions_full(stg["stg_transactions"], dim_customer, dim_merchant)
         )
-        visible_raw = self.table("raw_transactions").count()
-        report.marks = {name: (None, visible_raw) for name in STAGING_INCREMENTAL}
         report.row_counts = self.count_tables()
+        visible_raw = report.row_counts["raw_transactions"]
+        report.marks = {name: (None, visible_raw) for name in STAGING_INCREMENTAL}
         return report
 
     def incremental_refresh(
@@ -138,14 +137,17 @@ class RefreshPipeline:
         report = RunReport(run_id, started_at or load_time, False)
         self._store_raw(new_landing, append=True)
 
+        previous = {name: self.table(name) for name in STAGING_INCREMENTAL}
+        stored_marks = _one_row_each(
+            {name: df.agg(F.max("received_at").cast("string")) for name, df in previous.items()}
+        )
+        marks = {name: stored_marks[name] or FLOOR for name in STAGING_INCREMENTAL}
+        batches = {name: self._raw_since(marks[name]) for name in STAGING_INCREMENTAL}
+        batch_rows = _one_row_each({name: b.agg(F.count(F.lit(1))) for name, b in batches.items()})
         new_stg = {}
         for name in STAGING_INCREMENTAL:
-            previous = self.table(name)
-            stored_mark = previous.select(F.max("received_at").cast("string")).first()[0]
-            mark = stored_mark or FLOOR
-            batch = self._raw_since(mark)
-            report.marks[name] = (mark, batch.count())
-            new_stg[name] = self.warehouse.replace(name, staging.STEP_BUILDERS[name](previous, batch))
+            report.marks[name] = (marks[name], int(batch_rows[name]))
+            new_stg[name] = self.warehouse.replace(name, staging.STEP_BUILDERS[name](previous[name], batches[name]))
         self.warehouse.replace("stg_merchants", staging.stg_merchants(new_stg["stg_transactions"]))
 
         dim_customer = self.warehouse.replace(
@@ -166,9 +168,21 @@ class RefreshPipeline:
         return report
 
     def count_tables(self) -> dict[str, int]:
-        counts = {name: self.table(name).count() for name in TABLE_NAMES}
-        counts[SUMMARY_VIEW] = self.table("dim_customer").select("customer_id").distinct().count()
-        return counts
+        """Rows of every table, and of the summary view, in one Spark job."""
+        frames = {name: self.table(name).agg(F.count(F.lit(1))) for name in TABLE_NAMES}
+        frames[SUMMARY_VIEW] = self.table("dim_customer").agg(F.count_distinct("customer_id") + F.max(
+            F.when(F.col("customer_id").isNull(), 1).otherwise(0)
+        ))
+        return {name: int(n or 0) for name, n in _one_row_each(frames).items()}
+
+
+def _one_row_each(frames: dict[str, DataFrame]) -> dict[str, object]:
+    """Evaluate several one-value frames in a single job; returns name -> value."""
+    tagged = [df.select(F.lit(name).alias("name"), F.col(df.columns[0]).cast("string").alias("value")) for name, df in frames.items()]
+    union = tagged[0]
+    for frame in tagged[1:]:
+        union = union.unionByName(frame)
+    return {row["name"]: row["value"] for row in union.collect()}
 
 
 # ----------------------------------------------------------------- replaying

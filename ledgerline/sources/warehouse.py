@@ -77,6 +77,14 @@ class Warehouse:
             self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         return self.read(name)
 
+    def register_all(self) -> None:
+        """Point the catalog at every table's current version (after unregistered writes)."""
+        self.register = True
+        for layer in sorted(set(LAYER_OF.values())):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` LOCATION '{self.root}/{layer}'")
+        for name in self.locations:
+            self._catalog_point(name)
+
     def has(self, name: str) -> bool:
         return name in self.locations
 

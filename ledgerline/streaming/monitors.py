@@ -114,7 +114,7 @@ def hourly_counts(records: DataFrame) -> DataFrame:
         "is_object", F.coalesce(json_kind(F.col("message")) == "object", F.lit(False))
     )
     fraud = flagged["is_object"] & _json_true(parse_payload(F.col("message"))["is_fraud"])
-    return flagged.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    return flagged.groupBy(F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("is_object"), 1)).alias("valid_objects"),
         F.count(F.when(fraud, 1)).alias("fraud_labels"),
