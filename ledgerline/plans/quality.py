@@ -200,3 +200,26 @@ def customer_key_collisions(dim_customer: DataFrame, stg_customers: DataFrame) -
     )
     joined = held.join(spellings, held["customer_id"] == spellings["_k"], "left")
     return joined.select("customer_id", "rows", "spellings")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the audits
+# whose result plain SQL states exactly.
+ARRIVAL_BURSTS_SQL = """
+SELECT received_at, COUNT(*) AS rows, MIN(id) AS min_id, MAX(id) AS max_id
+FROM landing_messages
+WHERE received_at IS NOT NULL
+GROUP BY received_at
+HAVING COUNT(*) >= 2
+"""
+
+OUT_OF_ORDER_ARRIVALS_SQL = """
+SELECT c.id, c.received_at, p.id AS prev_id, p.received_at AS prev_received_at,
+       CAST(date_diff('microsecond', c.received_at, p.received_at) AS DOUBLE) / 1e6 AS seconds_earlier
+FROM landing_messages c
+JOIN landing_messages p ON p.id = c.id - 1
+WHERE c.received_at IS NOT NULL AND p.received_at IS NOT NULL AND c.received_at < p.received_at
+"""
+
+LANDING_GATE_SQL = """
+SELECT COUNT(*) AS landing_rows FROM landing_messages
+"""

@@ -203,3 +203,42 @@ def landing_topic_reconciliation(
         F.coalesce("landed", F.lit(0)).cast("bigint").alias("landed"),
         (F.coalesce("valid_objects", F.lit(0)) - F.coalesce("landed", F.lit(0))).cast("bigint").alias("missing"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+TAKE_NEXT_BATCH_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value, "timestamp"
+  FROM topic_feed
+),
+p AS (
+  SELECT topic, "partition", MAX(committed_offset) AS c
+  FROM consumer_positions WHERE group_id = 'landing_main' GROUP BY topic, "partition"
+)
+SELECT r.topic, r."partition", r."offset", r.value, r."timestamp"
+FROM r LEFT JOIN p ON p.topic = r.topic AND p."partition" = r."partition"
+WHERE p.c IS NULL OR r."offset" >= p.c
+ORDER BY r."offset", r."partition", r.topic
+LIMIT 100
+"""
+
+UNREAD_BACKLOG_BY_PARTITION_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_feed),
+b AS (SELECT topic, "partition", MIN("offset") AS e, MAX("offset") AS l FROM r GROUP BY topic, "partition"),
+g AS (SELECT DISTINCT group_id FROM consumer_positions),
+p AS (
+  SELECT group_id, topic, "partition", MAX(committed_offset) AS c
+  FROM consumer_positions GROUP BY group_id, topic, "partition"
+),
+x AS (
+  SELECT g.group_id, b.topic, b."partition", p.c, b.e, b.l,
+         CASE WHEN p.c >= b.e THEN p.c ELSE b.e END AS s
+  FROM g CROSS JOIN b
+  LEFT JOIN p ON p.group_id = g.group_id AND p.topic = b.topic AND p."partition" = b."partition"
+)
+SELECT x.group_id, x.topic, x."partition", x.c AS committed_offset, x.e AS earliest_offset,
+       x.l AS latest_offset, COALESCE(x.c < x.e, false) AS out_of_range, x.s AS start_offset,
+       (SELECT COUNT(*) FROM r WHERE r.topic = x.topic AND r."partition" = x."partition" AND r."offset" >= x.s)
+         AS unread
+FROM x
+"""
