@@ -90,9 +90,13 @@ def parse_payload(message: Column | str, fields: list[PayloadField] = PAYLOAD_FI
 
 def payload_text_of(parsed: Column, fields: list[PayloadField] = PAYLOAD_FIELDS) -> Column:
     """Struct of text values, one per payload key, from a :func:`parse_payload` struct."""
-    return F.struct(
-        *[(F.to_json(parsed[f.key]) if f.kind == JSON else parsed[f.key]).alias(f.key) for f in fields]
-    )
+    def text(f: PayloadField) -> Column:
+        if f.kind != JSON:
+            return parsed[f.key]
+        value = parsed[f.key]
+        return F.when(~F.is_variant_null(value), F.to_json(value))
+
+    return F.struct(*[text(f).alias(f.key) for f in fields])
 
 
 def payload_text(message: Column | str, fields: list[PayloadField] = PAYLOAD_FIELDS) -> Column:

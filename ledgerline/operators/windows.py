@@ -62,6 +62,11 @@ def trailing_aggregates(
     return out.where(~F.col("_source")).drop("_t", "_b", "_source")
 
 
-def trailing_mean(value: str) -> Callable[[Column], Column]:
-    """Aggregate for :func:`trailing_aggregates`: mean of ``value`` over source rows."""
-    return lambda is_source: F.avg(F.when(is_source.isNotNull(), F.col(value).cast("double")))
+def trailing_sum(value: str) -> Callable[[Column], Column]:
+    """Aggregate for :func:`trailing_aggregates`: exact sum of ``value`` over source rows."""
+    return lambda is_source: F.sum(F.when(is_source.isNotNull(), F.col(value)))
+
+
+def trailing_count(value: str) -> Callable[[Column], Column]:
+    """Aggregate for :func:`trailing_aggregates`: non-NULL ``value`` count over source rows."""
+    return lambda is_source: F.count(F.when(is_source.isNotNull(), F.col(value)))

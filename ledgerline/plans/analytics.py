@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.casts import seconds_between
-from ledgerline.operators.windows import MICROS_PER_SECOND, trailing_aggregates, trailing_mean
+from ledgerline.operators.windows import MICROS_PER_SECOND, trailing_aggregates, trailing_count, trailing_sum
 from ledgerline.schema import RISK_FLAGS
 
 DAY = 24 * 3600 * MICROS_PER_SECOND
@@ -184,7 +184,8 @@ def recomputed_customer_activity(latest: DataFrame) -> DataFrame:
         frames={
             "computed_count_24h": (-DAY, -1, F.count),
             "computed_count_7d": (-7 * DAY, -1, F.count),
-            "computed_avg_7d": (-7 * DAY, -1, trailing_mean("transaction_amount")),
+            "amount_sum_7d": (-7 * DAY, -1, trailing_sum("transaction_amount")),
+            "amount_n_7d": (-7 * DAY, -1, trailing_count("transaction_amount")),
         },
     )
     return counted.select(
@@ -193,7 +194,7 @@ def recomputed_customer_activity(latest: DataFrame) -> DataFrame:
         "transaction_timestamp",
         F.col("computed_count_24h").cast("bigint"),
         F.col("computed_count_7d").cast("bigint"),
-        F.col("computed_avg_7d").cast("double"),
+        F.try_divide(F.col("amount_sum_7d").cast("double"), F.col("amount_n_7d")).alias("computed_avg_7d"),
         F.col("transaction_count_last_7d").alias("reported_count_7d"),
         F.col("average_transaction_amount_last_7d").alias("reported_avg_7d"),
     )

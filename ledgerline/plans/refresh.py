@@ -76,7 +76,14 @@ class RefreshPipeline:
         """Flatten landing rows once; good rows go to raw, failed values to rejects."""
         parsed = parse_landing(landing_rows).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            good = raw_from_parsed(parsed).withColumn(RAW_PARTITION, F.to_date("received_at"))
+            # Range-partitioning on (arrival date, id) gives each task a
+            # contiguous slice, so a date folder gets a few large files rather
+            # than one small file from every task.
+            good = (
+                raw_from_parsed(parsed)
+                .withColumn(RAW_PARTITION, F.to_date("received_at"))
+                .repartitionByRange(RAW_PARTITION, "id")
+            )
             bad = rejects_from_parsed(parsed)
             if append:
                 self.warehouse.append("raw_transactions", good)
