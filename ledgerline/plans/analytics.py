@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.casts import seconds_between
 from ledgerline.operators.windows import MICROS_PER_SECOND, trailing_aggregates, trailing_count, trailing_sum
+from ledgerline.plans.latest import LATEST_TRANSACTIONS_CTE
+from ledgerline.plans.raw import RAW_TRANSACTIONS_CTE
 from ledgerline.schema import RISK_FLAGS
 
 DAY = 24 * 3600 * MICROS_PER_SECOND
@@ -320,13 +322,172 @@ def approx_arrival_lag_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataF
 
 
 def event_to_arrival_lag_by_day(raw: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Delay from event time to landing per event day; the mean is an exact
+    microsecond sum divided once, so it does not depend on summation order."""
+    micros = F.timestamp_diff("MICROSECOND", F.col("transaction_timestamp"), F.col("received_at"))
     return (
         _lag_rows(raw)
+        .withColumn("lag_micros", micros)
         .groupBy(F.to_date("transaction_timestamp").alias("event_date"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.avg("lag").alias("mean_lag_seconds"),
-            F.max("lag").alias("max_lag_seconds"),
-            F.count(F.when(F.col("lag") > late_after_seconds, 1)).alias("late_rows"),
+            (F.sum("lag_micros").cast("double") / F.count(F.lit(1)) / 1e6).alias("mean_lag_seconds"),
+            (F.max("lag_micros") / 1e6).alias("max_lag_seconds"),
+            F.count(F.when(F.col("lag_micros") > late_after_seconds * 1_000_000, 1)).alias("late_rows"),
         )
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) for the reports
+# whose result plain SQL states exactly.
+
+def _flag_lift_sql() -> str:
+    parts = [
+        f"SELECT '{f}' AS flag, COUNT(*) FILTER (WHERE COALESCE({f}, false)) AS flagged,\n"
+        f"  COUNT(*) FILTER (WHERE COALESCE({f}, false) AND COALESCE(is_fraud, false)) AS flagged_fraud,\n"
+        f"  COUNT(*) FILTER (WHERE COALESCE(is_fraud, false)) AS all_fraud FROM latest"
+        for f in RISK_FLAGS
+    ]
+    return (
+        LATEST_TRANSACTIONS_CTE
+        + "SELECT flag, flagged, flagged_fraud,\n"
+        "  CASE WHEN flagged > 0 THEN flagged_fraud::DOUBLE / flagged END AS precision,\n"
+        "  CASE WHEN all_fraud > 0 THEN flagged_fraud::DOUBLE / all_fraud END AS recall\n"
+        "FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
+    )
+
+
+def _flag_pairs_sql() -> str:
+    parts = [
+        f"SELECT '{a}' AS flag_a, '{b}' AS flag_b,\n"
+        f"  COUNT(*) FILTER (WHERE COALESCE({a}, false) AND COALESCE({b}, false)) AS \"both\",\n"
+        f"  COUNT(*) FILTER (WHERE COALESCE({a}, false) AND COALESCE({b}, false) AND COALESCE(is_fraud, false))"
+        f" AS both_fraud FROM latest"
+        for a, b in combinations(RISK_FLAGS, 2)
+    ]
+    return (
+        LATEST_TRANSACTIONS_CTE
+        + 'SELECT flag_a, flag_b, "both", both_fraud, CASE WHEN "both" > 0 THEN both_fraud::DOUBLE / "both" END AS fraud_rate\n'
+        "FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
+    )
+
+
+DAILY_FRAUD_KPIS_SQL = LATEST_TRANSACTIONS_CTE + """
+SELECT CAST(transaction_timestamp AS DATE) AS event_date,
+       COUNT(*) AS transactions,
+       COUNT(*) FILTER (WHERE is_fraud) AS fraud_transactions,
+       CAST(COALESCE(SUM(transaction_amount) FILTER (WHERE is_fraud), 0) AS DECIMAL(28,2)) AS fraud_amount,
+       COUNT(*) FILTER (WHERE chargeback_flag) AS chargebacks,
+       (COUNT(*) FILTER (WHERE transaction_status = 'approved'))::DOUBLE / COUNT(*) AS approved_share
+FROM latest
+WHERE transaction_timestamp IS NOT NULL
+GROUP BY 1
+"""
+
+FRAUD_RATE_BY_CATEGORY_METHOD_SQL = LATEST_TRANSACTIONS_CTE + """
+SELECT merchant_category, payment_method, COUNT(*) AS transactions,
+       COUNT(*) FILTER (WHERE is_fraud) AS fraud_transactions,
+       (COUNT(*) FILTER (WHERE is_fraud))::DOUBLE / COUNT(*) AS fraud_rate
+FROM latest
+GROUP BY 1, 2
+"""
+
+MERCHANT_RISK_PROFILE_SQL = LATEST_TRANSACTIONS_CTE + """
+SELECT merchant_id, COUNT(*) AS transactions,
+       COUNT(*) FILTER (WHERE is_fraud) AS fraud_transactions,
+       COUNT(*) FILTER (WHERE chargeback_flag) AS chargebacks,
+       (COUNT(*) FILTER (WHERE is_fraud))::DOUBLE / COUNT(*) AS fraud_rate,
+       (COUNT(*) FILTER (WHERE chargeback_flag))::DOUBLE / COUNT(*) AS chargeback_rate,
+       CAST(COALESCE(SUM(transaction_amount) FILTER (WHERE is_fraud), 0) AS DECIMAL(28,2)) AS fraud_amount
+FROM latest
+WHERE merchant_id IS NOT NULL
+GROUP BY 1
+"""
+
+TOP_MERCHANTS_BY_FRAUD_AMOUNT_SQL = LATEST_TRANSACTIONS_CTE + """
+, per_merchant AS (
+  SELECT merchant_id, CAST(COALESCE(SUM(transaction_amount), 0) AS DECIMAL(28,2)) AS fraud_amount,
+         COUNT(*) AS fraud_transactions
+  FROM latest WHERE merchant_id IS NOT NULL AND is_fraud GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY fraud_amount DESC, merchant_id) AS INTEGER) AS rank,
+       merchant_id, fraud_amount, fraud_transactions
+FROM per_merchant
+ORDER BY rank
+LIMIT 20
+"""
+
+RISK_FLAG_LIFT_SQL = _flag_lift_sql()
+RISK_FLAG_PAIRS_SQL = _flag_pairs_sql()
+
+FRAUD_SCORE_DECILES_SQL = LATEST_TRANSACTIONS_CTE + """
+SELECT CAST(LEAST(GREATEST(FLOOR(fraud_score / 10) + 1, 1), 10) AS INTEGER) AS decile,
+       COUNT(*) AS transactions, COUNT(*) FILTER (WHERE is_fraud) AS fraud_transactions,
+       (COUNT(*) FILTER (WHERE is_fraud))::DOUBLE / COUNT(*) AS fraud_rate
+FROM latest
+WHERE fraud_score IS NOT NULL
+GROUP BY 1
+"""
+
+SHARED_IP_CUSTOMERS_SQL = LATEST_TRANSACTIONS_CTE + """
+SELECT ip_address, COUNT(DISTINCT customer_id) AS customers, COUNT(*) AS transactions,
+       COUNT(*) FILTER (WHERE is_fraud) AS fraud_transactions
+FROM latest
+WHERE ip_address IS NOT NULL AND customer_id IS NOT NULL
+GROUP BY 1
+HAVING COUNT(DISTINCT customer_id) >= 2
+"""
+
+_GEO_MEMBER = (
+    "CASE WHEN json_type(ip_geolocation) = 'OBJECT' AND json_type(json_extract(ip_geolocation, '$.{k}')) = 'VARCHAR'"
+    " THEN json_extract_string(ip_geolocation, '$.{k}') END"
+)
+
+CUSTOMER_FOOTPRINT_SQL = LATEST_TRANSACTIONS_CTE + f"""
+SELECT customer_id, COUNT(*) AS transactions, COUNT(DISTINCT device_id) AS devices,
+       COUNT(DISTINCT ip_address) AS ips, COUNT(DISTINCT {_GEO_MEMBER.format(k="country")}) AS countries,
+       COUNT(*) FILTER (WHERE is_fraud) AS fraud_transactions
+FROM latest
+WHERE customer_id IS NOT NULL
+GROUP BY 1
+"""
+
+GEO_MISMATCH_BY_COUNTRY_SQL = LATEST_TRANSACTIONS_CTE + f"""
+, located AS (
+  SELECT {_GEO_MEMBER.format(k="country")} AS country, {_GEO_MEMBER.format(k="city")} AS city,
+         customer_location, is_fraud
+  FROM latest
+)
+SELECT country, COUNT(*) AS transactions,
+       COUNT(*) FILTER (WHERE customer_location IS NOT NULL AND city IS NOT NULL) AS compared,
+       COUNT(*) FILTER (WHERE customer_location IS NOT NULL AND city IS NOT NULL AND customer_location <> city)
+         AS mismatched,
+       COUNT(*) FILTER (WHERE is_fraud) AS fraud_transactions
+FROM located
+GROUP BY 1
+"""
+
+VELOCITY_BURSTS_SQL = LATEST_TRANSACTIONS_CTE + """
+, counted AS (
+  SELECT transaction_key, customer_id, transaction_timestamp, is_fraud,
+         COUNT(*) OVER (PARTITION BY customer_id ORDER BY transaction_timestamp
+                        RANGE BETWEEN INTERVAL '3599999 microseconds' PRECEDING AND CURRENT ROW) AS count_1h
+  FROM latest
+  WHERE customer_id IS NOT NULL AND transaction_timestamp IS NOT NULL
+)
+SELECT transaction_key, customer_id, transaction_timestamp, count_1h, is_fraud FROM counted WHERE count_1h >= 10
+"""
+
+EVENT_TO_ARRIVAL_LAG_BY_DAY_SQL = RAW_TRANSACTIONS_CTE + """
+, lags AS (
+  SELECT CAST(transaction_timestamp AS DATE) AS event_date,
+         date_diff('microsecond', transaction_timestamp, received_at) AS lag
+  FROM raw_transactions
+  WHERE transaction_timestamp IS NOT NULL AND received_at IS NOT NULL
+)
+SELECT event_date, COUNT(*) AS rows, CAST(SUM(lag) AS DOUBLE) / COUNT(*) / 1e6 AS mean_lag_seconds,
+       MAX(lag) / 1e6 AS max_lag_seconds, COUNT(*) FILTER (WHERE lag > 3600000000) AS late_rows
+FROM lags
+GROUP BY 1
+"""

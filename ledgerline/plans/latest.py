@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.plans.raw import RAW_TRANSACTIONS_CTE
 from ledgerline.schema import RAW_COLUMNS
 
 LATEST_COLUMNS = [
@@ -80,3 +81,30 @@ def latest_transactions(raw: DataFrame) -> DataFrame:
         numeric_id(F.col("merchant_id")).alias("merchant_id"),
         *LATEST_COLUMNS[3:],
     )
+
+
+def _duckdb_numeric_id(column: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(trim({column}), '[+-]?[0-9]+') "
+        f"THEN TRY_CAST(trim({column}) AS BIGINT) END"
+    )
+
+
+# Reference SQL (DuckDB): the flatten's CTEs plus ``latest``, one current row
+# per case-insensitive transaction key.
+LATEST_TRANSACTIONS_CTE = (
+    RAW_TRANSACTIONS_CTE.rstrip()
+    + ",\nlatest AS (\n  SELECT transaction_key, "
+    + _duckdb_numeric_id("customer_id")
+    + " AS customer_id, "
+    + _duckdb_numeric_id("merchant_id")
+    + " AS merchant_id, "
+    + ", ".join(LATEST_COLUMNS[3:])
+    + "\n  FROM (\n"
+    "    SELECT r.*, lower(trim(r.transaction_id)) AS transaction_key,\n"
+    "           row_number() OVER (PARTITION BY lower(trim(r.transaction_id))\n"
+    "                              ORDER BY r.received_at DESC NULLS LAST, r.id DESC) AS rn\n"
+    "    FROM raw_transactions r\n"
+    "    WHERE r.transaction_id IS NOT NULL AND lower(trim(r.transaction_id)) <> ''\n"
+    "  ) WHERE rn = 1\n)\n"
+)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.casts import as_text, utc_instant
 from ledgerline.operators.incremental import changed_rows, stamp_audit, unseen_keys
 from ledgerline.operators.lookup import lookup_customer, lookup_merchant
+from ledgerline.plans.raw import RAW_TRANSACTIONS_CTE
 from ledgerline.schema import (
     CUSTOMER_PROFILE_COLUMNS,
     CUSTOMER_TRACKED_COLUMNS,
@@ -22,6 +23,9 @@ from ledgerline.schema import (
     DIM_CUSTOMER_COLUMNS,
     FCT_TRANSACTIONS_COLUMNS,
     MERCHANT_COLUMNS,
+    STG_BEHAVIOR_COLUMNS,
+    STG_CUSTOMERS_COLUMNS,
+    STG_TRANSACTIONS_COLUMNS,
     SUMMARY_COLUMNS,
 )
 
@@ -208,3 +212,64 @@ SELECT d.customer_id,
        t.last_ts AS last_transaction_date
 FROM d LEFT JOIN t ON d.customer_id = t.k
 """
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names): a full refresh
+# written as plain CTEs over the flatten, with the load time as a literal.
+
+
+def _duckdb_key(column: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({column}), '[+-]?[0-9]+') THEN TRY_CAST(trim({column}) AS BIGINT) END"
+
+
+FULL_MODELS_CTE = (
+    RAW_TRANSACTIONS_CTE.rstrip()
+    + ",\nstg_transactions AS (SELECT "
+    + ", ".join(STG_TRANSACTIONS_COLUMNS)
+    + " FROM raw_transactions),\n"
+    "stg_behavior AS (SELECT " + ", ".join(STG_BEHAVIOR_COLUMNS) + " FROM raw_transactions),\n"
+    "stg_customers AS (\n  SELECT " + ", ".join(STG_CUSTOMERS_COLUMNS) + " FROM (\n"
+    "    SELECT r.*, row_number() OVER (PARTITION BY customer_id ORDER BY received_at DESC NULLS FIRST, id DESC) AS rn\n"
+    "    FROM raw_transactions r) WHERE rn = 1\n),\n"
+    "dim_customer AS (\n  SELECT " + _duckdb_key("customer_id") + " AS customer_id, "
+    + ", ".join(CUSTOMER_PROFILE_COLUMNS)
+    + ",\n    TIMESTAMPTZ '2026-03-29 12:00:00+00' AS load_date, true AS current_flag FROM stg_customers\n),\n"
+    "dim_merchant AS (SELECT DISTINCT merchant_id, merchant_category FROM stg_transactions),\n"
+    "fct_transactions AS (\n  SELECT "
+    + ", ".join(f"t.{c}" for c in FCT_TRANSACTIONS_COLUMNS if c not in ("customer_id", "merchant_id"))
+    + ",\n    c.customer_id AS customer_id, m.merchant_id AS merchant_id\n"
+    "  FROM stg_transactions t\n"
+    "  LEFT JOIN dim_customer c ON CAST(c.customer_id AS VARCHAR) = t.customer_id\n"
+    "  LEFT JOIN dim_merchant m ON m.merchant_id = t.merchant_id\n)\n"
+)
+
+STG_TRANSACTIONS_FULL_SQL = FULL_MODELS_CTE + "SELECT * FROM stg_transactions"
+STG_BEHAVIOR_FULL_SQL = FULL_MODELS_CTE + "SELECT * FROM stg_behavior"
+STG_CUSTOMERS_FULL_SQL = FULL_MODELS_CTE + "SELECT * FROM stg_customers"
+STG_MERCHANTS_SQL = FULL_MODELS_CTE + "SELECT DISTINCT merchant_id, merchant_category FROM stg_transactions"
+DIM_CUSTOMER_FULL_SQL = FULL_MODELS_CTE + "SELECT * FROM dim_customer"
+DIM_MERCHANT_FULL_SQL = FULL_MODELS_CTE + "SELECT * FROM dim_merchant"
+FCT_TRANSACTIONS_FULL_SQL = FULL_MODELS_CTE + "SELECT * FROM fct_transactions"
+
+CUSTOMER_FRAUD_SUMMARY_SQL = FULL_MODELS_CTE + """
+SELECT c.customer_id,
+       COUNT(f.transaction_id) AS total_transactions,
+       COUNT(*) FILTER (WHERE f.is_fraud) AS total_fraud,
+       SUM(f.fraud_score)::DOUBLE / NULLIF(COUNT(f.fraud_score), 0) AS avg_fraud_score,
+       MAX(f.transaction_timestamp) AS last_transaction_date
+FROM dim_customer c
+LEFT JOIN fct_transactions f ON f.customer_id = c.customer_id
+GROUP BY c.customer_id
+"""
+
+CUSTOMER_FRAUD_SUMMARY_TRUE_COUNTS_SQL = FULL_MODELS_CTE + """
+SELECT d.customer_id,
+       COUNT(t.transaction_id) AS total_transactions,
+       COUNT(*) FILTER (WHERE t.is_fraud) AS total_fraud,
+       SUM(t.fraud_score)::DOUBLE / NULLIF(COUNT(t.fraud_score), 0) AS avg_fraud_score,
+       MAX(t.transaction_timestamp) AS last_transaction_date
+FROM (SELECT DISTINCT customer_id FROM dim_customer) d
+LEFT JOIN stg_transactions t ON t.customer_id = CAST(d.customer_id AS VARCHAR)
+GROUP BY d.customer_id
+"""

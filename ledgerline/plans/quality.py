@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ledgerline.functions.casts import is_uncastable, seconds_between
 from ledgerline.functions.json import json_kind, parse_payload, payload_text_of, payload_variants, variant_json_type
 from ledgerline.plans.latest import transaction_key
+from ledgerline.plans.marts import FULL_MODELS_CTE
+from ledgerline.plans.raw import RAW_TRANSACTIONS_CTE
 from ledgerline.schema import ALLOWED_VALUES, PAYLOAD_FIELDS, PAYLOAD_KEYS, sent_json_type
 
 
@@ -223,3 +225,91 @@ WHERE c.received_at IS NOT NULL AND p.received_at IS NOT NULL AND c.received_at
 LANDING_GATE_SQL = """
 SELECT COUNT(*) AS landing_rows FROM landing_messages
 """
+
+LANDING_DOCUMENT_KINDS_SQL = """
+SELECT CASE WHEN message IS NULL OR NOT json_valid(message) THEN 'invalid'
+            ELSE CASE json_type(message) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+                 WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                 ELSE 'number' END END AS kind,
+       COUNT(*) AS rows
+FROM landing_messages
+GROUP BY 1
+"""
+
+UNKNOWN_PAYLOAD_KEYS_SQL = RAW_TRANSACTIONS_CTE + """
+, keyed AS (
+  SELECT DISTINCT id, received_at, unnest(json_keys(message)) AS key_name FROM docs WHERE is_object
+)
+SELECT key_name, COUNT(*) AS documents, MIN(received_at) AS first_seen, MAX(received_at) AS last_seen
+FROM keyed
+WHERE key_name NOT IN ({known})
+GROUP BY 1
+""".replace("{known}", ", ".join(f"'{k}'" for k in PAYLOAD_KEYS))
+
+DUPLICATE_TRANSACTION_IDS_SQL = RAW_TRANSACTIONS_CTE + """
+, d AS (
+  SELECT docs.id, docs.received_at, docs.message, texts.t_transaction_id AS transaction_id
+  FROM docs JOIN texts ON texts.id = docs.id
+  WHERE docs.is_object AND texts.t_transaction_id IS NOT NULL
+)
+SELECT lower(trim(transaction_id)) AS transaction_key, COUNT(*) AS rows,
+       COUNT(DISTINCT transaction_id) AS spellings, COUNT(DISTINCT message) AS distinct_messages,
+       MIN(received_at) AS first_received_at, MAX(received_at) AS last_received_at,
+       CASE WHEN COUNT(DISTINCT replace(message, '"' || transaction_id || '"',
+                                        '"' || lower(trim(transaction_id)) || '"')) = 1
+            THEN 'resend' ELSE 'correction' END AS kind
+FROM d
+GROUP BY 1
+HAVING COUNT(*) > 1
+"""
+
+ENUM_VALUE_AUDIT_SQL = RAW_TRANSACTIONS_CTE + """
+, pairs AS (
+{pairs}
+)
+SELECT field, value, COUNT(*) AS rows, COALESCE(CASE field {allowed} END, false) AS canonical
+FROM pairs
+GROUP BY 1, 2
+""".replace(
+    "{pairs}", "\n  UNION ALL\n".join(f"  SELECT '{f}' AS field, {f} AS value FROM raw_transactions" for f in ALLOWED_VALUES)
+).replace(
+    "{allowed}",
+    " ".join(f"WHEN '{f}' THEN value IN ({', '.join(repr(v) for v in vs)})" for f, vs in ALLOWED_VALUES.items()),
+)
+
+UNMATCHED_FACT_LOOKUPS_SQL = FULL_MODELS_CTE + """
+, flagged AS (
+  SELECT t.transaction_id, t.customer_id, t.merchant_id,
+         (t.customer_id IS NULL OR EXISTS (
+            SELECT 1 FROM dim_customer c WHERE CAST(c.customer_id AS VARCHAR) = t.customer_id)) AS customer_matched,
+         (t.merchant_id IS NULL OR EXISTS (
+            SELECT 1 FROM dim_merchant m WHERE m.merchant_id = t.merchant_id)) AS merchant_matched
+  FROM stg_transactions t
+)
+SELECT * FROM flagged WHERE NOT customer_matched OR NOT merchant_matched
+"""
+
+MERCHANT_CATEGORY_CONFLICTS_SQL = FULL_MODELS_CTE + """
+, staged AS (
+  SELECT merchant_id, list_sort(list(DISTINCT merchant_category) FILTER (WHERE merchant_category IS NOT NULL))
+           AS categories,
+         COUNT(*) AS staged_rows
+  FROM stg_transactions WHERE merchant_id IS NOT NULL GROUP BY 1
+)
+SELECT s.merchant_id, s.categories, s.staged_rows,
+       (SELECT COUNT(*) FROM fct_transactions f WHERE f.merchant_id = s.merchant_id) AS fact_rows
+FROM staged s
+WHERE len(s.categories) >= 2
+"""
+
+CUSTOMER_KEY_COLLISIONS_SQL = FULL_MODELS_CTE + """
+, held AS (
+  SELECT customer_id, COUNT(*) AS rows FROM dim_customer WHERE customer_id IS NOT NULL
+  GROUP BY 1 HAVING COUNT(*) >= 2
+),
+spelled AS (
+  SELECT TRY_CAST(trim(customer_id) AS BIGINT) AS k, list_sort(list(DISTINCT customer_id)) AS spellings
+  FROM stg_customers WHERE customer_id IS NOT NULL GROUP BY 1
+)
+SELECT h.customer_id, h.rows, s.spellings FROM held h LEFT JOIN spelled s ON s.k = h.customer_id
+"""

@@ -96,3 +96,60 @@ def raw_transactions(landing: DataFrame) -> DataFrame:
 def raw_transactions_rejects(landing: DataFrame) -> DataFrame:
     """One row per (landing id, column) whose present value fails the column's cast."""
     return rejects_from_parsed(parse_landing(landing))
+
+
+def _duckdb_cast(text: str, kind: str) -> str:
+    if kind == "decimal(18,2)":
+        return f"TRY_CAST({text} AS DECIMAL(18,2))"
+    if kind == "int":
+        return f"CASE WHEN regexp_full_match({text}, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST({text} AS INTEGER) END"
+    if kind == "boolean":
+        return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    if kind == "timestamp_ntz":
+        return f"TRY_CAST(regexp_replace(trim({text}), '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$', '') AS TIMESTAMP)"
+    return text
+
+
+def _duckdb_text(field) -> str:
+    path = f"'$.{field.key}'"
+    if field.kind == "json":
+        member = f"json_extract(message, {path})"
+        return f"CASE WHEN json_type({member}) <> 'NULL' THEN CAST({member} AS VARCHAR) END"
+    return f"json_extract_string(message, {path})"
+
+
+# Reference SQL (DuckDB) of the flatten: every landed object document read
+# key by key as text and cast by the same rules, as CTEs ``parsed`` (with a
+# ``bad`` flag per row), ``raw_transactions`` and ``raw_transactions_rejects``.
+RAW_TRANSACTIONS_CTE = (
+    "WITH docs AS (\n"
+    "  SELECT id, topic, received_at, message,\n"
+    "         CASE WHEN json_valid(message) THEN json_type(message) = 'OBJECT' ELSE false END AS is_object\n"
+    "  FROM landing_messages\n"
+    "),\n"
+    "texts AS (\n"
+    "  SELECT id, topic, received_at, is_object,\n"
+    + ",\n".join(f"    CASE WHEN is_object THEN {_duckdb_text(f)} END AS t_{f.column}" for f in PAYLOAD_FIELDS)
+    + "\n  FROM docs\n),\n"
+    "parsed AS (\n"
+    "  SELECT id, topic,\n"
+    + ",\n".join(f"    {_duckdb_cast('t_' + f.column, f.kind)} AS {f.column}" for f in PAYLOAD_FIELDS)
+    + ",\n    received_at,\n    ("
+    + " OR ".join(
+        f"(t_{f.column} IS NOT NULL AND {_duckdb_cast('t_' + f.column, f.kind)} IS NULL)"
+        for f in PAYLOAD_FIELDS
+        if f.kind not in ("string", "json")
+    )
+    + ") AS bad\n  FROM texts\n),\n"
+    "raw_transactions AS (\n  SELECT " + ", ".join(RAW_COLUMNS) + " FROM parsed WHERE NOT bad\n),\n"
+    "raw_transactions_rejects AS (\n"
+    + "\n  UNION ALL\n".join(
+        f"  SELECT id, '{f.column}' AS field, t_{f.column} AS value_text FROM texts\n"
+        f"  WHERE t_{f.column} IS NOT NULL AND {_duckdb_cast('t_' + f.column, f.kind)} IS NULL"
+        for f in PAYLOAD_FIELDS
+        if f.kind not in ("string", "json")
+    )
+    + "\n)\n"
+)
+
+RAW_TRANSACTIONS_REJECTS_SQL = RAW_TRANSACTIONS_CTE + "SELECT id, field, value_text FROM raw_transactions_rejects"
