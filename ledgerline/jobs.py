@@ -158,24 +158,26 @@ def customer_fraud_summary_true_counts_job(spark: SparkSession, data_dir: str) -
 # ------------------------------------------------------- stored full refresh
 
 
-def full_refresh(spark: SparkSession, data_dir: str, load_time: str = LOAD_TIME) -> RefreshPipeline:
+def full_refresh(
+    spark: SparkSession, data_dir: str, load_time: str = LOAD_TIME, count: bool = False
+) -> tuple[RefreshPipeline, dict[str, int]]:
     """Run the gate, then rebuild and write every layer from the whole landing table."""
     warehouse = Warehouse(spark, work_dir(spark, "full-refresh"))
     pipeline = RefreshPipeline(spark, warehouse)
-    pipeline.full_refresh(landing(spark, data_dir), None, load_time)
-    return pipeline
+    report = pipeline.full_refresh(landing(spark, data_dir), None, load_time, count=count)
+    return pipeline, report.row_counts
 
 
 def customer_fraud_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: per-customer fraud summary after a full refresh, read through its view."""
-    return full_refresh(spark, data_dir).summary()
+    pipeline, _ = full_refresh(spark, data_dir)
+    return pipeline.summary()
 
 
 def full_refresh_all_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every layer and report each table's row count."""
-    pipeline = full_refresh(spark, data_dir)
+    pipeline, counts = full_refresh(spark, data_dir, count=True)
     pipeline.summary()
-    counts = pipeline.count_tables()
     rows = [(name, counts[name]) for name in [*TABLE_NAMES, SUMMARY_VIEW]]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
@@ -339,7 +341,7 @@ def refresh_drift_by_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     last = reports[-1].started_at
     full_wh = Warehouse(spark, work_dir(spark, "drift-full"), database_prefix="full_", register=False)
     full = RefreshPipeline(spark, full_wh)
-    full.full_refresh(landing(spark, data_dir), last, last)
+    full.full_refresh(landing(spark, data_dir), last, last, count=False)
     frames = []
     for name in TABLE_NAMES:
         replayed, rebuilt = pipeline.table(name), full.table(name)

@@ -42,7 +42,7 @@ def ingest_and_refresh(
 ) -> DataFrame:
     warehouse = Warehouse(spark, f"{out_dir}/warehouse", database_prefix="run_")
     pipeline = RefreshPipeline(spark, warehouse)
-    pipeline.full_refresh(landing, None, previous_load_time)
+    pipeline.full_refresh(landing, None, previous_load_time, count=False)
 
     batch = take_next_batch(topic, positions, n)
     appended_path = f"{out_dir}/landing_appends"

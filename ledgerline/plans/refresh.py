@@ -14,11 +14,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.casts import timestamp_literal
-from ledgerline.operators.incremental import FLOOR, require_rows
+from ledgerline.operators.incremental import FLOOR, require_rows, upsert
 from ledgerline.plans import marts, staging
 from ledgerline.plans.raw import parse_landing, raw_from_parsed, rejects_from_parsed
 from ledgerline.schema import RAW_COLUMNS, SUMMARY_VIEW, TABLE_NAMES
@@ -28,6 +28,8 @@ from ledgerline.sources.warehouse import Warehouse
 STAGING_INCREMENTAL = ["stg_transactions", "stg_behavior", "stg_customers", "stg_devices"]
 # Raw rows are stored by arrival date so a mark prunes whole folders.
 RAW_PARTITION = "received_date"
+# Storage bucket of a staging row's merge key (see Warehouse.upsert_buckets).
+KEY_BUCKET = "key_bucket"
 
 
 @dataclass
@@ -52,10 +54,43 @@ class RefreshPipeline:
     # ------------------------------------------------------------ table access
 
     def table(self, name: str) -> DataFrame:
+        """The table's rows without its storage-only partition columns."""
         df = self.warehouse.read(name)
         if name == "raw_transactions":
             return df.select(*RAW_COLUMNS)
-        return df
+        return df.drop(*self.warehouse.partitions.get(name, []))
+
+    # ------------------------------------------------------- keyed staging
+
+    def _bucket(self, name: str) -> Column:
+        key = staging.MERGE_KEYS[name]
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.warehouse.upsert_buckets)).cast("int")
+
+    def _replace_staging(self, name: str, df: DataFrame) -> DataFrame:
+        if self.warehouse.upsert_buckets > 1 and name in staging.MERGE_KEYS:
+            self.warehouse.replace(name, df.withColumn(KEY_BUCKET, self._bucket(name)), partition_by=[KEY_BUCKET])
+            return self.table(name)
+        return self.warehouse.replace(name, df)
+
+    def _merge_staging(self, name: str, previous: DataFrame, batch: DataFrame) -> DataFrame:
+        """Merge a batch into a staging table.
+
+        With key buckets, only the buckets holding batch keys are rebuilt
+        (previous rows of those buckets without a batch key, plus the batch)
+        and written over their own partitions; other buckets are untouched.
+        """
+        if self.warehouse.upsert_buckets <= 1:
+            return self.warehouse.replace(name, staging.STEP_BUILDERS[name](previous, batch))
+        key = staging.MERGE_KEYS[name]
+        delta = staging.merge_delta(name, batch).withColumn(KEY_BUCKET, self._bucket(name))
+        # At most upsert_buckets small integers.
+        touched = [r[0] for r in delta.select(KEY_BUCKET).distinct().collect()]
+        if not touched:
+            return self.table(name)
+        stored = self.warehouse.read(name).where(F.col(KEY_BUCKET).isin(touched))
+        merged = upsert(stored, delta.select(*stored.columns), key).checkpoint()
+        self.warehouse.overwrite_partitions(name, merged)
+        return self.table(name)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLE_NAMES}
@@ -79,11 +114,12 @@ class RefreshPipeline:
             # Range-partitioning on (arrival date, id) gives each task a
             # contiguous slice, so a date folder gets a few large files rather
             # than one small file from every task.
-            good = (
-                raw_from_parsed(parsed)
-                .withColumn(RAW_PARTITION, F.to_date("received_at"))
-                .repartitionByRange(RAW_PARTITION, "id")
-            )
+            good = raw_from_parsed(parsed).withColumn(RAW_PARTITION, F.to_date("received_at"))
+            if append:
+                # New arrivals span a few days: one task per date folder.
+                good = good.repartition(RAW_PARTITION)
+            else:
+                good = good.repartitionByRange(RAW_PARTITION, "id")
             bad = rejects_from_parsed(parsed)
             if append:
                 self.warehouse.append("raw_transactions", good)
@@ -104,8 +140,13 @@ class RefreshPipeline:
 
     # ------------------------------------------------------------------ runs
 
-    def full_refresh(self, landing: DataFrame, started_at: str | None, load_time: str, run_id: int = 0) -> RunReport:
-        """Rebuild every table from the landing rows visible at ``started_at``."""
+    def full_refresh(
+        self, landing: DataFrame, started_at: str | None, load_time: str, run_id: int = 0, count: bool = True
+    ) -> RunReport:
+        """Rebuild every table from the landing rows visible at ``started_at``.
+
+        With ``count`` the report carries every table's row count (one job).
+        """
         visible = visible_at(landing, started_at)
         require_rows(visible)
         report = RunReport(run_id, started_at or load_time, True)
@@ -113,7 +154,7 @@ class RefreshPipeline:
         raw = self.table("raw_transactions")
         stg = {}
         for name, build in staging.FULL_BUILDERS.items():
-            stg[name] = self.warehouse.replace(name, build(raw))
+            stg[name] = self._replace_staging(name, build(raw))
         self.warehouse.replace("stg_merchants", staging.stg_merchants(stg["stg_transactions"]))
         dim_customer = self.warehouse.replace("dim_customer", marts.dim_customer_full(stg["stg_customers"], load_time))
         self.warehouse.replace("dim_device", marts.dim_device_full(stg["stg_devices"]))
@@ -121,9 +162,10 @@ class RefreshPipeline:
         self.warehouse.replace(
             "fct_transactions", marts.fct_transactions_full(stg["stg_transactions"], dim_customer, dim_merchant)
         )
-        report.row_counts = self.count_tables()
-        visible_raw = report.row_counts["raw_transactions"]
-        report.marks = {name: (None, visible_raw) for name in STAGING_INCREMENTAL}
+        if count:
+            report.row_counts = self.count_tables()
+            visible_raw = report.row_counts["raw_transactions"]
+            report.marks = {name: (None, visible_raw) for name in STAGING_INCREMENTAL}
         return report
 
     def incremental_refresh(
@@ -154,7 +196,7 @@ class RefreshPipeline:
         new_stg = {}
         for name in STAGING_INCREMENTAL:
             report.marks[name] = (marks[name], int(batch_rows[name]))
-            new_stg[name] = self.warehouse.replace(name, staging.STEP_BUILDERS[name](previous[name], batches[name]))
+            new_stg[name] = self._merge_staging(name, previous[name], batches[name])
         self.warehouse.replace("stg_merchants", staging.stg_merchants(new_stg["stg_transactions"]))
 
         dim_customer = self.warehouse.replace(

@@ -82,6 +82,25 @@ def stg_devices_incremental(raw: DataFrame, previous: DataFrame) -> DataFrame:
     return stg_devices_step(previous, new_arrivals(raw, previous))
 
 
+# Merge key of each incrementally merged staging table.
+MERGE_KEYS = {
+    "stg_transactions": "transaction_id",
+    "stg_behavior": "transaction_id",
+    "stg_customers": "customer_id",
+    "stg_devices": "device_id",
+}
+
+
+def merge_delta(name: str, batch: DataFrame) -> DataFrame:
+    """The rows a batch merges into a staging table: latest per key where the model keeps one."""
+    if name == "stg_customers":
+        return latest_per_key(batch, "customer_id", STG_CUSTOMERS_COLUMNS)
+    if name == "stg_devices":
+        return latest_per_key(batch, "device_id", STG_DEVICES_COLUMNS)
+    columns = STG_TRANSACTIONS_COLUMNS if name == "stg_transactions" else STG_BEHAVIOR_COLUMNS
+    return batch.select(*columns)
+
+
 FULL_BUILDERS = {
     "stg_transactions": stg_transactions_full,
     "stg_behavior": stg_behavior_full,

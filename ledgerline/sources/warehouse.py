@@ -24,8 +24,20 @@ class Warehouse:
     plain ``raw``, ``staging`` and ``marts`` namespaces.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database_prefix: str = "", register: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        database_prefix: str = "",
+        register: bool = True,
+        upsert_buckets: int = 1,
+    ):
         self.spark = spark
+        # Staging tables merged on a key are stored in this many key buckets;
+        # an incremental merge then rewrites only the buckets its batch
+        # touches. One bucket means every merge rewrites the whole table,
+        # which is cheapest while tables are small.
+        self.upsert_buckets = upsert_buckets
         self.root = root.rstrip("/")
         self.prefix = database_prefix
         self.register = register
@@ -77,6 +89,22 @@ class Warehouse:
             self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         return self.read(name)
 
+    def overwrite_partitions(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace only the partitions of the table that ``df`` holds rows for.
+
+        ``df`` must not read the table's own files (checkpoint it first).
+        """
+        (
+            df.select(*self.schemas[name].fieldNames())
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*self.partitions[name])
+            .parquet(self.locations[name])
+        )
+        if self.register:
+            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        return self.read(name)
+
     def register_all(self) -> None:
         """Point the catalog at every table's current version (after unregistered writes)."""
         self.register = True

@@ -228,7 +228,7 @@ def stream_to_marts(spark: SparkSession, landing_stream: DataFrame, out_dir: str
             return
         clock = load_time or batch.select(F.max("received_at").cast("string")).first()[0]
         if not warehouse.has("raw_transactions"):
-            pipeline.full_refresh(batch, None, clock, batch_id)
+            pipeline.full_refresh(batch, None, clock, batch_id, count=False)
         else:
             pipeline.incremental_refresh(batch, batch, clock, batch_id)
 

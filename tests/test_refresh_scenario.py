@@ -43,9 +43,12 @@ def _landing(spark, run):
     return df.selectExpr("id", "topic", "message", "cast(received_at as timestamp_ntz) as received_at")
 
 
-@pytest.fixture(scope="module")
-def runs(spark):
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="scenario-"), database_prefix="scenario_", register=False)
+@pytest.fixture(scope="module", params=[1, 4], ids=["whole-rewrite", "key-buckets"])
+def runs(spark, request):
+    wh = Warehouse(
+        spark, tempfile.mkdtemp(prefix="scenario-"), database_prefix="scenario_", register=False,
+        upsert_buckets=request.param,
+    )
     pipeline = RefreshPipeline(spark, wh)
     first = pipeline.full_refresh(_landing(spark, 1), None, "2024-02-01 00:00:00", 1)
     summary1 = {r.customer_id: r for r in pipeline.summary().collect()}
