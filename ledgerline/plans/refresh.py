@@ -11,6 +11,8 @@ before the fact, so a failed run leaves the previous tables readable.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -152,15 +154,30 @@ class RefreshPipeline:
         report = RunReport(run_id, started_at or load_time, True)
         self._store_raw(visible, append=False)
         raw = self.table("raw_transactions")
-        stg = {}
-        for name, build in staging.FULL_BUILDERS.items():
-            stg[name] = self._replace_staging(name, build(raw))
-        self.warehouse.replace("stg_merchants", staging.stg_merchants(stg["stg_transactions"]))
-        dim_customer = self.warehouse.replace("dim_customer", marts.dim_customer_full(stg["stg_customers"], load_time))
-        self.warehouse.replace("dim_device", marts.dim_device_full(stg["stg_devices"]))
-        dim_merchant = self.warehouse.replace("dim_merchant", marts.dim_merchant_full(stg["stg_transactions"]))
+        stg = in_parallel(
+            {
+                name: (lambda n=name, b=build: self._replace_staging(n, b(raw)))
+                for name, build in staging.FULL_BUILDERS.items()
+            }
+        )
+        marts_built = in_parallel(
+            {
+                "stg_merchants": lambda: self.warehouse.replace(
+                    "stg_merchants", staging.stg_merchants(stg["stg_transactions"])
+                ),
+                "dim_customer": lambda: self.warehouse.replace(
+                    "dim_customer", marts.dim_customer_full(stg["stg_customers"], load_time)
+                ),
+                "dim_device": lambda: self.warehouse.replace("dim_device", marts.dim_device_full(stg["stg_devices"])),
+                "dim_merchant": lambda: self.warehouse.replace(
+                    "dim_merchant", marts.dim_merchant_full(stg["stg_transactions"])
+                ),
+            }
+        )
+        # The fact is written only after the dimensions it looks up.
         self.warehouse.replace(
-            "fct_transactions", marts.fct_transactions_full(stg["stg_transactions"], dim_customer, dim_merchant)
+            "fct_transactions",
+            marts.fct_transactions_full(stg["stg_transactions"], marts_built["dim_customer"], marts_built["dim_merchant"]),
         )
         if count:
             report.row_counts = self.count_tables()
@@ -193,22 +210,37 @@ class RefreshPipeline:
         marks = {name: stored_marks[name] or FLOOR for name in STAGING_INCREMENTAL}
         batches = {name: self._raw_since(marks[name]) for name in STAGING_INCREMENTAL}
         batch_rows = _one_row_each({name: b.agg(F.count(F.lit(1))) for name, b in batches.items()})
-        new_stg = {}
         for name in STAGING_INCREMENTAL:
             report.marks[name] = (marks[name], int(batch_rows[name]))
-            new_stg[name] = self._merge_staging(name, previous[name], batches[name])
-        self.warehouse.replace("stg_merchants", staging.stg_merchants(new_stg["stg_transactions"]))
-
-        dim_customer = self.warehouse.replace(
-            "dim_customer",
-            marts.dim_customer_scd1(self.table("dim_customer"), new_stg["stg_customers"], load_time, null_safe),
-        )
-        self.warehouse.append(
-            "dim_device", marts.dim_device_new_rows(self.table("dim_device"), new_stg["stg_devices"])
+        new_stg = in_parallel(
+            {
+                name: (lambda n=name: self._merge_staging(n, previous[n], batches[n]))
+                for name in STAGING_INCREMENTAL
+            }
         )
-        dim_merchant = self.warehouse.append(
-            "dim_merchant", marts.dim_merchant_new_rows(self.table("dim_merchant"), new_stg["stg_transactions"])
+        previous_marts = {name: self.table(name) for name in ("dim_customer", "dim_device", "dim_merchant")}
+        built = in_parallel(
+            {
+                "stg_merchants": lambda: self.warehouse.replace(
+                    "stg_merchants", staging.stg_merchants(new_stg["stg_transactions"])
+                ),
+                "dim_customer": lambda: self.warehouse.replace(
+                    "dim_customer",
+                    marts.dim_customer_scd1(
+                        previous_marts["dim_customer"], new_stg["stg_customers"], load_time, null_safe
+                    ),
+                ),
+                "dim_device": lambda: self.warehouse.append(
+                    "dim_device", marts.dim_device_new_rows(previous_marts["dim_device"], new_stg["stg_devices"])
+                ),
+                "dim_merchant": lambda: self.warehouse.append(
+                    "dim_merchant",
+                    marts.dim_merchant_new_rows(previous_marts["dim_merchant"], new_stg["stg_transactions"]),
+                ),
+            }
         )
+        dim_customer, dim_merchant = built["dim_customer"], built["dim_merchant"]
+        # The fact is appended only after the dimensions it looks up are written.
         self.warehouse.append(
             "fct_transactions",
             marts.fct_new_rows(self.table("fct_transactions"), new_stg["stg_transactions"], dim_customer, dim_merchant),
@@ -225,6 +257,18 @@ class RefreshPipeline:
         return {name: int(n or 0) for name, n in _one_row_each(frames).items()}
 
 
+def in_parallel(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent table writes as concurrent Spark jobs; returns name -> result.
+
+    Tables of one layer do not read each other, so their jobs can share the
+    cluster instead of queueing behind one another. The first failure is
+    raised after all writes have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+    return {name: future.result() for name, future in futures.items()}
+
+
 def _one_row_each(frames: dict[str, DataFrame]) -> dict[str, object]:
     """Evaluate several one-value frames in a single job; returns name -> value."""
     tagged = [df.select(F.lit(name).alias("name"), F.col(df.columns[0]).cast("string").alias("value")) for name, df in frames.items()]
