@@ -32,8 +32,7 @@ from ledgerline.sources.tables import read_landing, read_table, table_path, visi
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming import ingest, monitors
 
-PREVIOUS_AS_OF = "2026-03-20 00:00:00"
-LOAD_TIME = "2026-03-29 12:00:00"
+from ledgerline.defaults import LOAD_TIME, ORCHESTRATED_RUN_AT, PREVIOUS_AS_OF
 
 
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -555,7 +554,7 @@ def stream_to_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orchestrated_ingest_and_refresh_job(
-    spark: SparkSession, data_dir: str, n: int = 100, started_at: str = "2026-04-01 00:00:00"
+    spark: SparkSession, data_dir: str, n: int = 100, started_at: str = ORCHESTRATED_RUN_AT
 ) -> DataFrame:
     """One orchestrated run: ingest at most n records, gate, refresh every layer incrementally."""
     return orchestrate.ingest_and_refresh(

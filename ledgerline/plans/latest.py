@@ -108,3 +108,5 @@ LATEST_TRANSACTIONS_CTE = (
     "    WHERE r.transaction_id IS NOT NULL AND lower(trim(r.transaction_id)) <> ''\n"
     "  ) WHERE rn = 1\n)\n"
 )
+
+LATEST_TRANSACTIONS_SQL = LATEST_TRANSACTIONS_CTE + "SELECT * FROM latest"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.casts import as_text, utc_instant
 from ledgerline.operators.incremental import changed_rows, stamp_audit, unseen_keys
 from ledgerline.operators.lookup import lookup_customer, lookup_merchant
+from ledgerline.defaults import LOAD_TIME, PREVIOUS_AS_OF
 from ledgerline.plans.raw import RAW_TRANSACTIONS_CTE
 from ledgerline.schema import (
     CUSTOMER_PROFILE_COLUMNS,
@@ -26,6 +27,7 @@ from ledgerline.schema import (
     STG_BEHAVIOR_COLUMNS,
     STG_CUSTOMERS_COLUMNS,
     STG_TRANSACTIONS_COLUMNS,
+    STG_DEVICES_COLUMNS,
     SUMMARY_COLUMNS,
 )
 
@@ -223,26 +225,33 @@ def _duckdb_key(column: str) -> str:
     return f"CASE WHEN regexp_full_match(trim({column}), '[+-]?[0-9]+') THEN TRY_CAST(trim({column}) AS BIGINT) END"
 
 
-FULL_MODELS_CTE = (
-    RAW_TRANSACTIONS_CTE.rstrip()
-    + ",\nstg_transactions AS (SELECT "
-    + ", ".join(STG_TRANSACTIONS_COLUMNS)
-    + " FROM raw_transactions),\n"
-    "stg_behavior AS (SELECT " + ", ".join(STG_BEHAVIOR_COLUMNS) + " FROM raw_transactions),\n"
-    "stg_customers AS (\n  SELECT " + ", ".join(STG_CUSTOMERS_COLUMNS) + " FROM (\n"
-    "    SELECT r.*, row_number() OVER (PARTITION BY customer_id ORDER BY received_at DESC NULLS FIRST, id DESC) AS rn\n"
-    "    FROM raw_transactions r) WHERE rn = 1\n),\n"
-    "dim_customer AS (\n  SELECT " + _duckdb_key("customer_id") + " AS customer_id, "
-    + ", ".join(CUSTOMER_PROFILE_COLUMNS)
-    + ",\n    TIMESTAMPTZ '2026-03-29 12:00:00+00' AS load_date, true AS current_flag FROM stg_customers\n),\n"
-    "dim_merchant AS (SELECT DISTINCT merchant_id, merchant_category FROM stg_transactions),\n"
-    "fct_transactions AS (\n  SELECT "
-    + ", ".join(f"t.{c}" for c in FCT_TRANSACTIONS_COLUMNS if c not in ("customer_id", "merchant_id"))
-    + ",\n    c.customer_id AS customer_id, m.merchant_id AS merchant_id\n"
-    "  FROM stg_transactions t\n"
-    "  LEFT JOIN dim_customer c ON CAST(c.customer_id AS VARCHAR) = t.customer_id\n"
-    "  LEFT JOIN dim_merchant m ON m.merchant_id = t.merchant_id\n)\n"
-)
+def _models_sql(raw: str, prefix: str, load_time: str) -> str:
+    """CTE definitions of every staging and mart table of a full build over ``raw``."""
+    p = prefix
+    return (
+        f"{p}stg_transactions AS (SELECT " + ", ".join(STG_TRANSACTIONS_COLUMNS) + f" FROM {raw}),\n"
+        f"{p}stg_behavior AS (SELECT " + ", ".join(STG_BEHAVIOR_COLUMNS) + f" FROM {raw}),\n"
+        f"{p}stg_customers AS (\n  SELECT " + ", ".join(STG_CUSTOMERS_COLUMNS) + " FROM (\n"
+        "    SELECT r.*, row_number() OVER (PARTITION BY customer_id ORDER BY received_at DESC NULLS FIRST, id DESC)"
+        f" AS rn\n    FROM {raw} r) WHERE rn = 1\n),\n"
+        f"{p}stg_devices AS (\n  SELECT " + ", ".join(STG_DEVICES_COLUMNS) + " FROM (\n"
+        "    SELECT r.*, row_number() OVER (PARTITION BY device_id ORDER BY received_at DESC NULLS FIRST, id DESC)"
+        f" AS rn\n    FROM {raw} r) WHERE rn = 1\n),\n"
+        f"{p}dim_customer AS (\n  SELECT " + _duckdb_key("customer_id") + " AS customer_id, "
+        + ", ".join(CUSTOMER_PROFILE_COLUMNS)
+        + f",\n    TIMESTAMPTZ '{load_time}+00' AS load_date, true AS current_flag FROM {p}stg_customers\n),\n"
+        f"{p}dim_device AS (SELECT " + ", ".join(DEVICE_COLUMNS) + f" FROM {p}stg_devices),\n"
+        f"{p}dim_merchant AS (SELECT DISTINCT merchant_id, merchant_category FROM {p}stg_transactions),\n"
+        f"{p}fct_transactions AS (\n  SELECT "
+        + ", ".join(f"t.{c}" for c in FCT_TRANSACTIONS_COLUMNS if c not in ("customer_id", "merchant_id"))
+        + ",\n    c.customer_id AS customer_id, m.merchant_id AS merchant_id\n"
+        f"  FROM {p}stg_transactions t\n"
+        f"  LEFT JOIN {p}dim_customer c ON CAST(c.customer_id AS VARCHAR) = t.customer_id\n"
+        f"  LEFT JOIN {p}dim_merchant m ON m.merchant_id = t.merchant_id\n)"
+    )
+
+
+FULL_MODELS_CTE = RAW_TRANSACTIONS_CTE.rstrip() + ",\n" + _models_sql("raw_transactions", "", LOAD_TIME) + "\n"
 
 STG_TRANSACTIONS_FULL_SQL = FULL_MODELS_CTE + "SELECT * FROM stg_transactions"
 STG_BEHAVIOR_FULL_SQL = FULL_MODELS_CTE + "SELECT * FROM stg_behavior"
@@ -273,3 +282,99 @@ FROM (SELECT DISTINCT customer_id FROM dim_customer) d
 LEFT JOIN stg_transactions t ON t.customer_id = CAST(d.customer_id AS VARCHAR)
 GROUP BY d.customer_id
 """
+
+
+def _staging_step_sql(name: str, key: str, columns: list[str], latest_per_key: bool) -> str:
+    picked = (
+        f"SELECT {', '.join(columns)} FROM (\n"
+        f"    SELECT r.*, row_number() OVER (PARTITION BY {key} ORDER BY received_at DESC NULLS FIRST, id DESC) AS rn\n"
+        f"    FROM raw_transactions r WHERE received_at > (SELECT m FROM mark_{name})) WHERE rn = 1"
+        if latest_per_key
+        else f"SELECT {', '.join(columns)} FROM raw_transactions WHERE received_at > (SELECT m FROM mark_{name})"
+    )
+    return (
+        f"mark_{name} AS (SELECT COALESCE(MAX(received_at), TIMESTAMP '1900-01-01') AS m FROM prev_{name}),\n"
+        f"batch_{name} AS (\n  {picked}\n),\n"
+        f"cur_{name} AS (\n"
+        f"  SELECT * FROM prev_{name} p WHERE NOT EXISTS (SELECT 1 FROM batch_{name} b WHERE b.{key} = p.{key})\n"
+        f"  UNION ALL SELECT * FROM batch_{name}\n)"
+    )
+
+
+def _scd1_sql(suffix: str, null_safe: bool) -> str:
+    if null_safe:
+        changed = " OR ".join(f"n.{c} IS DISTINCT FROM e.{c}" for c in CUSTOMER_TRACKED_COLUMNS)
+    else:
+        changed = " OR ".join(f"COALESCE(n.{c} <> e.{c}, false)" for c in CUSTOMER_TRACKED_COLUMNS)
+    profile = ", ".join(f"n.{c}" for c in CUSTOMER_PROFILE_COLUMNS)
+    return (
+        f"scd_delta{suffix} AS (\n"
+        f"  SELECT n.customer_id, {profile}, TIMESTAMPTZ '{LOAD_TIME}+00' AS load_date, true AS current_flag\n"
+        "  FROM scd_source n LEFT JOIN prev_dim_customer e ON e.customer_id = n.customer_id\n"
+        f"  WHERE e.customer_id IS NULL OR {changed}\n),\n"
+        f"cur_dim_customer{suffix} AS (\n"
+        "  SELECT * FROM prev_dim_customer p WHERE p.customer_id IS NULL\n"
+        f"    OR NOT EXISTS (SELECT 1 FROM scd_delta{suffix} d WHERE d.customer_id = p.customer_id)\n"
+        f"  UNION ALL SELECT * FROM scd_delta{suffix}\n)"
+    )
+
+
+# One incremental step from the state as of PREVIOUS_AS_OF (every model built
+# from the landing rows visible then), with load time LOAD_TIME.
+INCREMENTAL_MODELS_CTE = (
+    RAW_TRANSACTIONS_CTE.rstrip()
+    + ",\nprev_raw AS (\n  SELECT * FROM raw_transactions\n"
+    f"  WHERE received_at IS NULL OR received_at <= TIMESTAMP '{PREVIOUS_AS_OF}'\n),\n"
+    + _models_sql("prev_raw", "prev_", PREVIOUS_AS_OF)
+    + ",\n"
+    + _staging_step_sql("stg_transactions", "transaction_id", STG_TRANSACTIONS_COLUMNS, False)
+    + ",\n"
+    + _staging_step_sql("stg_behavior", "transaction_id", STG_BEHAVIOR_COLUMNS, False)
+    + ",\n"
+    + _staging_step_sql("stg_customers", "customer_id", STG_CUSTOMERS_COLUMNS, True)
+    + ",\n"
+    + _staging_step_sql("stg_devices", "device_id", STG_DEVICES_COLUMNS, True)
+    + ",\nscd_source AS (\n  SELECT "
+    + _duckdb_key("customer_id")
+    + " AS customer_id, "
+    + ", ".join(CUSTOMER_PROFILE_COLUMNS)
+    + " FROM cur_stg_customers WHERE customer_id IS NOT NULL\n),\n"
+    + _scd1_sql("", False)
+    + ",\n"
+    + _scd1_sql("_null_safe", True)
+    + ",\ncur_dim_device AS (\n  SELECT * FROM prev_dim_device\n  UNION ALL SELECT "
+    + ", ".join(f"s.{c}" for c in DEVICE_COLUMNS)
+    + " FROM cur_stg_devices s\n"
+    "  WHERE s.device_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM prev_dim_device p WHERE p.device_id = s.device_id)\n),\n"
+    "merchant_candidates AS (SELECT DISTINCT merchant_id, merchant_category FROM cur_stg_transactions),\n"
+    "cur_dim_merchant AS (\n  SELECT * FROM prev_dim_merchant\n  UNION ALL SELECT * FROM merchant_candidates c\n"
+    "  WHERE c.merchant_id IS NOT NULL\n"
+    "    AND NOT EXISTS (SELECT 1 FROM prev_dim_merchant p WHERE p.merchant_id = c.merchant_id)\n),\n"
+    "cur_dim_merchant_null_aware AS (\n  SELECT * FROM prev_dim_merchant\n  UNION ALL SELECT * FROM merchant_candidates c\n"
+    "  WHERE (SELECT COUNT(*) FROM prev_dim_merchant) = 0\n"
+    "     OR ((SELECT COUNT(*) FROM prev_dim_merchant WHERE merchant_id IS NULL) = 0\n"
+    "         AND c.merchant_id IS NOT NULL\n"
+    "         AND NOT EXISTS (SELECT 1 FROM prev_dim_merchant p WHERE p.merchant_id = c.merchant_id))\n),\n"
+    "cur_fct_transactions AS (\n  SELECT * FROM prev_fct_transactions\n  UNION ALL SELECT "
+    + ", ".join(f"t.{c}" for c in FCT_TRANSACTIONS_COLUMNS if c not in ("customer_id", "merchant_id"))
+    + ", c.customer_id, m.merchant_id\n"
+    "  FROM cur_stg_transactions t\n"
+    "  LEFT JOIN cur_dim_customer c ON CAST(c.customer_id AS VARCHAR) = t.customer_id\n"
+    "  LEFT JOIN cur_dim_merchant m ON m.merchant_id = t.merchant_id\n"
+    "  WHERE t.transaction_id IS NOT NULL\n"
+    "    AND NOT EXISTS (SELECT 1 FROM prev_fct_transactions f WHERE f.transaction_id = t.transaction_id)\n)\n"
+)
+
+STG_TRANSACTIONS_INCREMENTAL_SQL = INCREMENTAL_MODELS_CTE + "SELECT * FROM cur_stg_transactions"
+STG_BEHAVIOR_INCREMENTAL_SQL = INCREMENTAL_MODELS_CTE + "SELECT * FROM cur_stg_behavior"
+STG_CUSTOMERS_INCREMENTAL_SQL = INCREMENTAL_MODELS_CTE + "SELECT * FROM cur_stg_customers"
+STG_DEVICES_INCREMENTAL_SQL = INCREMENTAL_MODELS_CTE + "SELECT * FROM cur_stg_devices"
+DIM_CUSTOMER_SCD1_SQL = INCREMENTAL_MODELS_CTE + "SELECT * FROM cur_dim_customer"
+DIM_CUSTOMER_SCD1_NULL_SAFE_SQL = INCREMENTAL_MODELS_CTE + "SELECT * FROM cur_dim_customer_null_safe"
+DIM_DEVICE_INSERT_NEW_SQL = INCREMENTAL_MODELS_CTE + "SELECT * FROM cur_dim_device"
+DIM_MERCHANT_INSERT_NEW_SQL = INCREMENTAL_MODELS_CTE + "SELECT * FROM cur_dim_merchant"
+DIM_MERCHANT_INSERT_NEW_NULL_AWARE_SQL = INCREMENTAL_MODELS_CTE + "SELECT * FROM cur_dim_merchant_null_aware"
+FCT_TRANSACTIONS_INSERT_NEW_SQL = INCREMENTAL_MODELS_CTE + "SELECT * FROM cur_fct_transactions"
+STG_DEVICES_FULL_SQL = FULL_MODELS_CTE + "SELECT * FROM stg_devices"
+DIM_DEVICE_FULL_SQL = FULL_MODELS_CTE + "SELECT * FROM dim_device"
+RAW_TRANSACTIONS_SQL = FULL_MODELS_CTE + "SELECT * FROM raw_transactions"
