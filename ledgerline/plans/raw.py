@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.casts import cast_payload_text, is_uncastable
 from ledgerline.functions.json import json_kind, parse_payload, payload_text_of
+from ledgerline.operators.partitioning import spread
 from ledgerline.schema import PAYLOAD_FIELDS, RAW_COLUMNS
 
 
@@ -66,18 +67,6 @@ def parse_landing(landing: DataFrame) -> DataFrame:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over every core before the per-row JSON work.
-
-    A large landing table arrives in many file splits and is left alone; a
-    single small file would otherwise be parsed by one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def raw_from_parsed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.size("rejected") == 0).select(*RAW_COLUMNS)
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.json import json_kind
+from ledgerline.operators.partitioning import spread
 
 RECORD_KEY = ["topic", "partition", "offset"]
 MAIN_GROUP = "landing_main"
@@ -171,17 +172,18 @@ def landing_topic_reconciliation(
     texts before the semi-join.
     """
     records = distinct_records(topic)
-    bounds = records.groupBy("topic", "partition").agg(F.min("offset").alias("earliest"))
     stored = F.broadcast(group_positions(positions, group_id))
+    # Every retained record is at or after its partition's earliest offset,
+    # so the scope is the records below the stored position.
     scoped = (
-        records.join(F.broadcast(bounds), ["topic", "partition"])
-        .join(stored, ["topic", "partition"], "left")
+        records.join(stored, ["topic", "partition"], "left")
         .where(F.col("committed_offset").isNotNull() & (F.col("offset") < F.col("committed_offset")))
     )
     text = decoded_text(F.col("value"))
     scoped = scoped.withColumn("canon", F.when(json_kind(text) == "object", canonical_json(text)))
     landed = (
-        landing.where(json_kind("message") == "object")
+        spread(landing)
+        .where(json_kind("message") == "object")
         .select(canonical_json(F.col("message")).alias("canon"))
         .where(F.col("canon").isNotNull())
         .distinct()

@@ -12,7 +12,7 @@ from ledgerline.plans.refresh import RefreshPipeline
 from ledgerline.plans.topic import RECORD_KEY, decoded_text, distinct_records
 from ledgerline.schema import RAW_COLUMNS
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.streaming.ingest import read_landed, run_available, stored_before, write_batch
+from ledgerline.streaming.ingest import read_landed, run_available, stored_before, stored_keys_before, write_batch
 
 
 def _valid_objects(records: DataFrame) -> DataFrame:
@@ -26,9 +26,9 @@ def _json_true(text: Column) -> Column:
     return F.coalesce(F.lower(text) == "true", F.lit(False))
 
 
-def _fresh(batch: DataFrame, path: str, batch_id: int, key_schema: str = "topic string, partition int, offset bigint") -> DataFrame:
+def _fresh(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Distinct records of a micro-batch that no earlier micro-batch stored at ``path``."""
-    seen = stored_before(batch.sparkSession, path, batch_id, key_schema).select(*RECORD_KEY)
+    seen = stored_keys_before(batch.sparkSession, [path], batch_id, batch)
     return distinct_records(batch).join(seen, RECORD_KEY, "left_anti")
 
 
