@@ -491,3 +491,21 @@ SELECT event_date, COUNT(*) AS rows, CAST(SUM(lag) AS DOUBLE) / COUNT(*) / 1e6 A
 FROM lags
 GROUP BY 1
 """
+
+RECOMPUTED_CUSTOMER_ACTIVITY_SQL = LATEST_TRANSACTIONS_CTE + """
+SELECT l.transaction_key, l.customer_id, l.transaction_timestamp,
+       (SELECT COUNT(*) FROM latest o WHERE o.customer_id = l.customer_id
+          AND o.transaction_timestamp >= l.transaction_timestamp - INTERVAL 24 HOUR
+          AND o.transaction_timestamp < l.transaction_timestamp) AS computed_count_24h,
+       (SELECT COUNT(*) FROM latest o WHERE o.customer_id = l.customer_id
+          AND o.transaction_timestamp >= l.transaction_timestamp - INTERVAL 7 DAY
+          AND o.transaction_timestamp < l.transaction_timestamp) AS computed_count_7d,
+       (SELECT SUM(o.transaction_amount)::DOUBLE / NULLIF(COUNT(o.transaction_amount), 0) FROM latest o
+          WHERE o.customer_id = l.customer_id
+          AND o.transaction_timestamp >= l.transaction_timestamp - INTERVAL 7 DAY
+          AND o.transaction_timestamp < l.transaction_timestamp) AS computed_avg_7d,
+       l.transaction_count_last_7d AS reported_count_7d,
+       l.average_transaction_amount_last_7d AS reported_avg_7d
+FROM latest l
+WHERE l.customer_id IS NOT NULL AND l.transaction_timestamp IS NOT NULL
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.plans.latest import numeric_id
+from ledgerline.plans.raw import RAW_TRANSACTIONS_CTE
 
 
 def versions(rows: DataFrame, key: str, attrs: list[str]) -> DataFrame:
@@ -87,3 +88,37 @@ def device_scd2_history(raw: DataFrame) -> DataFrame:
     )
     out = versions(rows, "device_id", attrs)
     return out.select("device_id", "version", *attrs, "valid_from", "valid_to", "is_current")
+
+
+def _history_sql(key_expr: str, key_name: str, source_key: str, attrs: list[str]) -> str:
+    lags = ", ".join(f"lag({a}) OVER w AS prev_{a}" for a in attrs)
+    changed = " OR ".join(f"{a} IS DISTINCT FROM prev_{a}" for a in attrs)
+    cols = ", ".join(attrs)
+    return RAW_TRANSACTIONS_CTE + f"""
+, keyed AS (
+  SELECT {key_expr} AS k, received_at, id, {cols}
+  FROM raw_transactions WHERE {source_key} IS NOT NULL AND received_at IS NOT NULL
+),
+ordered AS (
+  SELECT k, received_at, id, {cols}, row_number() OVER w AS rn, {lags}
+  FROM keyed WHERE k IS NOT NULL
+  WINDOW w AS (PARTITION BY k ORDER BY received_at, id)
+),
+starts AS (SELECT * FROM ordered WHERE rn = 1 OR {changed})
+SELECT k AS {key_name},
+       CAST(row_number() OVER v AS INTEGER) AS version, {cols},
+       received_at AS valid_from, lead(received_at) OVER v AS valid_to,
+       lead(received_at) OVER v IS NULL AS is_current
+FROM starts
+WINDOW v AS (PARTITION BY k ORDER BY received_at, id)
+"""
+
+
+# Reference SQL (DuckDB): plain per-entity windows over the flatten.
+CUSTOMER_SCD2_HISTORY_SQL = _history_sql(
+    "CASE WHEN regexp_full_match(trim(customer_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(customer_id) AS BIGINT) END",
+    "customer_id",
+    "customer_id",
+    ["customer_email", "customer_phone", "customer_location", "customer_previous_fraud"],
+)
+DEVICE_SCD2_HISTORY_SQL = _history_sql("device_id", "device_id", "device_id", ["device_type", "device_os", "browser"])

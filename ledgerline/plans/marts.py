@@ -378,3 +378,22 @@ FCT_TRANSACTIONS_INSERT_NEW_SQL = INCREMENTAL_MODELS_CTE + "SELECT * FROM cur_fc
 STG_DEVICES_FULL_SQL = FULL_MODELS_CTE + "SELECT * FROM stg_devices"
 DIM_DEVICE_FULL_SQL = FULL_MODELS_CTE + "SELECT * FROM dim_device"
 RAW_TRANSACTIONS_SQL = FULL_MODELS_CTE + "SELECT * FROM raw_transactions"
+
+FULL_REFRESH_ALL_LAYERS_SQL = FULL_MODELS_CTE + "\n" + "\nUNION ALL\n".join(
+    [
+        *[
+            f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}"
+            for t in [
+                "raw_transactions", "stg_transactions", "stg_behavior", "stg_customers", "stg_devices",
+            ]
+        ],
+        "SELECT 'stg_merchants' AS table_name, COUNT(*) AS row_count FROM "
+        "(SELECT DISTINCT merchant_id, merchant_category FROM stg_transactions)",
+        *[
+            f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}"
+            for t in ["dim_customer", "dim_device", "dim_merchant", "fct_transactions"]
+        ],
+        "SELECT 'vw_customer_fraud_summary' AS table_name, COUNT(*) AS row_count FROM "
+        "(SELECT DISTINCT customer_id FROM dim_customer)",
+    ]
+)

@@ -244,3 +244,34 @@ SELECT x.group_id, x.topic, x."partition", x.c AS committed_offset, x.e AS earli
          AS unread
 FROM x
 """
+
+_KIND_SQL = """CASE WHEN {t} IS NOT NULL AND json_valid({t}) THEN
+  CASE json_type({t}) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+       WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END END"""
+
+DECODE_MESSAGES_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_feed),
+d AS (SELECT topic, "partition", "offset", TRY(decode(value)) AS text FROM r)
+SELECT topic, "partition", "offset", text, """ + _KIND_SQL.format(t="text") + """ AS json_kind
+FROM d
+"""
+
+QUARANTINE_BAD_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_feed),
+p AS (
+  SELECT topic, "partition", MAX(committed_offset) AS c
+  FROM consumer_positions WHERE group_id = 'landing_main' GROUP BY topic, "partition"
+),
+u AS (
+  SELECT r.* FROM r LEFT JOIN p ON p.topic = r.topic AND p."partition" = r."partition"
+  WHERE p.c IS NULL OR r."offset" >= p.c
+),
+q AS (
+  SELECT u.*, CASE WHEN value IS NULL THEN 'null_value'
+                   WHEN octet_length(value) = 0 THEN 'empty'
+                   WHEN TRY(decode(value)) IS NULL THEN 'not_utf8'
+                   WHEN NOT json_valid(TRY(decode(value))) THEN 'not_json' END AS reason
+  FROM u
+)
+SELECT topic, "partition", "offset", value, "timestamp", reason FROM q WHERE reason IS NOT NULL
+"""

@@ -246,3 +246,52 @@ __all__ = [
     "stream_to_marts",
     "read_landed",
 ]
+
+
+# Reference SQL (DuckDB, tables as views under their names) of the final
+# results of the topic monitors over a whole topic export.
+_TOPIC_OBJECTS_CTE = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_feed),
+d AS (SELECT *, TRY(decode(value)) AS message FROM r),
+c AS (
+  SELECT *, CASE WHEN message IS NOT NULL AND json_valid(message) THEN json_type(message) = 'OBJECT' ELSE false END
+              AS is_object
+  FROM d
+),
+o AS (SELECT * FROM c WHERE is_object)
+"""
+
+STREAMING_FRAUD_ALERTS_SQL = _TOPIC_OBJECTS_CTE + """
+, f AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         json_extract_string(message, '$.transaction_id') AS transaction_id,
+         json_extract_string(message, '$.customer_id') AS customer_id,
+         TRY_CAST(json_extract_string(message, '$.fraud_score') AS DECIMAL(18,2)) AS fraud_score,
+         COALESCE(lower(json_extract_string(message, '$.is_fraud')) = 'true', false) AS is_fraud,
+         COALESCE(lower(json_extract_string(message, '$.external_blacklist_flag')) = 'true', false) AS blacklisted
+  FROM o
+)
+SELECT topic, "partition", "offset", transaction_id, customer_id, fraud_score, is_fraud, blacklisted, "timestamp"
+FROM f WHERE is_fraud OR blacklisted
+"""
+
+STREAMING_DEDUP_TRANSACTIONS_SQL = _TOPIC_OBJECTS_CTE + """
+, k AS (
+  SELECT lower(trim(json_extract_string(message, '$.transaction_id'))) AS transaction_key,
+         topic, "partition", "offset", "timestamp", message
+  FROM o
+)
+SELECT transaction_key, topic, "partition", "offset", "timestamp", message FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_key ORDER BY "timestamp", "partition", "offset") AS rn
+  FROM k WHERE transaction_key IS NOT NULL AND transaction_key <> ''
+) WHERE rn = 1
+"""
+
+STREAMING_HOURLY_TOPIC_COUNTS_SQL = _TOPIC_OBJECTS_CTE + """
+SELECT date_trunc('hour', "timestamp") AS hour, COUNT(*) AS records,
+       COUNT(*) FILTER (WHERE is_object) AS valid_objects,
+       COUNT(*) FILTER (WHERE is_object AND lower(json_extract_string(message, '$.is_fraud')) = 'true')
+         AS fraud_labels
+FROM c
+GROUP BY 1
+"""
