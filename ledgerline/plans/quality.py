@@ -10,7 +10,7 @@ from ledgerline.functions.json import json_kind, parse_payload, payload_text_of,
 from ledgerline.operators.partitioning import spread
 from ledgerline.plans.latest import transaction_key
 from ledgerline.plans.marts import FULL_MODELS_CTE
-from ledgerline.plans.raw import RAW_TRANSACTIONS_CTE
+from ledgerline.plans.raw import RAW_TRANSACTIONS_CTE, duckdb_cast
 from ledgerline.schema import ALLOWED_VALUES, PAYLOAD_FIELDS, PAYLOAD_KEYS, sent_json_type
 
 
@@ -314,3 +314,35 @@ spelled AS (
 )
 SELECT h.customer_id, h.rows, s.spellings FROM held h LEFT JOIN spelled s ON s.k = h.customer_id
 """
+
+_DUCKDB_SENT_TYPES = {
+    "number": "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')",
+    "boolean": "('BOOLEAN')",
+    "object": "('OBJECT')",
+    "string": "('VARCHAR')",
+}
+
+
+def _profile_row_sql(field) -> str:
+    member = f"json_extract(message, '$.{field.key}')"
+    present = f"json_type({member}) <> 'NULL'"
+    if field.kind in ("string", "json"):
+        uncastable = "0"
+    else:
+        cast = duckdb_cast(f"t_{field.column}", field.kind)
+        uncastable = f"COUNT(*) FILTER (WHERE t_{field.column} IS NOT NULL AND {cast} IS NULL)"
+    return (
+        f"SELECT '{field.key}' AS field, COUNT(*) AS documents,\n"
+        f"  COUNT(*) FILTER (WHERE {member} IS NULL) AS missing,\n"
+        f"  COUNT(*) FILTER (WHERE json_type({member}) = 'NULL') AS json_null,\n"
+        f"  COUNT(*) FILTER (WHERE {present} AND json_type({member}) NOT IN {_DUCKDB_SENT_TYPES[sent_json_type(field)]})"
+        " AS wrong_json_type,\n"
+        f"  {uncastable} AS uncastable\nFROM objects"
+    )
+
+
+PAYLOAD_FIELD_PROFILE_SQL = (
+    RAW_TRANSACTIONS_CTE
+    + ", objects AS (SELECT docs.message, texts.* FROM docs JOIN texts ON texts.id = docs.id WHERE docs.is_object)\n"
+    + "\nUNION ALL\n".join(_profile_row_sql(f) for f in PAYLOAD_FIELDS)
+)

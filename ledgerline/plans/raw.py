@@ -87,7 +87,7 @@ def raw_transactions_rejects(landing: DataFrame) -> DataFrame:
     return rejects_from_parsed(parse_landing(landing))
 
 
-def _duckdb_cast(text: str, kind: str) -> str:
+def duckdb_cast(text: str, kind: str) -> str:
     if kind == "decimal(18,2)":
         return f"TRY_CAST({text} AS DECIMAL(18,2))"
     if kind == "int":
@@ -122,10 +122,10 @@ RAW_TRANSACTIONS_CTE = (
     + "\n  FROM docs\n),\n"
     "parsed AS (\n"
     "  SELECT id, topic,\n"
-    + ",\n".join(f"    {_duckdb_cast('t_' + f.column, f.kind)} AS {f.column}" for f in PAYLOAD_FIELDS)
+    + ",\n".join(f"    {duckdb_cast('t_' + f.column, f.kind)} AS {f.column}" for f in PAYLOAD_FIELDS)
     + ",\n    received_at,\n    ("
     + " OR ".join(
-        f"(t_{f.column} IS NOT NULL AND {_duckdb_cast('t_' + f.column, f.kind)} IS NULL)"
+        f"(t_{f.column} IS NOT NULL AND {duckdb_cast('t_' + f.column, f.kind)} IS NULL)"
         for f in PAYLOAD_FIELDS
         if f.kind not in ("string", "json")
     )
@@ -134,7 +134,7 @@ RAW_TRANSACTIONS_CTE = (
     "raw_transactions_rejects AS (\n"
     + "\n  UNION ALL\n".join(
         f"  SELECT id, '{f.column}' AS field, t_{f.column} AS value_text FROM texts\n"
-        f"  WHERE t_{f.column} IS NOT NULL AND {_duckdb_cast('t_' + f.column, f.kind)} IS NULL"
+        f"  WHERE t_{f.column} IS NOT NULL AND {duckdb_cast('t_' + f.column, f.kind)} IS NULL"
         for f in PAYLOAD_FIELDS
         if f.kind not in ("string", "json")
     )
