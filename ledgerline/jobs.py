@@ -113,38 +113,47 @@ def _full(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stg_transactions_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged transaction and risk columns of every raw row (full refresh, no key check)."""
     return _full(spark, data_dir, "stg_transactions")
 
 
 def stg_behavior_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged behaviour signals of every raw row, as the sender reported them (full refresh)."""
     return _full(spark, data_dir, "stg_behavior")
 
 
 def stg_customers_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-arrived profile per exact customer id text (full refresh)."""
     return _full(spark, data_dir, "stg_customers")
 
 
 def stg_devices_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-arrived device and network attributes per exact device id text (full refresh)."""
     return _full(spark, data_dir, "stg_devices")
 
 
 def stg_merchants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct (merchant id, category) pair of the staged transactions."""
     return _full(spark, data_dir, "stg_merchants")
 
 
 def dim_customer_full_job(spark: SparkSession, data_dir: str, load_time: str = LOAD_TIME) -> DataFrame:
+    """Customer dimension with numeric keys and load audit columns (full refresh)."""
     return full_models(stored_raw(spark, data_dir), load_time)["dim_customer"]
 
 
 def dim_device_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device dimension from the staged devices (full refresh)."""
     return _full(spark, data_dir, "dim_device")
 
 
 def dim_merchant_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant dimension: distinct merchant and category pairs (full refresh)."""
     return _full(spark, data_dir, "dim_merchant")
 
 
 def fct_transactions_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction fact with customer and merchant keys looked up in the dimensions (full refresh)."""
     return _full(spark, data_dir, "fct_transactions")
 
 
@@ -202,18 +211,22 @@ def _staging_incremental(spark: SparkSession, data_dir: str, name: str, previous
 
 
 def stg_transactions_incremental_job(spark: SparkSession, data_dir: str, previous_as_of: str = PREVIOUS_AS_OF):
+    """One incremental run of the staged transactions from the state as of ``previous_as_of``, written as a new version."""
     return _staging_incremental(spark, data_dir, "stg_transactions", previous_as_of)
 
 
 def stg_behavior_incremental_job(spark: SparkSession, data_dir: str, previous_as_of: str = PREVIOUS_AS_OF):
+    """One incremental run of the staged behaviour signals, written as a new version."""
     return _staging_incremental(spark, data_dir, "stg_behavior", previous_as_of)
 
 
 def stg_customers_incremental_job(spark: SparkSession, data_dir: str, previous_as_of: str = PREVIOUS_AS_OF):
+    """One incremental run of the staged customers (latest per key of the batch, merged), written as a new version."""
     return _staging_incremental(spark, data_dir, "stg_customers", previous_as_of)
 
 
 def stg_devices_incremental_job(spark: SparkSession, data_dir: str, previous_as_of: str = PREVIOUS_AS_OF):
+    """One incremental run of the staged devices (latest per key of the batch, merged), written as a new version."""
     return _staging_incremental(spark, data_dir, "stg_devices", previous_as_of)
 
 
@@ -252,6 +265,7 @@ def dim_customer_scd1_null_safe_job(
 
 
 def _append_job(spark: SparkSession, job: str, name: str, previous: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Store ``previous`` as a table, append ``new_rows`` to it and return the stored table."""
     warehouse = Warehouse(spark, work_dir(spark, job), register=False)
     warehouse.replace(name, previous)
     return warehouse.append(name, new_rows)
@@ -325,11 +339,13 @@ def replay_refresh_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of every table after each replayed refresh run."""
     _, reports = replay_logged_runs(spark, data_dir)
     return row_counts_frame(spark, reports)
 
 
 def high_water_marks_by_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The high-water mark each replayed run used per staging table, and the raw rows past it."""
     _, reports = replay_logged_runs(spark, data_dir)
     return marks_frame(spark, reports)
 
@@ -453,16 +469,19 @@ def customer_segments_job(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 
 
 def unmatched_fact_lookups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows whose customer or merchant id finds no dimension row."""
     m = full_models(stored_raw(spark, data_dir))
     return quality.unmatched_fact_lookups(m["stg_transactions"], m["dim_customer"], m["dim_merchant"])
 
 
 def merchant_category_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants staged under several categories and the fact rows this multiplies."""
     m = full_models(stored_raw(spark, data_dir))
     return quality.merchant_category_conflicts(m["stg_transactions"], m["fct_transactions"])
 
 
 def customer_key_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric customer keys held by several dimension rows, with their id spellings."""
     m = full_models(stored_raw(spark, data_dir))
     return quality.customer_key_collisions(m["dim_customer"], m["stg_customers"])
 
@@ -487,14 +506,17 @@ def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every retained topic record decoded to text and classified by JSON kind."""
     return topic.decode_messages(_topic(spark, data_dir))
 
 
 def take_next_batch_job(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The next ``n`` unread topic records one ingest run may consume."""
     return topic.take_next_batch(_topic(spark, data_dir), _positions(spark, data_dir), n)
 
 
 def unread_backlog_by_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each consumer group resumes per partition and how many records wait."""
     return topic.unread_backlog_by_partition(_topic(spark, data_dir), _positions(spark, data_dir))
 
 
@@ -505,6 +527,7 @@ def quarantine_bad_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_topic_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition: records the main consumer passed and how many reached landing."""
     return topic.landing_topic_reconciliation(_topic(spark, data_dir), _positions(spark, data_dir), landing(spark, data_dir))
 
 
@@ -527,22 +550,27 @@ def stream_topic_to_landing_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_flatten_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten landed rows as a stream into the raw table (rejects quarantined); returns the raw rows."""
     return monitors.stream_flatten_landing(spark, _landing_stream(spark, data_dir), work_dir(spark, "flatten"))
 
 
 def streaming_fraud_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic and write an alert per fraud-labelled or blacklisted record; returns the alerts."""
     return monitors.streaming_fraud_alerts(spark, _topic_stream(spark, data_dir), work_dir(spark, "alerts"))
 
 
 def streaming_dedup_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic keeping the earliest record per transaction key; returns the kept records."""
     return monitors.streaming_dedup_transactions(spark, _topic_stream(spark, data_dir), work_dir(spark, "dedup"))
 
 
 def streaming_hourly_topic_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic keeping per-hour record, valid-object and fraud counts current."""
     return monitors.streaming_hourly_topic_counts(spark, _topic_stream(spark, data_dir), work_dir(spark, "hourly"))
 
 
 def streaming_windowed_fraud_with_watermark_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream ten-minute fraud-count windows closed by a watermark; returns the closed windows."""
     return monitors.streaming_windowed_fraud_with_watermark(
         spark, _topic_stream(spark, data_dir), work_dir(spark, "windowed")
     )
