@@ -301,7 +301,7 @@ def _staging_step_sql(name: str, key: str, columns: list[str], latest_per_key: b
     )
 
 
-def _scd1_sql(suffix: str, null_safe: bool) -> str:
+def _scd1_sql(suffix: str, null_safe: bool, load_time: str) -> str:
     if null_safe:
         changed = " OR ".join(f"n.{c} IS DISTINCT FROM e.{c}" for c in CUSTOMER_TRACKED_COLUMNS)
     else:
@@ -309,7 +309,7 @@ def _scd1_sql(suffix: str, null_safe: bool) -> str:
     profile = ", ".join(f"n.{c}" for c in CUSTOMER_PROFILE_COLUMNS)
     return (
         f"scd_delta{suffix} AS (\n"
-        f"  SELECT n.customer_id, {profile}, TIMESTAMPTZ '{LOAD_TIME}+00' AS load_date, true AS current_flag\n"
+        f"  SELECT n.customer_id, {profile}, TIMESTAMPTZ '{load_time}+00' AS load_date, true AS current_flag\n"
         "  FROM scd_source n LEFT JOIN prev_dim_customer e ON e.customer_id = n.customer_id\n"
         f"  WHERE e.customer_id IS NULL OR {changed}\n),\n"
         f"cur_dim_customer{suffix} AS (\n"
@@ -319,6 +319,58 @@ def _scd1_sql(suffix: str, null_safe: bool) -> str:
     )
 
 
+def incremental_step_ctes(load_time: str) -> str:
+    """CTE definitions of one incremental step.
+
+    They read ``raw_transactions`` and the previous tables ``prev_<table>``
+    and define ``cur_<table>`` for every staging and mart table.
+    """
+    return (
+        _staging_step_sql("stg_transactions", "transaction_id", STG_TRANSACTIONS_COLUMNS, False)
+        + ",\n"
+        + _staging_step_sql("stg_behavior", "transaction_id", STG_BEHAVIOR_COLUMNS, False)
+        + ",\n"
+        + _staging_step_sql("stg_customers", "customer_id", STG_CUSTOMERS_COLUMNS, True)
+        + ",\n"
+        + _staging_step_sql("stg_devices", "device_id", STG_DEVICES_COLUMNS, True)
+        + ",\ncur_stg_merchants AS (SELECT DISTINCT merchant_id, merchant_category FROM cur_stg_transactions)"
+        + ",\nscd_source AS (\n  SELECT "
+        + _duckdb_key("customer_id")
+        + " AS customer_id, "
+        + ", ".join(CUSTOMER_PROFILE_COLUMNS)
+        + " FROM cur_stg_customers WHERE customer_id IS NOT NULL\n),\n"
+        + _scd1_sql("", False, load_time)
+        + ",\n"
+        + _scd1_sql("_null_safe", True, load_time)
+        + ",\ncur_dim_device AS (\n  SELECT * FROM prev_dim_device\n  UNION ALL SELECT "
+        + ", ".join(f"s.{c}" for c in DEVICE_COLUMNS)
+        + " FROM cur_stg_devices s\n"
+        "  WHERE s.device_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM prev_dim_device p WHERE p.device_id = s.device_id)\n),\n"
+        "merchant_candidates AS (SELECT DISTINCT merchant_id, merchant_category FROM cur_stg_transactions),\n"
+        "cur_dim_merchant AS (\n  SELECT * FROM prev_dim_merchant\n  UNION ALL SELECT * FROM merchant_candidates c\n"
+        "  WHERE c.merchant_id IS NOT NULL\n"
+        "    AND NOT EXISTS (SELECT 1 FROM prev_dim_merchant p WHERE p.merchant_id = c.merchant_id)\n),\n"
+        "cur_dim_merchant_null_aware AS (\n  SELECT * FROM prev_dim_merchant\n  UNION ALL SELECT * FROM merchant_candidates c\n"
+        "  WHERE (SELECT COUNT(*) FROM prev_dim_merchant) = 0\n"
+        "     OR ((SELECT COUNT(*) FROM prev_dim_merchant WHERE merchant_id IS NULL) = 0\n"
+        "         AND c.merchant_id IS NOT NULL\n"
+        "         AND NOT EXISTS (SELECT 1 FROM prev_dim_merchant p WHERE p.merchant_id = c.merchant_id))\n),\n"
+        "cur_fct_transactions AS (\n  SELECT * FROM prev_fct_transactions\n  UNION ALL SELECT "
+        + ", ".join(f"t.{c}" for c in FCT_TRANSACTIONS_COLUMNS if c not in ("customer_id", "merchant_id"))
+        + ", c.customer_id, m.merchant_id\n"
+        "  FROM cur_stg_transactions t\n"
+        "  LEFT JOIN cur_dim_customer c ON CAST(c.customer_id AS VARCHAR) = t.customer_id\n"
+        "  LEFT JOIN cur_dim_merchant m ON m.merchant_id = t.merchant_id\n"
+        "  WHERE t.transaction_id IS NOT NULL\n"
+        "    AND NOT EXISTS (SELECT 1 FROM prev_fct_transactions f WHERE f.transaction_id = t.transaction_id)\n)"
+    )
+
+
+def full_model_ctes(raw: str, prefix: str, load_time: str) -> str:
+    """CTE definitions of a full build over ``raw``, tables named ``<prefix><table>``."""
+    return _models_sql(raw, prefix, load_time)
+
+
 # One incremental step from the state as of PREVIOUS_AS_OF (every model built
 # from the landing rows visible then), with load time LOAD_TIME.
 INCREMENTAL_MODELS_CTE = (
@@ -327,42 +379,8 @@ INCREMENTAL_MODELS_CTE = (
     f"  WHERE received_at IS NULL OR received_at <= TIMESTAMP '{PREVIOUS_AS_OF}'\n),\n"
     + _models_sql("prev_raw", "prev_", PREVIOUS_AS_OF)
     + ",\n"
-    + _staging_step_sql("stg_transactions", "transaction_id", STG_TRANSACTIONS_COLUMNS, False)
-    + ",\n"
-    + _staging_step_sql("stg_behavior", "transaction_id", STG_BEHAVIOR_COLUMNS, False)
-    + ",\n"
-    + _staging_step_sql("stg_customers", "customer_id", STG_CUSTOMERS_COLUMNS, True)
-    + ",\n"
-    + _staging_step_sql("stg_devices", "device_id", STG_DEVICES_COLUMNS, True)
-    + ",\nscd_source AS (\n  SELECT "
-    + _duckdb_key("customer_id")
-    + " AS customer_id, "
-    + ", ".join(CUSTOMER_PROFILE_COLUMNS)
-    + " FROM cur_stg_customers WHERE customer_id IS NOT NULL\n),\n"
-    + _scd1_sql("", False)
-    + ",\n"
-    + _scd1_sql("_null_safe", True)
-    + ",\ncur_dim_device AS (\n  SELECT * FROM prev_dim_device\n  UNION ALL SELECT "
-    + ", ".join(f"s.{c}" for c in DEVICE_COLUMNS)
-    + " FROM cur_stg_devices s\n"
-    "  WHERE s.device_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM prev_dim_device p WHERE p.device_id = s.device_id)\n),\n"
-    "merchant_candidates AS (SELECT DISTINCT merchant_id, merchant_category FROM cur_stg_transactions),\n"
-    "cur_dim_merchant AS (\n  SELECT * FROM prev_dim_merchant\n  UNION ALL SELECT * FROM merchant_candidates c\n"
-    "  WHERE c.merchant_id IS NOT NULL\n"
-    "    AND NOT EXISTS (SELECT 1 FROM prev_dim_merchant p WHERE p.merchant_id = c.merchant_id)\n),\n"
-    "cur_dim_merchant_null_aware AS (\n  SELECT * FROM prev_dim_merchant\n  UNION ALL SELECT * FROM merchant_candidates c\n"
-    "  WHERE (SELECT COUNT(*) FROM prev_dim_merchant) = 0\n"
-    "     OR ((SELECT COUNT(*) FROM prev_dim_merchant WHERE merchant_id IS NULL) = 0\n"
-    "         AND c.merchant_id IS NOT NULL\n"
-    "         AND NOT EXISTS (SELECT 1 FROM prev_dim_merchant p WHERE p.merchant_id = c.merchant_id))\n),\n"
-    "cur_fct_transactions AS (\n  SELECT * FROM prev_fct_transactions\n  UNION ALL SELECT "
-    + ", ".join(f"t.{c}" for c in FCT_TRANSACTIONS_COLUMNS if c not in ("customer_id", "merchant_id"))
-    + ", c.customer_id, m.merchant_id\n"
-    "  FROM cur_stg_transactions t\n"
-    "  LEFT JOIN cur_dim_customer c ON CAST(c.customer_id AS VARCHAR) = t.customer_id\n"
-    "  LEFT JOIN cur_dim_merchant m ON m.merchant_id = t.merchant_id\n"
-    "  WHERE t.transaction_id IS NOT NULL\n"
-    "    AND NOT EXISTS (SELECT 1 FROM prev_fct_transactions f WHERE f.transaction_id = t.transaction_id)\n)\n"
+    + incremental_step_ctes(LOAD_TIME)
+    + "\n"
 )
 
 STG_TRANSACTIONS_INCREMENTAL_SQL = INCREMENTAL_MODELS_CTE + "SELECT * FROM cur_stg_transactions"
