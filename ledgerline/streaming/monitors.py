@@ -12,7 +12,7 @@ from ledgerline.plans.refresh import RefreshPipeline
 from ledgerline.plans.topic import RECORD_KEY, decoded_text, distinct_records
 from ledgerline.schema import RAW_COLUMNS
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.streaming.ingest import read_landed, run_available, stored_before, stored_keys_before, write_batch
+from ledgerline.streaming.ingest import run_available, stored_before, stored_keys_before, write_batch
 
 
 def _valid_objects(records: DataFrame) -> DataFrame:
@@ -244,7 +244,6 @@ __all__ = [
     "streaming_windowed_fraud_with_watermark",
     "stream_flatten_landing",
     "stream_to_marts",
-    "read_landed",
 ]
 
 

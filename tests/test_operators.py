@@ -56,3 +56,21 @@ def test_trailing_aggregates_match_brute_force(spark):
         n1h = sum(1 for _, k2, t2, _ in rows if k2 == k and ts - timedelta(hours=1) < t2 <= ts)
         assert by_id[rid].n7 == n7, rid
         assert by_id[rid].n1h == n1h, rid
+
+
+def test_gate_fails_on_empty_landing_and_writes_nothing(spark):
+    import tempfile
+
+    import pytest
+
+    from ledgerline.operators.incremental import require_rows
+    from ledgerline.plans.refresh import RefreshPipeline
+    from ledgerline.sources.warehouse import Warehouse
+
+    empty = spark.createDataFrame([], "id bigint, topic string, message string, received_at timestamp_ntz")
+    with pytest.raises(RuntimeError):
+        require_rows(empty)
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="gate-"), register=False)
+    with pytest.raises(RuntimeError):
+        RefreshPipeline(spark, warehouse).full_refresh(empty, None, "2026-03-29 12:00:00")
+    assert warehouse.locations == {}
