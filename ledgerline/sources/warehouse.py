@@ -9,6 +9,8 @@ no MERGE). Insert-only tables append files to their current version.
 from __future__ import annotations
 
 import itertools
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -66,7 +68,9 @@ class Warehouse:
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the table's new version and return the stored table."""
-        path = f"{self.root}/{LAYER_OF.get(name, 'landing')}/{name}/v{next(self._version)}"
+        # The random part keeps folders unique when a restarted job restores
+        # an earlier state and numbers versions from one again.
+        path = f"{self.root}/{LAYER_OF.get(name, 'landing')}/{name}/v{next(self._version)}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -113,6 +117,24 @@ class Warehouse:
         for name in self.locations:
             self._catalog_point(name)
 
+    MANIFEST_SCHEMA = "table_name string, location string, partitions string, table_schema string"
+
+    def manifest(self) -> list[tuple[str, str, str, str]]:
+        """Where every table currently lives, as rows a job can store and restore."""
+        return [
+            (name, self.locations[name], json.dumps(self.partitions.get(name, [])), self.schemas[name].json())
+            for name in self.locations
+        ]
+
+    def restore(self, rows) -> None:
+        """Point this warehouse at the tables listed by an earlier :meth:`manifest`."""
+        self.locations = {r[0]: r[1] for r in rows}
+        self.partitions = {r[0]: json.loads(r[2]) for r in rows}
+        self.schemas = {r[0]: StructType.fromJson(json.loads(r[3])) for r in rows}
+        if self.register:
+            for name in self.locations:
+                self._catalog_point(name)
+
     def has(self, name: str) -> bool:
         return name in self.locations
 

@@ -214,25 +214,43 @@ def stream_flatten_landing(spark: SparkSession, landing_stream: DataFrame, out_d
 # ------------------------------------------ incremental refresh per batch
 
 
+def _latest_manifest(spark: SparkSession, path: str, before_batch: int) -> list:
+    """Rows of the newest manifest stored by a micro-batch before ``before_batch``."""
+    stored = stored_before(spark, path, before_batch, Warehouse.MANIFEST_SCHEMA + ", manifest_batch bigint")
+    newest = stored.agg(F.max("manifest_batch")).first()[0]
+    if newest is None:
+        return []
+    return stored.where(F.col("manifest_batch") == newest).drop("manifest_batch").collect()
+
+
 def stream_to_marts(spark: SparkSession, landing_stream: DataFrame, out_dir: str, load_time: str | None = None) -> DataFrame:
     """Run the refresh on every micro-batch of landed rows and keep the summary current.
 
     The first micro-batch builds every table; later ones apply the
     incremental refresh with that micro-batch as the newly landed rows.
+    After each micro-batch the table locations are stored as a small
+    manifest keyed by the micro-batch, and every micro-batch starts from the
+    manifest of the one before it, so a restart or a replayed micro-batch
+    continues from the last completed state.
     """
     warehouse = Warehouse(spark, f"{out_dir}/warehouse", database_prefix="live_")
     pipeline = RefreshPipeline(spark, warehouse)
+    manifest_path = f"{out_dir}/_manifest"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        warehouse.restore(_latest_manifest(spark, manifest_path, batch_id))
         clock = load_time or batch.select(F.max("received_at").cast("string")).first()[0]
         if not warehouse.has("raw_transactions"):
             pipeline.full_refresh(batch, None, clock, batch_id, count=False)
         else:
             pipeline.incremental_refresh(batch, batch, clock, batch_id)
+        manifest = spark.createDataFrame(warehouse.manifest(), Warehouse.MANIFEST_SCHEMA)
+        write_batch(manifest.withColumn("manifest_batch", F.lit(batch_id).cast("bigint")), manifest_path, batch_id)
 
     run_available(landing_stream.writeStream.foreachBatch(handle), f"{out_dir}/_checkpoints/marts")
+    warehouse.restore(_latest_manifest(spark, manifest_path, 1 << 62))
     return pipeline.summary()
 
 
