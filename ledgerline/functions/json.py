@@ -132,3 +132,15 @@ def variant_json_type(value: Column) -> Column:
         .when(schema == "VOID", "null")
         .otherwise("number")
     )
+
+
+def register_sql_functions(spark) -> None:
+    """Make the JSON helpers callable from Spark SQL in this session.
+
+    ``json_field(doc, key)`` returns one top-level field as text, like
+    :func:`json_field`; it is a SQL function, so it runs inside the engine.
+    """
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION json_field(doc STRING, key STRING) RETURNS STRING "
+        "RETURN get_json_object(doc, concat('$.', key))"
+    )

@@ -85,3 +85,11 @@ def test_flatten_quarantines_uncastable_rows_and_nulls_non_objects(spark):
     assert rejects == [(2, "login_attempts_last_24h", "2.0"), (2, "transaction_amount", "N/A")]
     assert len(raw_transactions(landing).columns) == 48
     assert parse_landing(landing).count() == 4
+
+
+def test_sql_json_field(spark):
+    from ledgerline.functions.json import register_sql_functions
+
+    register_sql_functions(spark)
+    row = spark.sql("""SELECT json_field('{"a": 5, "b": null}', 'a') AS a, json_field('{"a": 5}', 'b') AS b""").first()
+    assert (row.a, row.b) == ("5", None)
