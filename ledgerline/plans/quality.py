@@ -90,13 +90,15 @@ def duplicate_transaction_ids(landing: DataFrame) -> DataFrame:
         F.concat(F.lit('"'), F.col("transaction_id"), F.lit('"')),
         F.concat(F.lit('"'), F.col("transaction_key"), F.lit('"')),
     )
+    # Messages are compared through their SHA-256 digests: distinct counts
+    # shuffle 32 bytes per row instead of the whole message text.
     grouped = docs.groupBy("transaction_key").agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("transaction_id").alias("spellings"),
-        F.countDistinct("message").alias("distinct_messages"),
+        F.countDistinct(F.sha2(F.col("message"), 256)).alias("distinct_messages"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
-        F.countDistinct(normalised).alias("normalised_versions"),
+        F.countDistinct(F.sha2(normalised, 256)).alias("normalised_versions"),
     )
     return grouped.where(F.col("rows") > 1).select(
         "transaction_key",

@@ -162,6 +162,11 @@ def canonical_json(text: Column) -> Column:
     return F.to_json(F.try_parse_json(text))
 
 
+def canonical_digest(text: Column) -> Column:
+    """SHA-256 of :func:`canonical_json`: equal JSON values get equal 64-character digests."""
+    return F.sha2(canonical_json(text), 256)
+
+
 def landing_topic_reconciliation(
     topic: DataFrame, positions: DataFrame, landing: DataFrame, group_id: str = MAIN_GROUP
 ) -> DataFrame:
@@ -180,11 +185,15 @@ def landing_topic_reconciliation(
         .where(F.col("committed_offset").isNotNull() & (F.col("offset") < F.col("committed_offset")))
     )
     text = decoded_text(F.col("value"))
-    scoped = scoped.withColumn("canon", F.when(json_kind(text) == "object", canonical_json(text)))
+    # Both sides meet on the digest of the canonical text, so the join
+    # shuffles a fixed 64 characters per row instead of whole messages.
+    scoped = scoped.withColumn("is_object", F.coalesce(json_kind(text) == "object", F.lit(False))).withColumn(
+        "canon", F.when(F.col("is_object"), canonical_digest(text))
+    )
     landed = (
         spread(landing)
         .where(json_kind("message") == "object")
-        .select(canonical_json(F.col("message")).alias("canon"))
+        .select(canonical_digest(F.col("message")).alias("canon"))
         .where(F.col("canon").isNotNull())
         .distinct()
         .withColumn("hit", F.lit(True))
@@ -192,7 +201,7 @@ def landing_topic_reconciliation(
     matched = scoped.join(landed, "canon", "left")
     per_partition = matched.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("passed_records"),
-        F.count("canon").alias("valid_objects"),
+        F.count(F.when(F.col("is_object"), 1)).alias("valid_objects"),
         F.count(F.when(F.col("hit"), 1)).alias("landed"),
     )
     partitions = records.select("topic", "partition").distinct()
