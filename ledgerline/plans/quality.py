@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.casts import is_uncastable, seconds_between
-from ledgerline.functions.json import json_kind, parse_payload, payload_text_of, payload_variants, variant_json_type
+from ledgerline.functions.json import json_kind, parse_payload, payload_variants, variant_json_type
 from ledgerline.operators.partitioning import spread
 from ledgerline.plans.latest import transaction_key
 from ledgerline.plans.marts import FULL_MODELS_CTE
@@ -30,19 +30,21 @@ def payload_field_profile(landing: DataFrame) -> DataFrame:
     One pass: every key's four conditional counts are computed in a single
     aggregation and then unpivoted into 45 rows.
     """
-    docs = object_documents(landing).select(
-        payload_variants("message").alias("v"), parse_payload("message").alias("parsed")
-    )
-    docs = docs.select("v", payload_text_of(F.col("parsed")).alias("t"))
+    # One parse per document: each key as a variant, which keeps a missing key
+    # (SQL NULL) apart from a JSON null and carries the value's JSON type; the
+    # text the casts see is read back from the same variant.
+    docs = object_documents(landing).select(payload_variants("message").alias("v"))
     aggs = [F.count(F.lit(1)).alias("documents")]
     for i, f in enumerate(PAYLOAD_FIELDS):
         v = F.col("v")[f.key]
-        present = v.isNotNull() & (variant_json_type(v) != "null")
+        kind = variant_json_type(v)
+        present = v.isNotNull() & (kind != "null")
+        text = F.when(kind == "string", F.variant_get(v, "$", "string")).when(present, F.to_json(v))
         aggs += [
             F.count(F.when(v.isNull(), 1)).alias(f"f{i}_missing"),
-            F.count(F.when(variant_json_type(v) == "null", 1)).alias(f"f{i}_null"),
-            F.count(F.when(present & (variant_json_type(v) != sent_json_type(f)), 1)).alias(f"f{i}_type"),
-            F.count(F.when(present & is_uncastable(F.col("t")[f.key], f.kind), 1)).alias(f"f{i}_cast"),
+            F.count(F.when(kind == "null", 1)).alias(f"f{i}_null"),
+            F.count(F.when(present & (kind != sent_json_type(f)), 1)).alias(f"f{i}_type"),
+            F.count(F.when(present & is_uncastable(text, f.kind), 1)).alias(f"f{i}_cast"),
         ]
     wide = docs.agg(*aggs)
     rows = [
