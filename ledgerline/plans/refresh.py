@@ -199,14 +199,20 @@ class RefreshPipeline:
         ``landing`` is the whole visible landing table (for the gate) and
         ``new_landing`` the rows that became visible since the last run.
         """
-        require_rows(landing)
         report = RunReport(run_id, started_at or load_time, False)
-        self._store_raw(new_landing, append=True)
-
         previous = {name: self.table(name) for name in STAGING_INCREMENTAL}
+        # The gate's count and the four staging marks come from one job; the
+        # gate is checked before anything is written.
         stored_marks = _one_row_each(
-            {name: df.agg(F.max("received_at").cast("string")) for name, df in previous.items()}
+            {
+                "landing_rows": landing.agg(F.count(F.lit(1))),
+                **{name: df.agg(F.max("received_at").cast("string")) for name, df in previous.items()},
+            }
         )
+        if int(stored_marks["landing_rows"]) == 0:
+            raise RuntimeError("landing table holds no rows; refusing to refresh")
+        self._store_raw(new_landing, append=True)
+
         marks = {name: stored_marks[name] or FLOOR for name in STAGING_INCREMENTAL}
         batches = {name: self._raw_since(marks[name]) for name in STAGING_INCREMENTAL}
         batch_rows = _one_row_each({name: b.agg(F.count(F.lit(1))) for name, b in batches.items()})
