@@ -92,12 +92,23 @@ def streaming_dedup_transactions(spark: SparkSession, topic_stream: DataFrame, o
     key, so records arriving out of order still resolve to the earliest one.
     """
     path = f"{out_dir}/dedup_candidates"
+    schema = "transaction_key string, topic string, partition int, offset bigint, timestamp timestamp, message string"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(earliest_per_transaction(distinct_records(batch)), path, batch_id)
+        candidates = earliest_per_transaction(distinct_records(batch))
+        # A candidate is stored only when no earlier micro-batch already holds
+        # an earlier-or-equal record for its key, so the stored state stays
+        # close to one row per transaction however often it is repeated.
+        stored = stored_before(spark, path, batch_id, schema).select(
+            "transaction_key", F.struct("timestamp", "partition", "offset").alias("held")
+        )
+        held = stored.groupBy("transaction_key").agg(F.min("held").alias("held"))
+        fresh = candidates.join(held, "transaction_key", "left").where(
+            F.col("held").isNull() | (F.struct("timestamp", "partition", "offset") < F.col("held"))
+        )
+        write_batch(fresh.drop("held"), path, batch_id)
 
     run_available(topic_stream.writeStream.foreachBatch(handle), f"{out_dir}/_checkpoints/dedup")
-    schema = "transaction_key string, topic string, partition int, offset bigint, timestamp timestamp, message string"
     candidates = stored_before(spark, path, 1 << 62, schema)
     order = F.struct("timestamp", "partition", "offset")
     best = candidates.groupBy("transaction_key").agg(

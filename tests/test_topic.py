@@ -104,3 +104,25 @@ def test_reconciliation_matches_python(spark, data_root):
         for r in jobs.landing_topic_reconciliation_job(spark, folder).collect()
     }
     assert got == expected
+
+
+def test_stream_dedup_keeps_earliest_across_micro_batches(spark):
+    import os
+
+    from ledgerline.streaming.monitors import streaming_dedup_transactions
+
+    # Made-up topic records: the same transaction sent three times, the earliest
+    # copy arriving in the last file.
+    def rec(offset, minute, txn):
+        value = ('{"transaction_id": "%s"}' % txn).encode()
+        return ("tx", 0, offset, value, datetime(2026, 3, 24, 0, minute))
+
+    folder = tempfile.mkdtemp(prefix="dedup-")
+    for rows in ([rec(1, 30, "A"), rec(2, 31, "b")], [rec(3, 40, " a ")], [rec(4, 10, "a"), rec(5, 50, "B")]):
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(folder, "t"))
+    stream = read_file_stream(spark, os.path.join(folder, "t"), TOPIC_SCHEMA, 1)
+    out = tempfile.mkdtemp(prefix="dedup-out-")
+    got = {r.transaction_key: r.offset for r in streaming_dedup_transactions(spark, stream, out).collect()}
+    assert got == {"a": 4, "b": 2}
+    stored = spark.read.parquet(os.path.join(out, "dedup_candidates")).count()
+    assert stored == 3  # A@1, b@2, a@4; the later copies of a and b were never stored
