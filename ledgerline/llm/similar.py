@@ -4,10 +4,12 @@ Two sets that overlap enough share a member among the first few of both, in
 any fixed order. If the first few hold members that many documents have, a
 document looks further: for each costly member in its prefix the prefix grows
 by one, and a partner must share one member more. So much sharing always
-includes a member that few have, and pairs are looked up by those alone.
+includes a member that few have, and pairs are looked up by those alone. A
+document that finds costly members only, as in a large group of near copies,
+orders its whole set by how many have each member and looks at the rarest.
 
-Documents with the same set are one class. Classes that are alike in thousands
-are first linked to one of them; later steps compare only what isn't yet
+Documents with the same set are one class. Classes that meet are first linked
+to the most typical of them; later steps compare only what isn't yet
 connected, so the work follows the documents, not their pairs.
 """
 
@@ -26,7 +28,9 @@ from ledgerline.llm.text import Block, blocks, hash_spans, mix
 COSTLY_FROM = 16
 #: Members beyond the plain prefix that a document may look at.
 FURTHER = 16
-_ROUNDS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
+#: Times that classes are compared with typical ones only, before all the rest is.
+LINKING_ROUNDS = 2
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
 def shingle_sets(block: Block, words: int) -> list[np.ndarray]:
@@ -37,7 +41,7 @@ def shingle_sets(block: Block, words: int) -> list[np.ndarray]:
     n = max(0, len(word) - words + 1)
     grams = np.zeros(n, np.uint64)
     for i in range(words):
-        grams = mix(grams + word[i : i + n]) * _ROUNDS[i % 4]
+        grams = mix(grams + word[i : i + n]) * _FACTORS[i % 4]
     grams, out = mix(grams), []
     for a, b in zip(bounds[:-1], bounds[1:], strict=True):
         if b - a >= words:
@@ -45,7 +49,7 @@ def shingle_sets(block: Block, words: int) -> list[np.ndarray]:
         else:
             short = np.full(min(1, b - a), b - a, np.uint64)
             for w in word[a:b]:
-                short = mix(short * _ROUNDS[1] + w)
+                short = mix(short * _FACTORS[1] + w)
             out.append(short)
     return out
 
@@ -83,13 +87,39 @@ def _compare(batches, words: int, percent: int):
             yield pa.RecordBatch.from_arrays(same, ["a", "b"])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Of the pairs of nodes, those whose texts link."""
-    named = lambda side: texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}"))
-    both = pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "text_a", "text_b")
+def _verified(pairs: DataFrame, classes: DataFrame, source: DataFrame, words: int, percent: int) -> DataFrame:
+    """Of the pairs of nodes, those whose texts link.
+
+    A window holds the first members of a set, so a pair that links must share
+    most of the two windows. Only the texts of such pairs are compared.
+    """
+    side = lambda x: classes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("window").alias(f"w_{x}"))
+    both = side("a").join(bounded_broadcast(kept(pairs, "pairs")), "a").join(side("b"), "b")
+    overlap = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
+    beyond = F.greatest(F.col("n_a") - F.size("w_a"), F.col("n_b") - F.size("w_b"))
+    likely = kept(both.where(F.size(F.array_intersect("w_a", "w_b")) >= overlap - beyond).select("a", "b"), "likely")
+    texts = _texts_of(source, classes, likely.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    named = lambda x: texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}"))
+    both = named("a").join(bounded_broadcast(likely), "a").join(named("b"), "b").select("a", "b", "text_a", "text_b")
     return kept(both.mapInArrow(partial(_compare, words=words, percent=percent), "a long, b long"), "links")
 
 
+def _whole(block: Block, words: int) -> dict:
+    sets = shingle_sets(block, words)
+    bounds = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
+    return {"members": pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)))}
+
+
+def _rarest(source: DataFrame, classes: DataFrame, dense: DataFrame, words: int, prefix: Column) -> DataFrame:
+    """The plain prefixes of some classes, in the order of how many of them have a member."""
+    sets = with_text_columns(_texts_of(source, classes, dense), partial(_whole, words=words), "members array<long>", ["node"])
+    sets = kept(sets.select("node", F.explode("members").alias("member")), "dense")
+    counts = sets.groupBy("member").agg(F.count("*").alias("have"))
+    ranked = sets.join(counts, "member").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("have", "member"))).alias("all"))
+    first = ranked.withColumn("n", F.size("all").cast("long")).select("node", "n", F.posexplode(F.slice("all", F.lit(1), prefix)).alias("at", "m"))
+    return first.where("m.have > 1").select(F.xxhash64("m.member", F.lit("dense")).alias("member"), "node", "n", "at")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for all nodes in links (a, b).
 
@@ -144,39 +174,45 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3, key: s
     prefix = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
 
     # Members that two classes or more have in their windows, with the number of those classes.
-    member = classes.select("node", "n", F.posexplode("window").alias("at", "member"))
+    member = classes.select("node", "n", F.size("window").alias("looked"), F.posexplode("window").alias("at", "member"))
     shared = kept(member.groupBy("member").agg(F.count("*").alias("classes")).where("classes > 1"), "shared")
     member = kept(member.join(bounded_broadcast(shared), "member").withColumn("prefix", prefix), "members")
     costly = F.sort_array(F.collect_list(F.when(F.col("classes") > COSTLY_FROM, F.col("at"))))
-    asked = member.groupBy("node").agg(_reach(costly, F.first("prefix")).alias("asked"))
-    # A class without such a number is met by its costly members too, and those only by its like.
-    member = member.join(asked, "node").withColumn("dense", F.col("asked").isNull())
+    asked = kept(
+        member.groupBy("node").agg(_reach(costly, F.first("prefix")).alias("asked"), (F.sum("classes") / F.first("looked")).alias("typical")), "asked"
+    )
+    member = member.join(asked, "node")
     reach = F.col("prefix") + F.coalesce(F.col("asked"), F.lit(FURTHER + 1)) - 1
-    cheap = F.col("classes") <= COSTLY_FROM
-    met = member.where((cheap & (F.col("at") < reach)) | (F.col("dense") & (F.col("at") < F.col("prefix"))))
-    met = kept(met.select("member", "node", "n"), "met")
-
-    # First link each class to the smallest and largest it meets.
-    ends = met.groupBy("member").agg(F.min(F.struct("node", "n")).alias("low"), F.max(F.struct("node", "n")).alias("high"))
-    star = met.join(ends.where("low <> high"), "member").select("node", "n", F.explode(F.array("low", "high")).alias("end"))
-    fits = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent
-    star = star.where((F.col("node") != F.col("end.node")) & fits(F.col("n"), F.col("end.n")))
+    met = member.where((F.col("classes") <= COSTLY_FROM) & (F.col("at") < reach)).select("member", "node", "n", F.lit(0).alias("at"))
+    # A class that found no such number is met by its like at the rarest members of its whole set.
+    met = met.unionByName(_rarest(source, classes, asked.where("asked is null").select("node"), words, prefix))
+    met = kept(met.join(asked.select("node", "typical"), "node"), "met")
+
+    # The first member that a linked pair shares leaves enough members after it in both.
+    fits = lambda n, at, m, be: F.ceil((n + m) * percent / (100 + percent)) <= F.least(n - at, m - be)
     ordered = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    star = kept(star.select(*ordered(F.col("node"), F.col("end.node"))).distinct(), "pairs")
-    texts = _texts_of(source, classes, met.select("node").distinct())
-    links = _verified(star, texts, words, percent)
-    joined = components(links)
-
-    # Then compare what meets and isn't connected yet.
-    apart = met.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    several = apart.groupBy("member").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    apart = kept(apart.join(several.select("member"), "member"), "apart")
+    apart, links, tried = met.withColumn("component", F.col("node")), None, None
+    for k in range(LINKING_ROUNDS):
+        # Compare each class with the most typical one that it meets, later with any one; then leave out what is connected.
+        first = F.col("typical") if k == 0 else F.xxhash64("node", F.lit(k))
+        ends = apart.groupBy("member").agg(F.max(F.struct(first.alias("first"), "node", "n", "at", "component")).alias("end"))
+        star = apart.join(ends, "member").where("component <> end.component")
+        star = star.where(fits(F.col("n"), F.col("at"), F.col("end.n"), F.col("end.at"))).select(*ordered(F.col("node"), F.col("end.node"))).distinct()
+        star = kept(star if tried is None else star.join(tried, ["a", "b"], "left_anti"), "pairs")
+        found = _verified(star, classes, source, words, percent)
+        links, tried = (found, star) if links is None else (links.unionByName(found), tried.unionByName(star))
+        joined = components(links)
+        apart = met.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        several = apart.groupBy("member").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        apart = kept(apart.join(several.select("member"), "member"), "apart")
+
+    # Then compare all that meets and isn't connected yet.
     groups = apart.select("member", "component").distinct()
     across = groups.join(groups.withColumnRenamed("component", "other"), "member").where("component < other")
-    one, two = apart, apart.select("member", F.col("component").alias("other"), F.col("node").alias("node2"), F.col("n").alias("n2"))
-    rest = across.join(one, ["member", "component"]).join(two, ["member", "other"]).where(fits(F.col("n"), F.col("n2")))
-    rest = rest.select(*ordered(F.col("node"), F.col("node2"))).distinct().join(star, ["a", "b"], "left_anti")
-    links = links.unionByName(_verified(kept(rest, "pairs"), texts, words, percent))
+    one, two = apart, apart.select("member", F.col("component").alias("other"), F.col("node").alias("node2"), F.col("n").alias("n2"), F.col("at").alias("at2"))
+    rest = across.join(one, ["member", "component"]).join(two, ["member", "other"]).where(fits(F.col("n"), F.col("at"), F.col("n2"), F.col("at2")))
+    rest = rest.select(*ordered(F.col("node"), F.col("node2"))).distinct().join(tried, ["a", "b"], "left_anti")
+    links = links.unionByName(_verified(rest, classes, source, words, percent))
 
     named = classes.select("node", "least").join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.groupBy("component").agg(F.min("least").alias("component_id"))
