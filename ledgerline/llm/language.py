@@ -106,7 +106,7 @@ class LanguageModel:
     probability: np.ndarray
 
     def word_scores(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, index: HashIndex) -> np.ndarray:
-        out = np.empty((len(start), len(self.languages)))
+        out = np.empty((len(start), self.probability.shape[1]))
         for lo in range(0, len(start), _WORDS_AT_ONCE):
             part = slice(lo, lo + _WORDS_AT_ONCE)
             out[part] = np.log(Lattice(data, start[part], end[part], index).likelihood(self.probability))

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerline.llm import language, mixing, packing, similar, toxicity
+from ledgerline.llm import language, licences, mixing, neighbours, ngrams, packing, quality, similar, toxicity
 from ledgerline.llm.tables import fold
 
 
@@ -57,3 +57,24 @@ def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences."""
     return similar.similar_documents(_documents(spark, data_dir))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, symbol, repetition and stop-word measures of every document, and whether it keeps to the rules."""
+    return quality.judge_quality(_documents(spark, data_dir), ["doc_id"])
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0)
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a trigram model of six sevenths of them."""
+    return ngrams.score_texts(_documents(spark, data_dir), fold("doc_id", 7) == 2)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licences.scan_licences(_documents(spark, data_dir), ["doc_id"])
