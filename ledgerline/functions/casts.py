@@ -33,9 +33,10 @@ def as_timestamp(text: Column) -> Column:
     """Zoneless timestamp from ISO-8601 text.
 
     Accepts 'T' or a space between date and time, an optional fraction, a
-    trailing 'Z' or offset (ignored), or a bare date meaning midnight.
+    trailing 'Z' or offset (ignored), or a bare date meaning midnight. A year
+    or month alone is no timestamp.
     """
-    return text.try_cast(TIMESTAMP)
+    return F.when(text.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), text.try_cast(TIMESTAMP))
 
 
 def as_text(value: Column) -> Column:

@@ -90,8 +90,10 @@ def _write_version(spark: SparkSession, job: str, name: str, df: DataFrame) -> D
 
 
 def raw_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten every landed message into the 48-column raw table (rejects excluded)."""
-    return raw_transactions(landing(spark, data_dir))
+    """Replace the 48-column raw table with every landed message, and the rejects table with what fails its cast."""
+    rows = landing(spark, data_dir)
+    _write_version(spark, "raw", "raw_transactions_rejects", raw_transactions_rejects(rows))
+    return _write_version(spark, "raw", "raw_transactions", raw_transactions(rows))
 
 
 def raw_transactions_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +110,9 @@ def landing_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- full builds
 
 
-def _full(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return full_models(stored_raw(spark, data_dir))[name]
+def _full(spark: SparkSession, data_dir: str, name: str, load_time: str = LOAD_TIME) -> DataFrame:
+    """Replace one table with its full build over the whole landing table; returns the stored rows."""
+    return _write_version(spark, "full-build", name, full_models(stored_raw(spark, data_dir), load_time)[name])
 
 
 def stg_transactions_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +142,7 @@ def stg_merchants_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer_full_job(spark: SparkSession, data_dir: str, load_time: str = LOAD_TIME) -> DataFrame:
     """Customer dimension with numeric keys and load audit columns (full refresh)."""
-    return full_models(stored_raw(spark, data_dir), load_time)["dim_customer"]
+    return _full(spark, data_dir, "dim_customer", load_time)
 
 
 def dim_device_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,22 +316,26 @@ def fct_transactions_insert_new_job(
 # -------------------------------------------------------------- run replay
 
 
-_REPLAYS: dict[tuple[str, str], tuple[RefreshPipeline, list]] = {}
+_REPLAYS: dict[tuple, tuple[RefreshPipeline, list]] = {}
+
+
+def _content(df: DataFrame) -> tuple:
+    """Row count and an order-free hash sum: changes when any row does."""
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
 
 
 def replay_logged_runs(spark: SparkSession, data_dir: str):
     """Replay the logged refresh runs into a fresh warehouse; returns pipeline and reports.
 
-    The replayed warehouse is written tables, so reports that read it in the
-    same application reuse one replay instead of repeating every run.
+    The replayed tables belong to this replay alone and have no catalog names,
+    so other refreshes can't change them. Reports over the same landing rows
+    and runs share one replay.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
+    rows, log = landing(spark, data_dir), read_table(spark, data_dir, "refresh_runs")
+    key = (spark.sparkContext.applicationId, data_dir, _content(rows), _content(log))
     if key not in _REPLAYS:
-        runs = applied_runs(read_table(spark, data_dir, "refresh_runs"))
         warehouse = Warehouse(spark, work_dir(spark, "replay"), register=False)
-        pipeline, reports = replay(spark, landing(spark, data_dir), runs, warehouse)
-        warehouse.register_all()
-        _REPLAYS[key] = (pipeline, reports)
+        _REPLAYS[key] = replay(spark, rows, applied_runs(log), warehouse)
     return _REPLAYS[key]
 
 

@@ -271,8 +271,8 @@ def geo_mismatch_by_country(latest: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers_by_merchant_day(latest: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct customers per merchant and event day from mergeable sketches (HyperLogLog++)."""
+def approx_distinct_customers_by_merchant_day(latest: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Distinct customers per merchant and event day from mergeable sketches, exact for small counts."""
     return (
         latest.where(
             F.col("merchant_id").isNotNull()
@@ -282,7 +282,7 @@ def approx_distinct_customers_by_merchant_day(latest: DataFrame, rsd: float = 0.
         .groupBy("merchant_id", F.to_date("transaction_timestamp").alias("event_date"))
         .agg(
             F.count(F.lit(1)).alias("transactions"),
-            F.approx_count_distinct("customer_id", rsd).alias("customers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_buckets)).alias("customers"),
         )
     )
 

@@ -27,13 +27,17 @@ def identity_links(latest: DataFrame) -> DataFrame:
     return devices.unionByName(ips).distinct()
 
 
-def connected_customers(latest: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """(customer_id, cluster_id) with cluster_id the smallest customer id in the component."""
+def connected_customers(latest: DataFrame) -> DataFrame:
+    """(customer_id, cluster_id) with cluster_id the smallest customer id in the component.
+
+    Each round takes the smallest label that a shared identifier offers, then
+    the label of that customer, so long chains close in few rounds.
+    """
     links = identity_links(latest).checkpoint()
     labels = latest.where(F.col("customer_id").isNotNull()).select("customer_id").distinct().withColumn(
         "label", F.col("customer_id")
     ).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         per_ident = links.join(labels, "customer_id").groupBy("ident").agg(F.min("label").alias("label"))
         pulled = links.join(per_ident, "ident").groupBy("customer_id").agg(F.min("label").alias("pulled"))
         updated = (
@@ -41,14 +45,14 @@ def connected_customers(latest: DataFrame, max_rounds: int = 50) -> DataFrame:
             .select("customer_id", F.least("label", F.coalesce("pulled", "label")).alias("label"))
             .checkpoint()
         )
+        ahead = updated.select(F.col("customer_id").alias("label"), F.col("label").alias("ahead"))
+        updated = updated.join(ahead, "label").select("customer_id", F.least("label", "ahead").alias("label")).checkpoint()
         changed = updated.join(labels.withColumnRenamed("label", "old"), "customer_id").where(
             F.col("label") != F.col("old")
         )
         labels = updated
         if changed.isEmpty():
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     return labels.withColumnRenamed("label", "cluster_id")
 
 

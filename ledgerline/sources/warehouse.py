@@ -1,9 +1,10 @@
 """Layered table storage: raw, staging and marts namespaces over Parquet folders.
 
-A table is a Parquet folder registered in the session catalog under its
-layer's database. Replacing a table writes a new version folder and re-points
-the catalog entry, so a job never overwrites files it is reading (Parquet has
-no MERGE). Insert-only tables append files to their current version.
+A table is a folder with one subfolder for each load, and the list of loads
+that belong to it. Replacing a table writes a new version folder; appending adds
+a load. Only a finished write enters the list, so a job that fails or runs again
+leaves no half or double rows behind, and no job overwrites files it is reading.
+The session catalog has a view of each table's current loads.
 """
 
 from __future__ import annotations
@@ -13,10 +14,14 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline.schema import LAYER_OF
 
+#: Partition column that tells the loads of a table apart.
+LOAD = "load_key"
+
 
 class Warehouse:
     """Tables of one pipeline, kept under ``root`` and named in the catalog.
@@ -44,6 +49,7 @@ class Warehouse:
         self.prefix = database_prefix
         self.register = register
         self.locations: dict[str, str] = {}
+        self.loads: dict[str, list[str]] = {}
         self.schemas: dict[str, StructType] = {}
         self.partitions: dict[str, list[str]] = {}
         self._version = itertools.count(1)
@@ -62,35 +68,43 @@ class Warehouse:
     def _catalog_point(self, name: str) -> None:
         if not self.register:
             return
-        fq = self.qualified(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {fq}")
-        self.spark.sql(f"CREATE TABLE {fq} USING parquet LOCATION '{self.locations[name]}'")
+        columns = ", ".join(f"`{c}`" for c in self.schemas[name].fieldNames())
+        loads = ", ".join(f"'{x}'" for x in self.loads[name])
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} AS "
+            f"SELECT {columns} FROM parquet.`{self.locations[name]}` WHERE {LOAD} IN ({loads})"
+        )
+
+    def _write_load(self, name: str, df: DataFrame, path: str, partition_by: list[str]) -> str:
+        """Write rows into a folder of their own under ``path``; returns the load's name."""
+        load = f"l{uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{path}/{LOAD}={load}")
+        return load
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the table's new version and return the stored table."""
         # The random part keeps folders unique when a restarted job restores
         # an earlier state and numbers versions from one again.
         path = f"{self.root}/{LAYER_OF.get(name, 'landing')}/{name}/v{next(self._version)}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        load = self._write_load(name, df, path, partition_by or [])
         self.locations[name] = path
+        self.loads[name] = [load]
         self.schemas[name] = df.schema
         self.partitions[name] = list(partition_by or [])
         self._catalog_point(name)
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Append rows to the table's current version (insert-only loads)."""
+        """Add rows to the table's current version (insert-only loads)."""
         if name not in self.locations:
             return self.replace(name, df)
-        writer = df.select(*self.schemas[name].fieldNames()).write.mode("append")
-        if self.partitions[name]:
-            writer = writer.partitionBy(*self.partitions[name])
-        writer.parquet(self.locations[name])
-        if self.register:
-            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        rows = df.select(*self.schemas[name].fieldNames())
+        load = self._write_load(name, rows, self.locations[name], self.partitions[name])
+        self.loads[name] = [*self.loads[name], load]
+        self._catalog_point(name)
         return self.read(name)
 
     def overwrite_partitions(self, name: str, df: DataFrame) -> DataFrame:
@@ -103,10 +117,9 @@ class Warehouse:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partitions[name])
-            .parquet(self.locations[name])
+            .parquet(f"{self.locations[name]}/{LOAD}={self.loads[name][-1]}")
         )
-        if self.register:
-            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        self._catalog_point(name)
         return self.read(name)
 
     def register_all(self) -> None:
@@ -117,12 +130,12 @@ class Warehouse:
         for name in self.locations:
             self._catalog_point(name)
 
-    MANIFEST_SCHEMA = "table_name string, location string, partitions string, table_schema string"
+    MANIFEST_SCHEMA = "table_name string, location string, partitions string, table_schema string, loads string"
 
-    def manifest(self) -> list[tuple[str, str, str, str]]:
+    def manifest(self) -> list[tuple[str, str, str, str, str]]:
         """Where every table currently lives, as rows a job can store and restore."""
         return [
-            (name, self.locations[name], json.dumps(self.partitions.get(name, [])), self.schemas[name].json())
+            (name, self.locations[name], json.dumps(self.partitions.get(name, [])), self.schemas[name].json(), json.dumps(self.loads[name]))
             for name in self.locations
         ]
 
@@ -131,6 +144,7 @@ class Warehouse:
         self.locations = {r[0]: r[1] for r in rows}
         self.partitions = {r[0]: json.loads(r[2]) for r in rows}
         self.schemas = {r[0]: StructType.fromJson(json.loads(r[3])) for r in rows}
+        self.loads = {r[0]: json.loads(r[4]) for r in rows}
         if self.register:
             for name in self.locations:
                 self._catalog_point(name)
@@ -139,7 +153,9 @@ class Warehouse:
         return name in self.locations
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schemas[name]).parquet(self.locations[name])
+        schema = StructType([*self.schemas[name].fields, StructField(LOAD, StringType())])
+        rows = self.spark.read.schema(schema).parquet(self.locations[name])
+        return rows.where(F.col(LOAD).isin(self.loads[name])).select(*self.schemas[name].fieldNames())
 
     def publish_view(self, name: str, layer: str, select_sql: str) -> DataFrame:
         """Name a query that is evaluated whenever it is read."""

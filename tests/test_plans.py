@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from ledgerline import jobs
+from ledgerline.plans.raw import raw_transactions
 from ledgerline.plans.refresh import RefreshPipeline
 from ledgerline.sources.warehouse import Warehouse
 
@@ -33,11 +34,18 @@ def test_no_python_or_cartesian(spark, sf001, name):
         assert bad not in plan, bad
 
 
+def test_flatten_stays_in_generated_code(spark, sf001):
+    plan = _plan(raw_transactions(jobs.landing(spark, sf001)))
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "Exchange", "Join"):
+        assert bad not in plan, bad
+
+
 def test_mark_prunes_arrival_folders(spark, sf001):
     pipeline = RefreshPipeline(spark, Warehouse(spark, tempfile.mkdtemp(prefix="plans-"), register=False))
     pipeline.full_refresh(jobs.landing(spark, sf001), None, "2026-03-29 12:00:00")
     plan = _plan(pipeline._raw_since("2026-03-19 00:00:00"))
-    assert "PartitionFilters: [isnotnull(received_date" in plan and "received_date" in plan
+    pruned = next(line for line in plan.splitlines() if "PartitionFilters:" in line)
+    assert "isnotnull(received_date" in pruned and ">= 2026-03-19" in pruned
     assert "GreaterThan(received_at" in plan
 
 
