@@ -10,14 +10,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerline.llm.tables import with_text_columns
+from ledgerline.llm.tables import kept, with_text_columns
 from ledgerline.llm.text import LETTER_WORD, Block, HashIndex, hash_spans, mix, sums
 
 #: Longer words also count by their first so many bytes.
 STEM_BYTES = 7
 TOXIC_FROM = 0.7
+#: Likelihood ratio with the label from which on a term counts.
+LEAST_ASSOCIATION = 15.0
 
 
 def _terms(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +59,7 @@ def _association(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: in
     return out
 
 
-def train(terms: list[np.ndarray], toxic: np.ndarray, factors: int = 4, steps: int = 300, least: float = 15.0, decay: float = 2e-4) -> ToxicityModel:
+def train(terms: list[np.ndarray], toxic: np.ndarray, factors: int = 4, steps: int = 300, least: float = LEAST_ASSOCIATION, decay: float = 2e-4) -> ToxicityModel:
     """Fit on texts given as arrays of term hashes.
 
     Terms count that occur in three texts and whose association with the label
@@ -95,9 +98,29 @@ def train(terms: list[np.ndarray], toxic: np.ndarray, factors: int = 4, steps: i
     return ToxicityModel(keys, float(values[0][0]), values[1], values[2])
 
 
-def _pack_terms(block: Block) -> dict:
-    found, bounds = _terms(block)
-    return {"terms": [found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]}
+class _Terms:
+    """The terms of each text, packed; only chosen ones if there is a choice."""
+
+    def __init__(self, chosen: np.ndarray | None = None):
+        self.chosen = chosen
+
+    def __call__(self, block: Block) -> dict:
+        found, bounds = _terms(block)
+        if self.chosen is not None:
+            known = np.isin(found, self.chosen)
+            found, bounds = found[known], np.concatenate([[0], np.cumsum(known)])[bounds]
+        return {"terms": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found.view(np.int64)))}
+
+
+def _telling(sample: DataFrame, n_toxic: int, n_clean: int, least: float) -> np.ndarray:
+    """Terms of three texts or more whose association with the label is at least ``least``."""
+    terms = with_text_columns(sample, _Terms(), "terms array<long>", ["toxic"]).select("toxic", F.explode("terms").alias("term"))
+    seen = terms.groupBy("term").agg(F.sum("toxic").cast("double").alias("a"), F.count("*").cast("double").alias("n")).where("n >= 3")
+    ratio, total = F.lit(0.0), n_toxic + n_clean
+    for have, size in ((F.col("a"), n_toxic), (F.col("n") - F.col("a"), n_clean)):
+        for count, share in ((have, F.col("n") / total), (size - have, 1 - F.col("n") / total)):
+            ratio += F.when((count > 0) & (share > 0), 2 * count * F.log(count / (size * share))).otherwise(0.0)
+    return np.array([r["term"] for r in seen.where(ratio >= least).select("term").collect()], np.int64).view(np.uint64)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 3000, clean_rows: int = 6000) -> ToxicityModel:
@@ -113,11 +136,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 3000, cle
     kept_share = F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])
     chosen = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("toxic")), F.lit(1 << 20)) < kept_share * (1 << 20))
     # Bounded by the two parameters above.
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = with_text_columns(sample, _pack_terms, "terms binary", ["toxic"]).collect()
-    if not rows:
+    sample = kept(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "toxicity-sample")
+    size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if not size:
         return train([], np.zeros(0))
-    model = train([np.frombuffer(r["terms"], np.uint64) for r in rows], np.array([float(r["toxic"]) for r in rows]))
+    telling = _telling(sample, size.get(1, 0), size.get(0, 0), LEAST_ASSOCIATION)
+    rows = with_text_columns(sample, _Terms(telling), "terms array<long>", ["toxic"]).collect()
+    model = train([np.array(r["terms"], np.int64).view(np.uint64) for r in rows], np.array([float(r["toxic"]) for r in rows]))
     model.bias += float(np.log(share[0] / share[1]))
     return model
 
