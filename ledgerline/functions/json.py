@@ -13,6 +13,8 @@ from ledgerline.schema import JSON, PAYLOAD_FIELDS, PayloadField
 
 # JSON white space: space, tab, line feed and carriage return.
 _WS = "[ \\t\\n\\r]"
+# A bare number with a fraction or an exponent.
+_FRACTIONAL = "(-?[0-9]++[.eE][-+.0-9eE]*+)"
 # A double-quoted JSON string, written with possessive loops so long values
 # (user agents, 2 KB URLs) never recurse deeply in the regex engine.
 _DOUBLE_QUOTED = '"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"'
@@ -24,7 +26,18 @@ def json_field(doc: Column | str, key: str) -> Column:
     For many fields of the same document prefer :func:`payload_text`, which
     parses the document once.
     """
-    return F.get_json_object(F.col(doc) if isinstance(doc, str) else doc, f"$.{_json_path_key(key)}")
+    doc = F.col(doc) if isinstance(doc, str) else doc
+    return F.get_json_object(_numbers_as_written(doc, [key]), f"$.{_json_path_key(key)}")
+
+
+def _numbers_as_written(doc: Column, keys: list[str]) -> Column:
+    """The document with fractional numbers behind these keys quoted.
+
+    Spark's JSON functions read such a number as a double and print that, so
+    ``12.50`` would become ``12.5`` and long amounts would lose their cents.
+    """
+    names = "|".join(f"\\Q{key}\\E" for key in keys)
+    return F.regexp_replace(doc, f'("(?:{names})"{_WS}*+:{_WS}*+){_FRACTIONAL}', '$1"$2"')
 
 
 def _json_path_key(key: str) -> str:
@@ -85,7 +98,8 @@ def payload_text_schema(fields: list[PayloadField] = PAYLOAD_FIELDS) -> str:
 def parse_payload(message: Column | str, fields: list[PayloadField] = PAYLOAD_FIELDS) -> Column:
     """Parse a message once into the all-text struct of :func:`payload_text_schema`."""
     message = F.col(message) if isinstance(message, str) else message
-    return F.from_json(message, payload_text_schema(fields), {"allowSingleQuotes": "false"})
+    exact = _numbers_as_written(message, [f.key for f in fields if f.kind != JSON])
+    return F.from_json(exact, payload_text_schema(fields), {"allowSingleQuotes": "false"})
 
 
 def payload_text_of(parsed: Column, fields: list[PayloadField] = PAYLOAD_FIELDS) -> Column:
@@ -142,5 +156,6 @@ def register_sql_functions(spark) -> None:
     """
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION json_field(doc STRING, key STRING) RETURNS STRING "
-        "RETURN get_json_object(doc, concat('$.', key))"
+        "RETURN get_json_object(regexp_replace(doc, "
+        f"""concat(r'("\\Q', key, r'\\E"{_WS}*+:{_WS}*+){_FRACTIONAL}'), '$1"$2"'), concat('$.', key))"""
     )

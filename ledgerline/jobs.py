@@ -26,7 +26,7 @@ from ledgerline.plans.refresh import (
     replay,
     row_counts_frame,
 )
-from ledgerline.schema import SUMMARY_VIEW, TABLE_NAMES
+from ledgerline.schema import RISK_FLAGS, SUMMARY_VIEW, TABLE_NAMES
 from ledgerline.session import work_dir
 from ledgerline.sources.tables import read_landing, read_table, table_path, visible_at
 from ledgerline.sources.warehouse import Warehouse
@@ -391,13 +391,11 @@ def latest_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.latest_transactions(raw_transactions(landing(spark, data_dir)))
 
 
-def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest.latest_transactions(raw_transactions(landing(spark, data_dir)))
-
+def _on_latest(report, *columns: str):
+    """A job that runs a report over these columns of the current transactions."""
 
-def _on_latest(report):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return report(_latest(spark, data_dir))
+        return report(latest.latest_transactions(raw_transactions(landing(spark, data_dir)), columns))
 
     job.__name__ = f"{report.__name__}_job"
     job.__doc__ = report.__doc__
@@ -422,21 +420,51 @@ def _on_landing(report):
     return job
 
 
-daily_fraud_kpis_job = _on_latest(analytics.daily_fraud_kpis)
-fraud_rate_by_category_method_job = _on_latest(analytics.fraud_rate_by_category_method)
-merchant_risk_profile_job = _on_latest(analytics.merchant_risk_profile)
-top_merchants_by_fraud_amount_job = _on_latest(analytics.top_merchants_by_fraud_amount)
-risk_flag_lift_job = _on_latest(analytics.risk_flag_lift)
-risk_flag_pairs_job = _on_latest(analytics.risk_flag_pairs)
-fraud_score_deciles_job = _on_latest(analytics.fraud_score_deciles)
-recomputed_customer_activity_job = _on_latest(analytics.recomputed_customer_activity)
-shared_ip_customers_job = _on_latest(analytics.shared_ip_customers)
-customer_footprint_job = _on_latest(analytics.customer_footprint)
-geo_mismatch_by_country_job = _on_latest(analytics.geo_mismatch_by_country)
-velocity_bursts_job = _on_latest(analytics.velocity_bursts)
-approx_distinct_customers_by_merchant_day_job = _on_latest(analytics.approx_distinct_customers_by_merchant_day)
-approx_amount_quantiles_by_category_job = _on_latest(analytics.approx_amount_quantiles_by_category)
-amount_anomaly_scores_job = _on_latest(models.amount_anomaly_scores)
+daily_fraud_kpis_job = _on_latest(
+    analytics.daily_fraud_kpis,
+    "transaction_timestamp", "transaction_amount", "transaction_status", "is_fraud", "chargeback_flag",
+)
+fraud_rate_by_category_method_job = _on_latest(
+    analytics.fraud_rate_by_category_method,
+    "merchant_category", "payment_method", "is_fraud",
+)
+merchant_risk_profile_job = _on_latest(
+    analytics.merchant_risk_profile,
+    "merchant_id", "transaction_amount", "is_fraud", "chargeback_flag",
+)
+top_merchants_by_fraud_amount_job = _on_latest(
+    analytics.top_merchants_by_fraud_amount,
+    "merchant_id", "transaction_amount", "is_fraud",
+)
+risk_flag_lift_job = _on_latest(analytics.risk_flag_lift, "is_fraud", *RISK_FLAGS)
+risk_flag_pairs_job = _on_latest(analytics.risk_flag_pairs, "is_fraud", *RISK_FLAGS)
+fraud_score_deciles_job = _on_latest(analytics.fraud_score_deciles, "fraud_score", "is_fraud")
+recomputed_customer_activity_job = _on_latest(
+    analytics.recomputed_customer_activity,
+    "customer_id", "transaction_timestamp", "transaction_amount", "transaction_count_last_7d", "average_transaction_amount_last_7d",
+)
+shared_ip_customers_job = _on_latest(analytics.shared_ip_customers, "ip_address", "customer_id", "is_fraud")
+customer_footprint_job = _on_latest(
+    analytics.customer_footprint,
+    "customer_id", "device_id", "ip_address", "ip_geolocation", "is_fraud",
+)
+geo_mismatch_by_country_job = _on_latest(
+    analytics.geo_mismatch_by_country,
+    "ip_geolocation", "customer_location", "is_fraud",
+)
+velocity_bursts_job = _on_latest(analytics.velocity_bursts, "customer_id", "transaction_timestamp", "is_fraud")
+approx_distinct_customers_by_merchant_day_job = _on_latest(
+    analytics.approx_distinct_customers_by_merchant_day,
+    "merchant_id", "customer_id", "transaction_timestamp",
+)
+approx_amount_quantiles_by_category_job = _on_latest(
+    analytics.approx_amount_quantiles_by_category,
+    "merchant_category", "transaction_amount",
+)
+amount_anomaly_scores_job = _on_latest(
+    models.amount_anomaly_scores,
+    "customer_id", "merchant_id", "transaction_amount", "payment_method",
+)
 
 approx_arrival_lag_quantiles_job = _on_raw(analytics.approx_arrival_lag_quantiles)
 event_to_arrival_lag_by_day_job = _on_raw(analytics.event_to_arrival_lag_by_day)
@@ -455,7 +483,8 @@ arrival_bursts_job = _on_landing(quality.arrival_bursts)
 def shared_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers grouped into clusters linked through shared devices or IP addresses."""
     _ensure_checkpoint_dir(spark)
-    return identity.shared_identity_clusters(_latest(spark, data_dir).checkpoint())
+    rows = latest.latest_transactions(raw_transactions(landing(spark, data_dir)), ["customer_id", "device_id", "ip_address", "is_fraud"])
+    return identity.shared_identity_clusters(rows.checkpoint())
 
 
 def fraud_classifier_job(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-22") -> DataFrame:

@@ -5,8 +5,9 @@ customer that sends a large share of all events would be processed by a
 single task. Here each key is also split into fixed time buckets. Every row
 is a *target* in its own bucket and a *source* in every bucket whose targets
 can reach back to it (its own, and the next one when it lies within the
-look-back of the boundary). Range frames then run per (key, bucket) and only
-count sources, which gives exactly the per-key trailing aggregates.
+look-back of the boundary). Running totals over the sources of a (key, bucket)
+are then read at both edges of a range and subtracted, so the work grows with
+the rows and not with the rows per range.
 """
 
 from __future__ import annotations
@@ -32,16 +33,18 @@ def trailing_aggregates(
     frames: dict[str, tuple[int, int, Callable[[Column], Column]]],
     bucket_micros: int | None = None,
 ) -> DataFrame:
-    """Add one column per frame: an aggregate over the key's rows in a time range.
+    """Add one column per frame: a count or sum over the key's rows in a time range.
 
     ``frames`` maps an output column to ``(start, end, agg)``: the range in
     microseconds relative to the row's own time (as in ``rangeBetween``,
     both ends inclusive, each within ``lookback_micros`` before the row),
     and a function that turns "the source value or NULL" into an aggregate,
     e.g. ``lambda is_source: F.count(is_source)``. The function receives a
-    Column that is non-NULL only on source rows and must ignore NULLs.
+    Column that is non-NULL only on source rows, must ignore NULLs and must be
+    additive and exact (counts, sums of integers or decimals). A sum over a
+    range without values is 0 or NULL; count the values to tell them apart.
     """
-    bucket = bucket_micros or 4 * lookback_micros
+    bucket = bucket_micros or lookback_micros
     if bucket < lookback_micros:
         raise ValueError("buckets must be at least as long as the look-back")
     base = df.withColumn("_t", event_micros(F.col(ts))).withColumn("_b", F.floor(F.col("_t") / bucket))
@@ -58,7 +61,10 @@ def trailing_aggregates(
     ordered = Window.partitionBy(key, "_b").orderBy("_t")
     out = both
     for name, (start, end, agg) in frames.items():
-        out = out.withColumn(name, agg(F.when(F.col("_source"), F.lit(1))).over(ordered.rangeBetween(start, end)))
+        total = agg(F.when(F.col("_source"), F.lit(1)))
+        until_end = total.over(ordered.rangeBetween(Window.unboundedPreceding, end))
+        before_start = total.over(ordered.rangeBetween(Window.unboundedPreceding, start - 1))
+        out = out.withColumn(name, until_end - F.coalesce(before_start, F.lit(0)))
     return out.where(~F.col("_source")).drop("_t", "_b", "_source")
 
 

@@ -7,6 +7,8 @@ case-insensitive transaction key: the latest landed version.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,13 +54,14 @@ def numeric_id(text: Column) -> Column:
     return F.trim(text).try_cast("bigint")
 
 
-def latest_raw_rows(raw: DataFrame) -> DataFrame:
-    """The latest landed raw row per transaction key, all raw columns kept.
+def latest_raw_rows(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """The latest landed raw row per transaction key, with these of its columns.
 
     Latest means greatest ``received_at`` (a missing arrival time ranks
     lowest), then greatest landing id. Rows without a usable key are dropped.
     The choice is an aggregation (``max_by``), so map-side partial
-    aggregation collapses repeats before the shuffle.
+    aggregation collapses repeats before the shuffle. Name only the columns
+    that are needed: all named ones are sorted and shuffled.
     """
     keyed = raw.withColumn("transaction_key", transaction_key(F.col("transaction_id"))).where(
         F.col("transaction_key").isNotNull() & (F.col("transaction_key") != "")
@@ -68,19 +71,15 @@ def latest_raw_rows(raw: DataFrame) -> DataFrame:
         F.col("received_at").alias("ts"),
         F.col("id").alias("id"),
     )
-    picked = keyed.groupBy("transaction_key").agg(F.max_by(F.struct(*RAW_COLUMNS), order).alias("row"))
+    picked = keyed.groupBy("transaction_key").agg(F.max_by(F.struct(*columns), order).alias("row"))
     return picked.select("transaction_key", "row.*")
 
 
-def latest_transactions(raw: DataFrame) -> DataFrame:
-    """One current row per transaction, with numeric customer and merchant ids."""
-    rows = latest_raw_rows(raw)
-    return rows.select(
-        "transaction_key",
-        numeric_id(F.col("customer_id")).alias("customer_id"),
-        numeric_id(F.col("merchant_id")).alias("merchant_id"),
-        *LATEST_COLUMNS[3:],
-    )
+def latest_transactions(raw: DataFrame, columns: Sequence[str] = LATEST_COLUMNS[1:]) -> DataFrame:
+    """One current row per transaction: its key and these columns, with numeric customer and merchant ids."""
+    numeric = {"customer_id", "merchant_id"}
+    rows = latest_raw_rows(raw, columns)
+    return rows.select("transaction_key", *(numeric_id(F.col(c)).alias(c) if c in numeric else c for c in columns))
 
 
 def _duckdb_numeric_id(column: str) -> str:

@@ -30,21 +30,20 @@ def payload_field_profile(landing: DataFrame) -> DataFrame:
     One pass: every key's four conditional counts are computed in a single
     aggregation and then unpivoted into 45 rows.
     """
-    # One parse per document: each key as a variant, which keeps a missing key
-    # (SQL NULL) apart from a JSON null and carries the value's JSON type; the
-    # text the casts see is read back from the same variant.
-    docs = object_documents(landing).select(payload_variants("message").alias("v"))
+    # Each key as a variant keeps a missing key (SQL NULL) apart from a JSON
+    # null and carries the value's JSON type; the casts see the same text as
+    # those of the raw table.
+    docs = object_documents(landing).select(payload_variants("message").alias("v"), parse_payload("message").alias("p"))
     aggs = [F.count(F.lit(1)).alias("documents")]
     for i, f in enumerate(PAYLOAD_FIELDS):
         v = F.col("v")[f.key]
         kind = variant_json_type(v)
         present = v.isNotNull() & (kind != "null")
-        text = F.when(kind == "string", F.variant_get(v, "$", "string")).when(present, F.to_json(v))
         aggs += [
             F.count(F.when(v.isNull(), 1)).alias(f"f{i}_missing"),
             F.count(F.when(kind == "null", 1)).alias(f"f{i}_null"),
             F.count(F.when(present & (kind != sent_json_type(f)), 1)).alias(f"f{i}_type"),
-            F.count(F.when(present & is_uncastable(text, f.kind), 1)).alias(f"f{i}_cast"),
+            F.count(F.when(is_uncastable(F.col("p")[f.key], f.kind), 1)).alias(f"f{i}_cast"),
         ]
     wide = docs.agg(*aggs)
     rows = [
@@ -75,11 +74,15 @@ def unknown_payload_keys(landing: DataFrame) -> DataFrame:
     )
 
 
+# The member that holds a document's transaction id, up to its value.
+_TRANSACTION_ID = r'("transaction_id"\s*:\s*)"[^"]*"'
+
+
 def duplicate_transaction_ids(landing: DataFrame) -> DataFrame:
     """Transactions landed more than once, told apart as plain resends or corrections.
 
-    A group is a resend when all its messages are identical once the id value
-    is replaced by its normalised (trimmed, lower-case) form.
+    A group is a resend when its messages differ in the spelling of the id at
+    most; the same text in another field counts as a difference.
     """
     docs = object_documents(landing).select(
         "received_at", "message", parse_payload("message")["transaction_id"].alias("transaction_id")
@@ -87,11 +90,7 @@ def duplicate_transaction_ids(landing: DataFrame) -> DataFrame:
     docs = docs.where(F.col("transaction_id").isNotNull()).withColumn(
         "transaction_key", transaction_key(F.col("transaction_id"))
     )
-    normalised = F.replace(
-        F.col("message"),
-        F.concat(F.lit('"'), F.col("transaction_id"), F.lit('"')),
-        F.concat(F.lit('"'), F.col("transaction_key"), F.lit('"')),
-    )
+    normalised = F.regexp_replace("message", _TRANSACTION_ID, '$1""')
     # Messages are compared through their SHA-256 digests: distinct counts
     # shuffle 32 bytes per row instead of the whole message text.
     grouped = docs.groupBy("transaction_key").agg(
@@ -260,8 +259,7 @@ DUPLICATE_TRANSACTION_IDS_SQL = RAW_TRANSACTIONS_CTE + """
 SELECT lower(trim(transaction_id)) AS transaction_key, COUNT(*) AS rows,
        COUNT(DISTINCT transaction_id) AS spellings, COUNT(DISTINCT message) AS distinct_messages,
        MIN(received_at) AS first_received_at, MAX(received_at) AS last_received_at,
-       CASE WHEN COUNT(DISTINCT replace(message, '"' || transaction_id || '"',
-                                        '"' || lower(trim(transaction_id)) || '"')) = 1
+       CASE WHEN COUNT(DISTINCT regexp_replace(message, '("transaction_id"\\s*:\\s*)"[^"]*"', '\\1""', 'g')) = 1
             THEN 'resend' ELSE 'correction' END AS kind
 FROM d
 GROUP BY 1

@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for zoneless times, ANSI casts, adaptive
-# execution with skew-join splitting and partition coalescing.
+# execution with skew-join splitting and partition coalescing. A JSON object
+# that repeats a key is read with its last value, as most parsers do.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -20,6 +21,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.casts import as_timestamp
 from ledgerline.functions.json import json_kind, parse_payload
 from ledgerline.plans.latest import transaction_key
 from ledgerline.plans.raw import parse_landing, raw_from_parsed, rejects_from_parsed
 from ledgerline.plans.refresh import RefreshPipeline
 from ledgerline.plans.topic import RECORD_KEY, decoded_text, distinct_records
-from ledgerline.schema import RAW_COLUMNS
+from ledgerline.schema import PAYLOAD_FIELDS, RAW_COLUMNS
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming.ingest import run_available, stored_before, stored_keys_before, write_batch
 
@@ -164,19 +165,28 @@ def streaming_hourly_topic_counts(spark: SparkSession, topic_stream: DataFrame,
 
 
 def windowed_fraud(records: DataFrame, lateness: str = "30 minutes", width: str = "10 minutes") -> DataFrame:
-    """Ten-minute produce-time windows of fraud counts, closed after a lateness allowance.
+    """Ten-minute event-time windows of fraud counts, closed after a lateness allowance.
 
+    The event time is the payload's own; a record without a readable one, or
+    with one after its produce time, counts at its produce time, so a wrong
+    clock can't close windows early.
     State is kept per open window only: the watermark closes a window once
     no record can still count for it, and records later than that are dropped.
     Copies of a record carry the same time, so duplicates are dropped within
     the same allowance.
     """
-    watermarked = records.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(RECORD_KEY)
-    flagged = watermarked.withColumn("message", decoded_text(F.col("value"))).withColumn(
-        "is_object", F.coalesce(json_kind(F.col("message")) == "object", F.lit(False))
+    needed = [f for f in PAYLOAD_FIELDS if f.key in ("timestamp", "is_fraud")]
+    read = records.withColumn("message", decoded_text(F.col("value"))).select(
+        *RECORD_KEY,
+        "timestamp",
+        F.coalesce(json_kind(F.col("message")) == "object", F.lit(False)).alias("is_object"),
+        parse_payload(F.col("message"), needed).alias("p"),
     )
-    fraud = F.col("is_object") & _json_true(parse_payload(F.col("message"))["is_fraud"])
-    counted = flagged.groupBy(F.window("timestamp", width).alias("w")).agg(
+    happened = F.when(F.col("is_object"), as_timestamp(F.col("p")["timestamp"]).cast("timestamp"))
+    timed = read.withColumn("event_time", F.least(happened, F.col("timestamp")))
+    flagged = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(RECORD_KEY)
+    fraud = F.col("is_object") & _json_true(F.col("p")["is_fraud"])
+    counted = flagged.groupBy(F.window("event_time", width).alias("w")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("is_object"), 1)).alias("valid_objects"),
         F.count(F.when(fraud, 1)).alias("fraud_labels"),

@@ -3,7 +3,8 @@ import json
 from pyspark.sql import functions as F
 
 from ledgerline.functions.casts import as_boolean, as_decimal, as_integer, as_timestamp
-from ledgerline.functions.json import json_kind, payload_text
+from ledgerline.functions.json import json_field, json_kind, payload_text
+from ledgerline.plans.quality import duplicate_transaction_ids, payload_field_profile
 from ledgerline.plans.raw import parse_landing, raw_transactions, raw_transactions_rejects
 
 
@@ -52,6 +53,37 @@ def test_payload_text_reads_values_as_written(spark):
     assert row["promotion_id"] is None and row["session_id"] is None
 
 
+def test_numbers_keep_their_text_and_repeated_keys_their_last_value(spark):
+    # Made-up messages: a long amount, a trailing zero, an exponent, and a place that repeats a key.
+    rows = [
+        (1, "t", '{"transaction_amount": 1234567890123456.78, "customer_id": 12.50, "cart_value": 1e2}', None),
+        (2, "t", '{"ip_geolocation": {"city": "A", "city": "B", "at": 1.50}, "session_id": "\\"cart_value\\": 1.50"}', None),
+        (3, "t", '{"promotion_id": 2.0}', None),
+    ]
+    landing = spark.createDataFrame(rows, "id bigint, topic string, message string, received_at timestamp_ntz")
+    raw = {r.id: r for r in raw_transactions(landing).collect()}
+    assert (str(raw[1].transaction_amount), raw[1].customer_id, raw[1].cart_value) == ("1234567890123456.78", "12.50", 100)
+    assert json.loads(raw[2].ip_geolocation) == {"city": "B", "at": 1.5}
+    assert raw[2].session_id == '"cart_value": 1.50'
+    assert [(r.id, r.value_text) for r in raw_transactions_rejects(landing).collect()] == [(3, "2.0")]
+    profile = {r.field: r.uncastable for r in payload_field_profile(landing).collect()}
+    assert profile["promotion_id"] == 1 and sum(profile.values()) == 1
+    assert landing.where("id = 1").select(json_field("message", "customer_id")).first()[0] == "12.50"
+
+
+def test_resends_differ_in_the_id_spelling_only(spark):
+    # Made-up messages: the second pair also differs in a session that is spelled like the id.
+    rows = [
+        (1, "t", '{"transaction_id": "a1", "session_id": "x"}', None),
+        (2, "t", '{"transaction_id": "A1", "session_id": "x"}', None),
+        (3, "t", '{"transaction_id": "b1", "session_id": "b1"}', None),
+        (4, "t", '{"transaction_id": "B1", "session_id": "B1"}', None),
+    ]
+    landing = spark.createDataFrame(rows, "id bigint, topic string, message string, received_at timestamp_ntz")
+    kinds = {r.transaction_key: r.kind for r in duplicate_transaction_ids(landing).collect()}
+    assert kinds == {"a1": "resend", "b1": "correction"}
+
+
 def test_casts(spark):
     df = spark.createDataFrame(
         [("1.005", "3", "TRUE", "2026-03-01T10:00:00Z"), ("12,50", "3.0", "yes", "not-a-time"),
@@ -91,5 +123,5 @@ def test_sql_json_field(spark):
     from ledgerline.functions.json import register_sql_functions
 
     register_sql_functions(spark)
-    row = spark.sql("""SELECT json_field('{"a": 5, "b": null}', 'a') AS a, json_field('{"a": 5}', 'b') AS b""").first()
-    assert (row.a, row.b) == ("5", None)
+    row = spark.sql("""SELECT json_field('{"a": 5, "b": null}', 'a') AS a, json_field('{"a": 5}', 'b') AS b, json_field('{"a" : 12.50}', 'a') AS c""").first()
+    assert (row.a, row.b, row.c) == ("5", None, "12.50")
