@@ -9,6 +9,8 @@ the tables as the previous full refresh left them.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from ledgerline.plans.refresh import RefreshPipeline
 from ledgerline.plans.topic import advance_positions, reject_reason, take_next_batch
 from ledgerline.schema import LANDING_COLUMNS
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.streaming.ingest import landing_id
+from ledgerline.streaming.ingest import landing_id, write_batch
+from ledgerline.streaming.monitors import latest_manifest
 
 
 def land_records(records: DataFrame, received_at: str) -> DataFrame:
@@ -40,19 +43,32 @@ def ingest_and_refresh(
     started_at: str = "2026-04-01 00:00:00",
     previous_load_time: str = "2026-03-29 12:00:00",
 ) -> DataFrame:
+    """Land the next ``n`` records, refresh every layer and return the summary.
+
+    The first run in ``out_dir`` builds all tables from ``landing`` and reads
+    on from ``positions``. A later run continues from the tables and positions
+    that the last run with an earlier start left there, so repeating a run
+    with the same start, after a failure for example, replaces it.
+    """
+    run = int(datetime.fromisoformat(started_at).replace(tzinfo=UTC).timestamp() * 1_000_000)
+    states = f"{out_dir}/states"
     warehouse = Warehouse(spark, f"{out_dir}/warehouse", database_prefix="run_")
     pipeline = RefreshPipeline(spark, warehouse)
-    pipeline.full_refresh(landing, None, previous_load_time, count=False)
+    warehouse.restore(latest_manifest(spark, states, run))
+    if not warehouse.has("raw_transactions"):
+        pipeline.full_refresh(landing, None, previous_load_time, count=False)
+        warehouse.replace("consumer_positions", positions)
 
-    batch = take_next_batch(topic, positions, n)
-    appended_path = f"{out_dir}/landing_appends"
-    land_records(batch, started_at).write.mode("append").parquet(appended_path)
-    landed = spark.read.schema("id bigint, topic string, message string, received_at timestamp_ntz").parquet(
-        appended_path
-    )
+    stored = warehouse.read("consumer_positions")
+    batch = take_next_batch(topic, stored, n)
+    # A folder of this run's own, so that its rows can be told from earlier ones.
+    landed = warehouse.replace("landed_batch", land_records(batch, started_at))
+    all_landed = warehouse.append("landed_records", landed)
     # Positions are stored only after the records have landed.
-    advance_positions(positions, batch).write.mode("overwrite").parquet(f"{out_dir}/consumer_positions")
+    warehouse.replace("consumer_positions", advance_positions(stored, batch).select(*stored.columns))
 
-    all_landing = landing.select(*LANDING_COLUMNS).unionByName(landed)
-    pipeline.incremental_refresh(all_landing, landed, started_at)
+    pipeline.incremental_refresh(landing.select(*LANDING_COLUMNS).unionByName(all_landed), landed, started_at)
+    # The run counts from here on; a later one starts from these tables.
+    state = spark.createDataFrame(warehouse.manifest(), Warehouse.MANIFEST_SCHEMA)
+    write_batch(state.withColumn("manifest_batch", F.lit(run).cast("bigint")), states, run)
     return pipeline.summary()

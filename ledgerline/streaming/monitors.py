@@ -235,7 +235,7 @@ def stream_flatten_landing(spark: SparkSession, landing_stream: DataFrame, out_d
 # ------------------------------------------ incremental refresh per batch
 
 
-def _latest_manifest(spark: SparkSession, path: str, before_batch: int) -> list:
+def latest_manifest(spark: SparkSession, path: str, before_batch: int) -> list:
     """Rows of the newest manifest stored by a micro-batch before ``before_batch``."""
     stored = stored_before(spark, path, before_batch, Warehouse.MANIFEST_SCHEMA + ", manifest_batch bigint")
     newest = stored.agg(F.max("manifest_batch")).first()[0]
@@ -261,7 +261,7 @@ def stream_to_marts(spark: SparkSession, landing_stream: DataFrame, out_dir: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        warehouse.restore(_latest_manifest(spark, manifest_path, batch_id))
+        warehouse.restore(latest_manifest(spark, manifest_path, batch_id))
         clock = load_time or batch.select(F.max("received_at").cast("string")).first()[0]
         if not warehouse.has("raw_transactions"):
             pipeline.full_refresh(batch, None, clock, batch_id, count=False)
@@ -271,7 +271,7 @@ def stream_to_marts(spark: SparkSession, landing_stream: DataFrame, out_dir: str
         write_batch(manifest.withColumn("manifest_batch", F.lit(batch_id).cast("bigint")), manifest_path, batch_id)
 
     run_available(landing_stream.writeStream.foreachBatch(handle), f"{out_dir}/_checkpoints/marts")
-    warehouse.restore(_latest_manifest(spark, manifest_path, 1 << 62))
+    warehouse.restore(latest_manifest(spark, manifest_path, 1 << 62))
     return pipeline.summary()
 
 

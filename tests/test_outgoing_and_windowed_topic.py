@@ -5,7 +5,9 @@ import os
 from datetime import datetime
 
 from ledgerline import jobs
+from ledgerline.plans.orchestrate import ingest_and_refresh
 from ledgerline.plans.publish import transactions_as_json
+from ledgerline.plans.topic import unread_records
 from ledgerline.schema import STG_TRANSACTIONS_COLUMNS
 
 
@@ -46,8 +48,27 @@ def test_fraud_windows_follow_the_event_time(spark, tmp_path):
     assert got == [(0, 2, 2, 2), (20, 1, 0, 0)]
 
 
-def test_orchestrated_run_adds_the_next_records(spark, sf001):
-    before = jobs.customer_fraud_summary_job(spark, sf001).agg({"total_transactions": "sum"}).first()[0]
-    after = jobs.orchestrated_ingest_and_refresh_job(spark, sf001, n=100)
-    assert after.count() == after.select("customer_id").distinct().count()
-    assert before < after.agg({"total_transactions": "sum"}).first()[0] <= before + 100
+def test_orchestrated_runs_take_consecutive_batches(spark, sf001, tmp_path):
+    landing, topic, positions = (
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")) for name in ("landing_messages", "topic_feed", "consumer_positions")
+    )
+    unread = unread_records(topic, positions).count()
+    first, n = unread // 2 + 1, 10 * unread
+
+    def run(size, day):
+        summary = ingest_and_refresh(spark, landing, topic, positions, str(tmp_path), size, f"2026-04-0{day} 00:00:00")
+        ids = landed_keys()
+        return sorted(summary.drop("avg_fraud_score").collect(), key=str), ids
+
+    def landed_keys():
+        return [r.id for r in spark.table("run_landing.landed_records").select("id").collect()]
+
+    one, ids_one = run(first, 1)
+    again, ids_again = run(first, 1)
+    assert again == one and sorted(ids_again) == sorted(ids_one)
+    two, ids_two = run(n, 2)
+    assert len(ids_two) == len(set(ids_two)) and set(ids_one) < set(ids_two)
+    three, ids_three = run(n, 3)
+    assert sorted(ids_three) == sorted(ids_two)
+    total = lambda rows: sum(r.total_transactions for r in rows)
+    assert total(one) <= total(two) == total(three)
