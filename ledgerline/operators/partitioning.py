@@ -1,4 +1,4 @@
-"""Partitioning helpers."""
+"""Helpers that keep expensive per-row work from being repeated."""
 
 from __future__ import annotations
 
@@ -6,17 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over every core before per-row JSON work.
+def filter_barrier(df: DataFrame) -> DataFrame:
+    """The same rows, behind a one-element generator that later filters don't pass.
 
-    A large table arrives in many file splits and is returned unchanged. A
-    single small file would otherwise be parsed by one task, so it is
-    repartitioned; the rows then pass through a one-element generator, which
-    keeps later filters (such as "is a JSON object") from being pushed back
-    below the repartition into that single task.
+    Without it a filter on parsed values moves below the parse and repeats it.
+    The plan is the same for every input size: rows stay in the splits they
+    were read in, and nothing is shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    spread_rows = df.repartition(cores)
-    return spread_rows.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.casts import is_uncastable, seconds_between
 from ledgerline.functions.json import json_kind, parse_payload, payload_variants, variant_json_type
-from ledgerline.operators.partitioning import spread
+from ledgerline.operators.partitioning import filter_barrier
 from ledgerline.plans.latest import transaction_key
 from ledgerline.plans.marts import FULL_MODELS_CTE
 from ledgerline.plans.raw import RAW_TRANSACTIONS_CTE, duckdb_cast
@@ -17,11 +17,11 @@ from ledgerline.schema import ALLOWED_VALUES, PAYLOAD_FIELDS, PAYLOAD_KEYS, sent
 def landing_document_kinds(landing: DataFrame) -> DataFrame:
     """Landed messages per JSON kind; 'invalid' for text that is not one JSON document."""
     kind = F.coalesce(json_kind("message"), F.lit("invalid"))
-    return spread(landing).groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("rows"))
+    return filter_barrier(landing).groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def object_documents(landing: DataFrame) -> DataFrame:
-    return spread(landing).where(json_kind("message") == "object")
+    return filter_barrier(landing).where(json_kind("message") == "object")
 
 
 def payload_field_profile(landing: DataFrame) -> DataFrame:

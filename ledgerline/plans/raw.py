@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.casts import cast_payload_text, is_uncastable
 from ledgerline.functions.json import json_kind, parse_payload, payload_text_of
-from ledgerline.operators.partitioning import spread
+from ledgerline.operators.partitioning import filter_barrier
 from ledgerline.schema import PAYLOAD_FIELDS, RAW_COLUMNS
 
 
@@ -27,7 +27,7 @@ def parse_landing(landing: DataFrame) -> DataFrame:
     # code-generated projection. Passing the result through a one-element
     # generator keeps later filters on the parsed values from being pushed
     # below it, where they would re-run the parse once per referenced field.
-    classified = spread(landing).select(
+    classified = filter_barrier(landing).select(
         "id",
         "topic",
         "received_at",

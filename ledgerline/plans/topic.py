@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.json import json_kind
-from ledgerline.operators.partitioning import spread
+from ledgerline.operators.partitioning import filter_barrier
 
 RECORD_KEY = ["topic", "partition", "offset"]
 MAIN_GROUP = "landing_main"
@@ -191,7 +191,7 @@ def landing_topic_reconciliation(
         "canon", F.when(F.col("is_object"), canonical_digest(text))
     )
     landed = (
-        spread(landing)
+        filter_barrier(landing)
         .where(json_kind("message") == "object")
         .select(canonical_digest(F.col("message")).alias("canon"))
         .where(F.col("canon").isNotNull())
