@@ -26,7 +26,7 @@ from ledgerline.llm.text import Block, blocks, hash_spans, mix
 
 #: A member is costly if more classes than this have it in their windows.
 COSTLY_FROM = 16
-#: Members beyond the plain prefix that a document may look at.
+#: Members beyond the plain prefix that a document may look at, besides as many as the prefix has.
 FURTHER = 16
 #: Times that classes are compared with typical ones only, before all the rest is.
 LINKING_ROUNDS = 2
@@ -59,11 +59,17 @@ def least_overlap(n: np.ndarray | int, percent: int):
     return -(-n * percent // 100)
 
 
+def further(prefix):
+    """Members that a set may look at beyond its plain prefix; long sets meet more costly ones."""
+    return prefix + FURTHER
+
+
 def _windows(block: Block, words: int, percent: int) -> dict:
     sets = shingle_sets(block, words)
     size = np.array([len(s) for s in sets], np.int64)
     node = np.array([np.bitwise_xor.reduce(mix(s + np.uint64(len(s)))) if len(s) else 0 for s in sets], np.uint64)
-    look = np.minimum(size, size - least_overlap(size, percent) + 1 + FURTHER)
+    prefix = size - least_overlap(size, percent) + 1
+    look = np.minimum(size, prefix + further(prefix))
     bounds = np.concatenate([[0], np.cumsum(np.where(size > 0, look, 0))])
     first = np.concatenate([np.empty(0, np.uint64), *[s[:k] for s, k in zip(sets, look, strict=True) if len(s)]])
     return {
@@ -147,7 +153,7 @@ def components(links: DataFrame) -> DataFrame:
 def _reach(costly: Column, prefix: Column) -> Column:
     """Shared members to ask for: one more than the costly ones in a prefix that long; null if there is no such number."""
     enough = lambda k: (F.size(costly) < k) | (F.try_element_at(costly, k) >= prefix + k - 1)
-    return F.try_element_at(F.filter(F.sequence(F.lit(1), F.lit(FURTHER + 1)), enough), F.lit(1))
+    return F.try_element_at(F.filter(F.sequence(F.lit(1), further(prefix) + 1), enough), F.lit(1))
 
 
 def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -182,7 +188,7 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3, key: s
         member.groupBy("node").agg(_reach(costly, F.first("prefix")).alias("asked"), (F.sum("classes") / F.first("looked")).alias("typical")), "asked"
     )
     member = member.join(asked, "node")
-    reach = F.col("prefix") + F.coalesce(F.col("asked"), F.lit(FURTHER + 1)) - 1
+    reach = F.col("prefix") + F.coalesce(F.col("asked"), further(F.col("prefix")) + 1) - 1
     met = member.where((F.col("classes") <= COSTLY_FROM) & (F.col("at") < reach)).select("member", "node", "n", F.lit(0).alias("at"))
     # A class that found no such number is met by its like at the rarest members of its whole set.
     met = met.unionByName(_rarest(source, classes, asked.where("asked is null").select("node"), words, prefix))
