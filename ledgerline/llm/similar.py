@@ -9,8 +9,9 @@ document that finds costly members only, as in a large group of near copies,
 orders its whole set by how many have each member and looks at the rarest.
 
 Documents with the same set are one class. Classes that meet are first linked
-to the most typical of them; later steps compare only what isn't yet
-connected, so the work follows the documents, not their pairs.
+to the most typical of them, then compared in small random parts; the last
+step compares only what isn't yet connected, so the work follows the
+documents, not their pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ COSTLY_FROM = 16
 FURTHER = 16
 #: Times that classes are compared with typical ones only, before all the rest is.
 LINKING_ROUNDS = 2
+#: Classes that share a member are next compared in random parts of about this many.
+TOGETHER = 128
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -198,21 +201,28 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3, key: s
     fits = lambda n, at, m, be: F.ceil((n + m) * percent / (100 + percent)) <= F.least(n - at, m - be)
     ordered = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
     apart, links, tried = met.withColumn("component", F.col("node")), None, None
-    for k in range(LINKING_ROUNDS):
-        # Compare each class with the most typical one that it meets, later with any one; then leave out what is connected.
-        first = F.col("typical") if k == 0 else F.xxhash64("node", F.lit(k))
-        ends = apart.groupBy("member").agg(F.max(F.struct(first.alias("first"), "node", "n", "at", "component")).alias("end"))
-        star = apart.join(ends, "member").where("component <> end.component")
+    for k in range(LINKING_ROUNDS + 1):
+        if k < LINKING_ROUNDS:
+            # Compare each class with the most typical one that it meets, later with any one; then leave out what is connected.
+            first = F.col("typical") if k == 0 else F.xxhash64("node", F.lit(k))
+            ends = apart.groupBy("member").agg(F.max(F.struct(first.alias("first"), "node", "n", "at", "component")).alias("end"))
+            star = apart.join(ends, "member").where("component <> end.component")
+        else:
+            # Compare all classes of a random part; a member that few have makes one part.
+            parts = apart.withColumn("part", F.pmod(F.xxhash64("node", F.lit(k)), F.ceil(F.col("have") / TOGETHER)))
+            ends = parts.select("member", "part", F.struct("node", "n", "at", "component").alias("end"))
+            star = parts.join(ends, ["member", "part"]).where("component < end.component")
         star = star.where(fits(F.col("n"), F.col("at"), F.col("end.n"), F.col("end.at"))).select(*ordered(F.col("node"), F.col("end.node"))).distinct()
         star = kept(star if tried is None else star.join(tried, ["a", "b"], "left_anti"), "pairs")
         found = _verified(star, classes, source, words, percent)
         links, tried = (found, star) if links is None else (links.unionByName(found), tried.unionByName(star))
         joined = components(links)
         apart = met.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        several = apart.groupBy("member").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        apart = kept(apart.join(several.select("member"), "member"), "apart")
+        several = apart.groupBy("member").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("have"))
+        apart = kept(apart.join(several.where("low <> high").select("member", "have"), "member"), "apart")
 
-    # Then compare all that meets and isn't connected yet.
+    # Then compare all that meets in different parts and isn't connected yet.
+    apart = apart.where(F.col("have") > TOGETHER)
     groups = apart.select("member", "component").distinct()
     across = groups.join(groups.withColumnRenamed("component", "other"), "member").where("component < other")
     one, two = apart, apart.select("member", F.col("component").alias("other"), F.col("node").alias("node2"), F.col("n").alias("n2"), F.col("at").alias("at2"))
