@@ -153,10 +153,10 @@ def components(links: DataFrame) -> DataFrame:
     return kept(links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots), "components")
 
 
-def _reach(costly: Column, prefix: Column) -> Column:
-    """Shared members to ask for: one more than the costly ones in a prefix that long; null if there is no such number."""
+def _reach(costly: Column, prefix: Column, most: Column) -> Column:
+    """Shared members to ask for: one more than the costly ones in a prefix that long; null if no number up to ``most`` will do."""
     enough = lambda k: (F.size(costly) < k) | (F.try_element_at(costly, k) >= prefix + k - 1)
-    return F.try_element_at(F.filter(F.sequence(F.lit(1), further(prefix) + 1), enough), F.lit(1))
+    return F.try_element_at(F.filter(F.sequence(F.lit(1), most), enough), F.lit(1))
 
 
 def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -180,16 +180,19 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3, key: s
         ),
         "classes",
     )
-    prefix = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
+    overlap = lambda n: F.ceil(n * percent / 100).cast("int")
+    plain = lambda n: (n - overlap(n) + 1).cast("int")
+    prefix = plain(F.col("n"))
+    # No more than every linked set shares, nor than the window of the smallest of them is sure to hold.
+    most = F.least(overlap(F.col("n")), further(plain(overlap(F.col("n")))) + 1)
 
     # Members that two classes or more have in their windows, with the number of those classes.
     member = classes.select("node", "n", F.size("window").alias("looked"), F.posexplode("window").alias("at", "member"))
     shared = kept(member.groupBy("member").agg(F.count("*").alias("classes")).where("classes > 1"), "shared")
-    member = kept(member.join(bounded_broadcast(shared), "member").withColumn("prefix", prefix), "members")
+    member = kept(member.join(bounded_broadcast(shared), "member").withColumns({"prefix": prefix, "most": most}), "members")
     costly = F.sort_array(F.collect_list(F.when(F.col("classes") > COSTLY_FROM, F.col("at"))))
-    asked = kept(
-        member.groupBy("node").agg(_reach(costly, F.first("prefix")).alias("asked"), (F.sum("classes") / F.first("looked")).alias("typical")), "asked"
-    )
+    asked = _reach(costly, F.first("prefix"), F.first("most"))
+    asked = kept(member.groupBy("node").agg(asked.alias("asked"), (F.sum("classes") / F.first("looked")).alias("typical")), "asked")
     member = member.join(asked, "node")
     reach = F.col("prefix") + F.coalesce(F.col("asked"), further(F.col("prefix")) + 1) - 1
     met = member.where((F.col("classes") <= COSTLY_FROM) & (F.col("at") < reach)).select("member", "node", "n", F.lit(0).alias("at"))

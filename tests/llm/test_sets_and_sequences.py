@@ -47,6 +47,17 @@ def test_groups_of_near_copies(spark, odd_docs, percent, words):
     assert sorted((str(r["doc_id"]), r["n_shingles"], str(r["component_id"])) for r in found) == groups_by_brute_force(rows, percent, words)
 
 
+@pytest.mark.parametrize(("percent", "words"), [(90, 3), (80, 5)])
+def test_groups_of_short_near_copies(spark, percent, words):
+    """Short texts that share costly members only: one word appended, or the last one changed."""
+    rows = [(0, passage(3, 12))]
+    for i in range(30):
+        rows.append((100 + i, passage(3, 12) + f" more{i}"))
+        rows.append((200 + i, passage(8, 20) + f" last{i}"))
+    found = similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), percent, words).collect()
+    assert sorted((str(r["doc_id"]), r["n_shingles"], str(r["component_id"])) for r in found) == groups_by_brute_force(rows, percent, words)
+
+
 def test_one_of_each_group_stays(odd_docs, no_docs):
     kept = similar.one_of_each(odd_docs, 80, 5)
     assert kept.columns == odd_docs.columns
