@@ -41,8 +41,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 4096."""
-    return packing.pack(packing.token_pieces(docs, vocabulary_file("word_bpe_49k.json")))
+    """Training sequences of up to 4096 tokens that hold every document."""
+    return packing.sequences(packing.pack(packing.token_pieces(docs, vocabulary_file("word_bpe_49k.json"))))
 
 
 STAGES = [

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 import uuid
-import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerline.llm.tables import kept, with_text_columns
+from ledgerline.llm.tables import bounded_broadcast, kept, with_text_columns
 from ledgerline.llm.text import Block, GrowingIndex, hash_spans
 
 #: Words whose ids a worker remembers before it starts anew.
@@ -139,33 +138,28 @@ class _Pieces:
             self._own.clear()  # a worker that serves several jobs remembers words for the last one
             tokens = self._own[self.run] = WordTokens(self.shared.value)
         ids, bounds = tokens.encode(block)
-        lengths, checks, stops = [], [], [0]
-        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            own = np.append(ids[a:b], np.uint32(self.end_id)).astype("<u4")
-            for lo in range(0, len(own), self.longest):
-                piece = own[lo : lo + self.longest]
-                lengths.append(len(piece))
-                checks.append(zlib.crc32(piece))
-            stops.append(len(lengths))
-        stops = pa.array(stops, pa.int32())
-        return {
-            "lengths": pa.ListArray.from_arrays(stops, pa.array(lengths, pa.int64())),
-            "checks": pa.ListArray.from_arrays(stops, pa.array(checks, pa.int64())),
-        }
+        begin = bounds + np.arange(len(bounds))
+        own = np.insert(ids, bounds[1:], self.end_id).astype("<u4")
+        pieces = -(-np.diff(begin) // self.longest)
+        stops = np.concatenate([[0], np.cumsum(pieces)])
+        cuts = np.repeat(begin[:-1], pieces) + (np.arange(stops[-1]) - np.repeat(stops[:-1], pieces)) * self.longest
+        cuts = np.append(cuts, len(own)).astype(np.int32) * 4
+        cut = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(own)])
+        return {"pieces": pa.ListArray.from_arrays(pa.array(stops, pa.int32()), cut)}
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, longest: int = 4096, end_id: int = 1, key: str = "doc_id") -> DataFrame:
-    """Token counts and checksums of every document's pieces.
+    """Token ids of every document's pieces, as little-endian numbers of four bytes.
 
     A document is its ids and ``end_id``; a null text has the latter alone. Only
     one longer than ``longest`` is cut, and then only its last piece is shorter.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    rows = with_text_columns(docs, _Pieces(shared, longest, end_id), "lengths array<long>, checks array<long>", [key])
-    piece = F.posexplode(F.arrays_zip("lengths", "checks")).alias("piece", "p")
-    return rows.select(key, piece).select(
-        key, "piece", (F.col("piece") * F.lit(longest).cast("long")).alias("start"), F.col("p.lengths").alias("length"), F.col("p.checks").alias("ids_crc32")
+    rows = with_text_columns(docs, _Pieces(shared, longest, end_id), "pieces array<binary>", [key])
+    start = F.col("piece") * F.lit(longest).cast("long")
+    return rows.select(key, F.posexplode("pieces").alias("piece", "ids")).select(
+        key, "piece", start.alias("start"), (F.octet_length("ids") / 4).cast("long").alias("length"), "ids"
     )
 
 
@@ -208,16 +202,23 @@ def pack(pieces: DataFrame, room: Room = Room()) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length``.
 
     Groups of about ``PIECES_PER_GROUP`` pieces, dealt out evenly, are packed
-    each in one task; each leaves one or two sequences partly free.
+    each in one task, by length alone; each leaves one or two sequences partly free.
     """
-    pieces = kept(pieces, "pieces")
-    groups = max(1, -(-pieces.count() // PIECES_PER_GROUP))
-    schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
+    pieces = kept(pieces.withColumn("__piece__", F.monotonically_increasing_id()), "pieces")
+    count = pieces.count()
+    groups = max(1, -(-count // PIECES_PER_GROUP))
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
-        number = int(group.pop("__group__").iloc[0])
+        number = int(group["__group__"].iloc[0])
         sequence, offset = best_fit(group["length"].to_numpy(), room)
-        return group.assign(sequence_id=(number << 32) + sequence, offset=offset)
+        return pd.DataFrame({"__piece__": group["__piece__"], "sequence_id": (number << 32) + sequence, "offset": offset})
 
-    dealt = pieces.withColumn("__group__", F.monotonically_increasing_id() % groups)
-    return dealt.groupBy("__group__").applyInPandas(place, schema)
+    dealt = pieces.select("__piece__", "length", (F.monotonically_increasing_id() % groups).alias("__group__"))
+    places = kept(dealt.groupBy("__group__").applyInPandas(place, "__piece__ long, sequence_id long, offset long"), "places")
+    return pieces.join(bounded_broadcast(places, count), "__piece__").drop("__piece__")
+
+
+def sequences(packed: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The training sequences: ``ids`` of each, and the ``pieces`` that they come from, in order."""
+    source = F.sort_array(F.collect_list(F.struct("offset", "length", key, "piece")))
+    return packed.groupBy("sequence_id").agg(F.expr("listagg(ids) within group (order by offset)").alias("ids"), source.alias("pieces"))

@@ -49,9 +49,9 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in training sequences of 4096 tokens."""
+    """Every document's place in training sequences of 4096 tokens, and a checksum of its ids."""
     pieces = packing.token_pieces(_documents(spark, data_dir), vocabulary_file("word_bpe_49k.json"))
-    return packing.pack(pieces)
+    return packing.pack(pieces).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.llm import chat, mixing, neighbours, packing, quality, similar
+from ledgerline.llm import chat, mixing, neighbours, packing, quality, queries, similar
 from tests.llm.conftest import passage
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -84,9 +84,10 @@ def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     assert mixing.mix_sources(no_docs)[0].count() == 0
 
 
-def test_pieces_match_the_tokenizer(odd_docs, no_docs, tokenizer_file):
+def test_pieces_match_the_tokenizer(spark, odd_docs, no_docs, tokenizer_file, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    pieces = packing.pack(packing.token_pieces(odd_docs, tokenizer_file)).toPandas()
+    odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = queries.document_sequences(spark, str(tmp_path)).toPandas()
     expected = []
     for row in odd_docs.collect():
         ids = np.array([*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 1], "<u4")
@@ -99,6 +100,20 @@ def test_pieces_match_the_tokenizer(odd_docs, no_docs, tokenizer_file):
     assert packing.pack(packing.token_pieces(no_docs, tokenizer_file)).count() == 0
 
 
+def test_sequences_hold_the_tokens_of_every_document(odd_docs, tokenizer_file):
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    found = []
+    for row in packing.sequences(packing.pack(packing.token_pieces(odd_docs, tokenizer_file))).collect():
+        own = np.frombuffer(row["ids"], "<u4").tolist()
+        assert len(own) == sum(p["length"] for p in row["pieces"]) <= 4096
+        found += [(str(p["doc_id"]), p["piece"], own[p["offset"] : p["offset"] + p["length"]]) for p in row["pieces"]]
+    expected = []
+    for row in odd_docs.collect():
+        ids = [*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 1]
+        expected += [(str(row["doc_id"]), i // 4096, ids[i : i + 4096]) for i in range(0, len(ids), 4096)]
+    assert sorted(found) == sorted(expected)
+
+
 def test_best_fit_keeps_every_limit():
     lengths = np.random.default_rng(4).integers(1, 100, 500)
     sequence, _ = packing.best_fit(lengths, packing.Room(tokens=100, documents=3, attention=6000))
