@@ -2,7 +2,8 @@
 
 The automaton gives, at each word of a file, the longest run of words ending
 there that some template contains. Runs long enough to mean something are
-chained in the order of a template; a template mostly covered names its licence.
+chained in the order of a template; a template mostly covered names its licence,
+if the words that tell it from similar licences are there.
 """
 
 from __future__ import annotations
@@ -18,24 +19,27 @@ from ledgerline.llm.text import ALNUM_WORD, Block, HashIndex, hash_spans, hash_w
 #: Phrases that name a licence by themselves.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Short notices and headers of common licences.
+#: Short notices and headers of common licences, and the phrases without which a notice is another licence's.
 TEMPLATES = [
-    ("mit", "released under the mit license"),
+    ("mit", "released under the mit license", ["mit"]),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files "
-            "to deal in the software without restriction"),
-    ("apache-2", "licensed under the apache license version 2 0"),
-    ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
-    ("gpl-3", "licensed under the gnu general public license version 3"),
+            "to deal in the software without restriction", []),
+    ("apache-2", "licensed under the apache license version 2 0", ["apache", "version 2"]),
+    ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at", []),
+    ("gpl-3", "licensed under the gnu general public license version 3", ["gnu general", "version 3"]),
     ("gpl-3", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software "
-              "foundation either version 3 of the license or at your option any later version"),
-    ("gpl-2", "licensed under the gnu general public license version 2"),
-    ("lgpl", "under the terms of the gnu lesser general public license"),
+              "foundation either version 3 of the license or at your option any later version", ["gnu general", "version 3"]),
+    ("gpl-2", "licensed under the gnu general public license version 2", ["gnu general", "version 2"]),
+    ("gpl-2", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software "
+              "foundation either version 2 of the license or at your option any later version", ["gnu general", "version 2"]),
+    ("lgpl", "under the terms of the gnu lesser general public license", ["lesser"]),
+    ("lgpl", "licensed under the gnu lesser general public license", ["lesser"]),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following "
-            "conditions are met"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
+            "conditions are met", []),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", ["mozilla", "v 2"]),
+    ("cc-by-nc", "licensed under cc by nc 4 0", ["nc"]),
+    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", ["noncommercial"]),
+    ("cc-by", "licensed under a creative commons attribution 4 0 international license", ["attribution 4"]),
 ]
 #: Shortest run that counts towards a template, words between two chained runs at most, and the share that names a licence.
 LEAST_RUN, LONGEST_GAP, NAMED_FROM = 3, 8, 0.8
@@ -100,7 +104,7 @@ class _Scanner:
     """The automaton of all phrases and templates, and which of their words follow one another."""
 
     def __init__(self):
-        texts = [*PHRASES, *(t for _, t in TEMPLATES)]
+        texts = [*PHRASES, *(t for _, t, _ in TEMPLATES)]
         vocabulary = sorted({w for t in texts for w in t.split()})
         keys = hash_words([w.encode() for w in vocabulary])
         order = np.argsort(keys)
@@ -108,6 +112,10 @@ class _Scanner:
         number = {vocabulary[i]: k for k, i in enumerate(order)}
         sequences = [[number[w] for w in t.split()] for t in texts]
         self.automaton, self.sizes = Automaton(sequences), [len(s) for s in sequences]
+        self.needed = [[] for _ in PHRASES]
+        for _, text, phrases in TEMPLATES:
+            before = [f" {text} ".index(f" {p} ") for p in phrases]
+            self.needed.append([(n := text[:at].count(" "), n + len(p.split())) for at, p in zip(before, phrases, strict=True)])
         self.follows = np.zeros((len(vocabulary) + 1,) * 2, bool)  # the last row and column: any other word
         for s in sequences:
             self.follows[s[:-1], s[1:]] = True
@@ -139,18 +147,31 @@ def _scanner() -> _Scanner:
     return _Scanner()
 
 
-def _chain(runs: list[tuple[int, int, int]]) -> int:
-    """Most template words that runs (place in the text, in the template, length) cover in order."""
-    best: list[int] = []
+def _chain(runs: list[tuple[int, int, int]], needed: list[tuple[int, int]], least: float) -> tuple[int, list[tuple[int, int, int]]]:
+    """Most template words that runs (place in the text, in the template, length) cover in order, and all chains that name a licence.
+
+    Such a chain covers ``least`` words and has each needed stretch of the
+    template within one run. It is given as its first and last word in the text
+    and the words covered; of chains that overlap, the one that covers most.
+    """
+    best: list[tuple[int, int, int]] = []  # words covered, needed stretches found (as bits), first word
+    chains: list[tuple[int, int, int]] = []
     runs.sort()
     for i, (text, template, length) in enumerate(runs):
+        own = sum(1 << k for k, (a, b) in enumerate(needed) if template <= a and b <= template + length)
         before = [
-            best[j] - max(0, runs[j][1] + runs[j][2] - template)
+            (length + best[j][0] - max(0, runs[j][1] + runs[j][2] - template), own | best[j][1], best[j][2])
             for j in range(max(0, i - 50), i)
             if runs[j][1] < template and runs[j][0] < text and text - runs[j][0] - runs[j][2] <= LONGEST_GAP
         ]
-        best.append(length + max([0, *before]))
-    return max(best, default=0)
+        best.append(max([(length, own, text), *before]))
+        covered, found, first = best[-1]
+        if covered >= least and found == (1 << len(needed)) - 1:
+            if not chains or first > chains[-1][1]:
+                chains.append((first, text + length - 1, covered))
+            elif covered > chains[-1][2]:
+                chains[-1] = (first, text + length - 1, covered)
+    return max((c for c, _, _ in best), default=0), chains
 
 
 def _scan(block: Block) -> dict:
@@ -171,10 +192,13 @@ def _scan(block: Block) -> dict:
                 for k, end in automaton.ends[state]:
                     if k >= len(phrases):
                         runs[doc].setdefault(k, []).append((at - length, end - length, length))
-    share = [max([0.0, *(_chain(r) / scanner.sizes[k] for k, r in own.items())]) for own in runs]
-    labels = [
-        named[i] | {TEMPLATES[k - len(phrases)][0] for k, r in runs[i].items() if _chain(r) >= NAMED_FROM * scanner.sizes[k]} for i in range(n)
-    ]
+    share, spans = np.zeros(n), [[] for _ in range(n)]
+    for i, own in enumerate(runs):
+        for k, r in own.items():
+            most, chains = _chain(r, scanner.needed[k], NAMED_FROM * scanner.sizes[k])
+            share[i] = max(share[i], most / scanner.sizes[k])
+            spans[i] += [(a, b, TEMPLATES[k - len(phrases)][0], covered / scanner.sizes[k]) for a, b, covered in chains]
+    labels = [named[i] | {licence for _, _, licence, _ in spans[i]} for i in range(n)]
     return {
         "n_words": np.diff(bounds),
         "n_base": [len(p) for p in places],
@@ -183,6 +207,7 @@ def _scan(block: Block) -> dict:
         "base_labels": [",".join(sorted(x)) for x in named],
         "labels": [",".join(sorted(x)) for x in labels],
         "score": [min(1.0, max(s, float(bool(named[i])))) for i, s in enumerate(share)],
+        "spans": [[dict(zip(("first_word", "last_word", "licence", "share"), s, strict=True)) for s in sorted(own)] for own in spans],
     }
 
 
@@ -191,7 +216,9 @@ def scan_licences(docs: DataFrame, carry: list[str], text: str = "text") -> Data
 
     ``n_base``, ``first_word`` and ``last_word`` tell how often and where (words
     from 0) the phrases stand; ``labels`` adds the licences of covered
-    templates; ``score`` is the largest covered share. No licence: empty labels.
+    templates, and ``spans`` tells where in the text each of those stands and what
+    share of it; ``score`` is the largest covered share. No licence: empty labels.
     """
-    fields = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
+    fields = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, "
+    fields += "spans array<struct<first_word: long, last_word: long, licence: string, share: double>>"
     return with_text_columns(docs, _scan, fields, carry, text)

@@ -77,4 +77,4 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document."""
-    return licences.scan_licences(_documents(spark, data_dir), ["doc_id"])
+    return licences.scan_licences(_documents(spark, data_dir), ["doc_id"]).drop("spans")

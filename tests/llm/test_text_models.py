@@ -124,3 +124,22 @@ def test_licence_places_and_labels(spark, odd_docs):
     assert (found[3]["n_base"], found[3]["labels"]) == (0, "")
     assert (found[4]["base_labels"], found[4]["n_words"]) == ("cc-by-nc", 5)
     assert licences.scan_licences(odd_docs, ["doc_id", "score"]).where("labels = ''").count() == 11
+
+
+def test_similar_licences_are_told_apart(spark):
+    gnu = "You can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; "
+    gnu += "either version {} of the License, or (at your option) any later version."
+    commons = "Licensed under a Creative Commons Attribution{} 4.0 International License."
+    expected = {
+        gnu.format("General", 2): ["gpl-2"],
+        gnu.format("General", 3): ["gpl-3"],
+        gnu.format("Lesser General", 3): ["lgpl"],
+        gnu.format("Affero General", 3): [],
+        commons.format(""): ["cc-by"],
+        commons.format("-NonCommercial"): ["cc-by-nc"],
+        "One two. " + gnu.format("General", 2) + " x" * 20 + " " + gnu.format("General", 3): ["gpl-2", "gpl-3"],
+    }
+    found = licences.scan_licences(spark.createDataFrame([(t,) for t in expected], "text string"), ["text"]).collect()
+    assert {r["text"]: r["labels"].split(",") if r["labels"] else [] for r in found} == expected
+    both = next(r["spans"] for r in found if r["text"].startswith("One"))
+    assert [tuple(s) for s in both] == [(2, 38, "gpl-2", 1.0), (59, 95, "gpl-3", 1.0)]
