@@ -135,11 +135,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, vector
     """
     spark = vectors.sparkSession
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col(vector))).select("vec_id", F.col(vector).alias("vector"), is_query.alias("asks"))
-    sizes = sorted(rows.groupBy(F.size("vector").alias("size")).count().collect(), key=lambda r: (-r["count"], r["size"]))
+    rows = rows.groupBy("vec_id", F.size("vector").alias("size")).agg(F.min("vector").alias("vector"), F.max("asks").alias("asks"))
+    rows = kept(rows, "vectors")
+    sizes = sorted(rows.groupBy("size").count().collect(), key=lambda r: (-r["count"], r["size"]))
     empty = "query_id long, rank int, vec_id long, score double"
     if not sizes:
         return spark.createDataFrame([], empty)
-    rows, n = rows.where(F.size("vector") == sizes[0]["size"]), sizes[0]["count"]
+    rows, n = rows.where(F.col("size") == sizes[0]["size"]), sizes[0]["count"]
     lists = max(1, min(MOST_LISTS, n // PER_LIST))
     share = min(1.0, lists * SAMPLED_PER_LIST / n) if n > 1000 else 1.0
     sample = rows.where(F.pmod(F.xxhash64("vec_id", F.lit("list")), F.lit(1 << 20)) < share * (1 << 20)).select("vector").toPandas()

@@ -178,3 +178,9 @@ def test_neighbours_recall_and_odd_vectors(spark, no_docs):
     few = neighbours.nearest_neighbours(vectors.where("vec_id in (0, 1, 2)"), F.col("vec_id") % 100 == 0)
     assert few.count() == 2
     assert neighbours.nearest_neighbours(vectors.where("vec_id < 0"), F.lit(True)).count() == 0
+
+
+def test_repeated_vectors_count_as_one(spark):
+    rows = [(i, [float(i + 1), 1.0]) for i in range(20)] + [(1, [2.0, 1.0])] * 50
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0).toPandas()
+    assert found.sort_values("rank")["vec_id"].tolist() == list(range(1, 11))
