@@ -93,7 +93,7 @@ class CentroidGraph:
 class _Lists:
     """Lists of each vector: those it stands in, or those to look into for a query."""
 
-    def __init__(self, shared, reach: float, width: int, most: int):
+    def __init__(self, shared, reach: float | None, width: int, most: int):
         self.shared, self.reach, self.width, self.most = shared, reach, width, most
 
     def __call__(self, parts):
@@ -102,7 +102,9 @@ class _Lists:
                 some = part.iloc[lo : lo + 1000]
                 vectors = np.stack(some["vector"].to_numpy()).astype(float)
                 found, away = self.shared.value.search(vectors, self.width)
-                near = (away <= away[:, :1] * self.reach) & np.isfinite(away)
+                near = np.isfinite(away)
+                if self.reach is not None:
+                    near &= away <= away[:, :1] * self.reach
                 near[:, self.most :] = False
                 row, at = np.nonzero(near)
                 yield pd.DataFrame({"vec_id": some["vec_id"].to_numpy()[row], "vector": some["vector"].to_numpy()[row], "list": found[row, at]})
@@ -131,7 +133,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, vector
 
     Null, zero and non-finite vectors take no part, nor do those of another
     length than the commonest. Rows that repeat a ``vec_id`` count as one. Ties go
-    to the smaller id. A query whose lists are short looks into all of them.
+    to the smaller id. A query that finds fewer than ``k`` looks into lists
+    farther away, and into all if those don't give as many either.
     """
     spark = vectors.sparkSession
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col(vector))).select("vec_id", F.col(vector).alias("vector"), is_query.alias("asks"))
@@ -150,14 +153,26 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, vector
     shared = spark.sparkContext.broadcast(CentroidGraph.learn(np.stack(sample["vector"].to_numpy()), lists))
     schema = rows.select("vec_id", "vector").withColumn("list", F.lit(0).cast("long")).schema
     placed = kept(rows.select("vec_id", "vector").mapInPandas(_Lists(shared, BORDER, 16, COPIES), schema), "lists")
-    asked = rows.where("asks").select("vec_id", "vector").mapInPandas(_Lists(shared, REACH, WIDTH, WIDTH), schema)
     # One row per list, and there are at most MOST_LISTS.
     counts = kept(placed.groupBy("list").agg(F.ceil(F.count("*") / PER_TASK).alias("parts")), "list-sizes")
     parts = lambda: F.broadcast(counts.toDF("list", "parts"))
     placed = placed.join(parts(), "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts"))).drop("parts")
-    asked = asked.join(parts(), "list").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
     search = lambda queries, members: _nearest(queries, members, k)
-    found = asked.groupBy("list", "part").cogroup(placed.groupBy("list", "part")).applyInPandas(search, "query_id long, vec_id long, score double")
+
+    def look(asked: DataFrame) -> DataFrame:
+        asked = asked.join(parts(), "list").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+        near = asked.groupBy("list", "part").cogroup(placed.groupBy("list", "part"))
+        return kept(near.applyInPandas(search, "query_id long, vec_id long, score double"), "found")
+
+    queries = rows.where("asks").select("vec_id", "vector")
+    found = look(queries.mapInPandas(_Lists(shared, REACH, WIDTH, WIDTH), schema))
+    for everywhere in (False, True):
+        enough = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.count_distinct("vec_id").alias("n")).where(F.col("n") >= min(k, n - 1))
+        queries = kept(queries.join(enough, "vec_id", "left_anti"), "short")
+        if queries.isEmpty():
+            break
+        farther = queries.crossJoin(F.broadcast(counts.select("list"))) if everywhere else queries.mapInPandas(_Lists(shared, None, WIDTH, WIDTH), schema)
+        found = found.unionByName(look(farther))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    best = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    best = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return best.select("query_id", "rank", "vec_id", "score")

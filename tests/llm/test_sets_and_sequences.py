@@ -184,3 +184,13 @@ def test_repeated_vectors_count_as_one(spark):
     rows = [(i, [float(i + 1), 1.0]) for i in range(20)] + [(1, [2.0, 1.0])] * 50
     found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0).toPandas()
     assert found.sort_values("rank")["vec_id"].tolist() == list(range(1, 11))
+
+
+def test_isolated_vectors_find_as_many_neighbours(spark):
+    """A vector far from all others has a list of its own."""
+    rng = np.random.default_rng(8)
+    data = np.concatenate([[[1e6, 0.0]], rng.normal(size=(999, 2))])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, F.col("vec_id") == 0).toPandas()
+    away = np.sqrt(((data - data[0]) ** 2).sum(1))
+    assert found.sort_values("rank")["vec_id"].tolist() == np.argsort(away)[1:11].tolist()
