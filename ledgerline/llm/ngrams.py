@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerline.llm.tables import kept
-from ledgerline.llm.text import HashIndex, blocks, hash_spans, hash_words, mix
+from ledgerline.llm.text import Block, HashIndex, blocks, hash_spans, hash_words, mix
 
 #: Words with a number of their own.
 NUMBERED_WORDS = 1 << 17
@@ -81,18 +82,26 @@ class Level:
         return np.where(hit, place, -1), self.code[place] / -_STEPS, np.where(known, self.rest[rank], 0.0)
 
 
-def trigram_scores(grams: np.ndarray, learn: np.ndarray, unigram: np.ndarray) -> np.ndarray:
+def trigram_scores(grams: np.ndarray, learn: np.ndarray, unigram: np.ndarray, whole: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
     """log10 probability of the last word of each trigram, learnt from those marked.
 
     A trigram is packed as middle, first and last word, of ``_BITS`` bits each.
+    ``whole`` has all pairs of middle and last word, and their counts, for middle
+    words of which only some trigrams are here.
     """
     mask = (1 << _BITS) - 1
     split = lambda g: (g >> (2 * _BITS), (g >> _BITS) & mask, g & mask)
     known, count = np.unique(grams[learn], return_counts=True)
     middle, first, last = split(known)
     with tempfile.TemporaryFile() as file:
-        pairs, of_pair = np.unique(middle << _BITS | last, return_inverse=True)
-        two = Level(pairs >> _BITS, pairs & mask, np.bincount(of_pair, count, len(pairs)), unigram[pairs & mask], 1 << _BITS, file)
+        pairs = np.unique(middle << _BITS | last)
+        if whole is not None:
+            pairs = np.union1d(pairs, whole[0])
+        of_pair = np.searchsorted(pairs, middle << _BITS | last)
+        often = np.bincount(of_pair, count, len(pairs))
+        if whole is not None:
+            often[np.searchsorted(pairs, whole[0])] = whole[1]
+        two = Level(pairs >> _BITS, pairs & mask, often, unigram[pairs & mask], 1 << _BITS, file)
         # A successor is stored by its place among those of the middle word alone.
         begin = np.searchsorted(pairs >> _BITS, middle)
         three = Level(middle << _BITS | first, of_pair - begin, count, 10.0 ** (two.code[of_pair] / -_STEPS), 1 << _BITS, file)
@@ -123,6 +132,29 @@ class Words:
         p = np.append(self.counts, self.tokens - self.counts.sum()) + 1.0
         return np.append(p / p.sum(), 1.0)
 
+    @property
+    def end_at(self) -> int:
+        return int(np.searchsorted(self.keys, np.uint64(_END & (1 << 64) - 1)))
+
+    def parts(self, per_task: int) -> np.ndarray:
+        """Parts by the word before it that each middle word is split into, so that no task gets too much."""
+        starts = self.counts[self.end_at] if len(self.counts) else 1
+        return np.append(self.counts, [self.tokens - self.counts.sum(), starts]) // per_task * 4 + 1
+
+    def trigrams(self, index: HashIndex, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Middle, first and last word of every trigram, the last one's hash, and the text that each is from."""
+        start, end, bounds = block.words()
+        hashed, n = hash_spans(block.data, start, end), len(start) + len(block)
+        own = np.arange(len(start)) + np.repeat(np.arange(len(block)), np.diff(bounds))
+        word, token = np.full(n, self.end_at, np.int64), np.zeros(n, np.uint64)
+        found = index.find(hashed)
+        word[own], token[own] = np.where(found < 0, self.other, found), hashed
+        begin = bounds[:-1] + np.arange(len(block))
+        middle, first = np.roll(word, 1), np.roll(word, 2)
+        middle[begin] = first[begin] = self.other + 1
+        first[begin[np.diff(bounds) > 0] + 1] = self.other + 1
+        return middle, first, word, token, np.repeat(np.arange(len(block)), np.diff(bounds) + 1)
+
 
 def _count(batches):
     for batch in batches:
@@ -152,33 +184,46 @@ def count_words(texts: DataFrame) -> Words:
     return Words(sum(r["n"] for r in sizes), sum(r["words"] for r in sizes), keys[order], found["n"].to_numpy(np.int64)[order])
 
 
+def _task(middle: np.ndarray, salt: np.ndarray, tasks: int) -> np.ndarray:
+    return (mix(middle.astype(np.uint64) * np.uint64(1 << 20) + salt.astype(np.uint64)) % np.uint64(tasks)).astype(np.int64)
+
+
+def _count_pairs(batches, shared, per_task: int):
+    """Counts of the words after each middle word that is split."""
+    words: Words = shared.value
+    index, split = HashIndex(words.keys), words.parts(per_task) > 1
+    for batch in batches:
+        for block in blocks(batch.column(0)):
+            middle, _, last, _, _ = words.trigrams(index, block.lowered())
+            pair, count = np.unique((middle << _BITS | last)[split[middle]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pair >> _BITS), pa.array(pair), pa.array(count)], ["middle", "pair", "n"])
+
+
+def _whole_pairs(texts: DataFrame, shared, per_task: int, tasks: int) -> DataFrame | None:
+    """For each task, all pairs that start with the split middle words it has a part of; None if no word is split."""
+    parts = shared.value.parts(per_task)
+    routes = [(int(m), int(t)) for m in np.flatnonzero(parts > 1) for t in np.unique(_task(np.full(parts[m], m), np.arange(parts[m]), tasks))]
+    if not routes:
+        return None
+    counts = texts.mapInArrow(partial(_count_pairs, shared=shared, per_task=per_task), "middle long, pair long, n long")
+    counts = counts.groupBy("middle", "pair").agg(F.sum("n").alias("n")).groupBy("middle").agg(F.collect_list(F.struct("pair", "n")).alias("all"))
+    routes = texts.sparkSession.createDataFrame(routes, "middle long, task long")
+    return kept(counts, "pairs").join(F.broadcast(routes), "middle").select("task", F.col("all.pair").alias("pair"), F.col("all.n").alias("n"))
+
+
 class _Deal:
     """Packs each block's trigrams and unnumbered words by the task that needs them."""
 
-    def __init__(self, shared, tasks: int):
-        self.shared, self.tasks = shared, tasks
+    def __init__(self, shared, tasks: int, per_task: int):
+        self.shared, self.tasks, self.per_task = shared, tasks, per_task
 
     def __call__(self, batches):
         words: Words = self.shared.value
-        index, end_at = HashIndex(words.keys), int(np.searchsorted(words.keys, np.uint64(_END & (1 << 64) - 1)))
-        # A frequent middle word is split by the word before it, so that no task gets too much.
-        parts = np.append(words.counts, [words.tokens - words.counts.sum(), words.counts[end_at] if len(words.counts) else 1]) // TOKENS_PER_TASK * 4 + 1
+        index, parts = HashIndex(words.keys), words.parts(self.per_task)
         for batch in batches:
             for block in blocks(batch.column(3)):
-                block = block.lowered()
-                start, end, bounds = block.words()
-                hashed, n = hash_spans(block.data, start, end), len(start) + len(block)
-                own = np.arange(len(start)) + np.repeat(np.arange(len(block)), np.diff(bounds))
-                word, token = np.full(n, end_at, np.int64), np.zeros(n, np.uint64)
-                found = index.find(hashed)
-                word[own], token[own] = np.where(found < 0, words.other, found), hashed
-                begin = bounds[:-1] + np.arange(len(block))
-                middle, first = np.roll(word, 1), np.roll(word, 2)
-                middle[begin] = first[begin] = words.other + 1
-                first[begin[np.diff(bounds) > 0] + 1] = words.other + 1
-                doc = np.repeat(np.arange(len(block)), np.diff(bounds) + 1)
-                salt = mix(first.astype(np.uint64)) % parts[middle].astype(np.uint64)
-                task = (mix(middle.astype(np.uint64) * np.uint64(1 << 20) + salt) % np.uint64(self.tasks)).astype(np.int64)
+                middle, first, word, token, doc = words.trigrams(index, block.lowered())
+                task = _task(middle, mix(first.astype(np.uint64)) % parts[middle].astype(np.uint64), self.tasks)
                 yield from self._rows(batch, block, task, middle << (2 * _BITS) | first << _BITS | word, doc)
                 rare = np.flatnonzero(word == words.other)
                 task = (token[rare] % np.uint64(self.tasks)).astype(np.int64) + self.tasks
@@ -203,13 +248,19 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     model; ``n_known`` counts tokens that the texts to learn from have.
     """
     spark = docs.sparkSession
-    words = count_words(docs.where(~held_out).select(F.col(text).cast("string")))
+    texts, per_task = docs.where(~held_out).select(F.col(text).cast("string")), TOKENS_PER_TASK
+    words = count_words(texts)
     shared = spark.sparkContext.broadcast(words)
-    unigram, tasks = words.unigram(), max(1, -(-words.tokens // TOKENS_PER_TASK))
+    unigram, tasks = words.unigram(), max(1, -(-words.tokens // per_task))
     numbered, total = words.counts, words.tokens + words.distinct + 1
     rare_total = words.tokens - numbered.sum() + words.distinct - len(numbered) + 1
 
-    def score(group: pd.DataFrame) -> pd.DataFrame:
+    def score(group: pd.DataFrame, pairs: pd.DataFrame | None = None) -> pd.DataFrame:
+        if not len(group):
+            return pd.DataFrame({name: [] for name in ("row", "id", "held_out", "n", "known", "base", "better")})
+        whole = None
+        if pairs is not None and len(pairs):
+            whole = tuple(np.concatenate(pairs[name].to_list()) for name in ("pair", "n"))
         counts = np.frombuffer(b"".join(group["counts"]), np.int64)
         tokens = np.frombuffer(b"".join(group["tokens"]), np.int64)
         flat = lambda name: np.concatenate([np.asarray(x) for x in group[name]])
@@ -220,7 +271,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
             last = tokens & ((1 << _BITS) - 1)
             own = last < len(numbered)
             seen = numbered[np.where(own, last, 0)] if len(numbered) else np.zeros(len(last))
-            base, better = np.where(own, np.log10((seen + 1) / total), 0.0), trigram_scores(tokens, learn, unigram)
+            base, better = np.where(own, np.log10((seen + 1) / total), 0.0), trigram_scores(tokens, learn, unigram, whole)
             known, n = own, counts
         else:
             distinct, back = np.unique(tokens, return_inverse=True)
@@ -233,8 +284,13 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
         )
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("id"), held_out.alias("held_out"), F.col(text).cast("string").alias("text"))
-    dealt = rows.mapInArrow(_Deal(shared, tasks), "task long, rows array<long>, ids array<long>, held_out array<boolean>, counts binary, tokens binary")
-    parts = dealt.groupBy("task").applyInPandas(score, "row long, id long, held_out boolean, n long, known long, base double, better double")
+    dealt = rows.mapInArrow(_Deal(shared, tasks, per_task), "task long, rows array<long>, ids array<long>, held_out array<boolean>, counts binary, tokens binary")
+    scores = "row long, id long, held_out boolean, n long, known long, base double, better double"
+    whole = _whole_pairs(texts, shared, per_task, tasks)
+    if whole is None:
+        parts = dealt.groupBy("task").applyInPandas(lambda group: score(group), scores)
+    else:
+        parts = dealt.groupBy("task").cogroup(whole.groupBy("task")).applyInPandas(lambda group, pairs: score(group, pairs), scores)
     return parts.groupBy("row").agg(
         F.max("id").alias(key),
         F.max("held_out").alias("held_out"),

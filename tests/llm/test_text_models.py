@@ -143,3 +143,13 @@ def test_similar_licences_are_told_apart(spark):
     assert {r["text"]: r["labels"].split(",") if r["labels"] else [] for r in found} == expected
     both = next(r["spans"] for r in found if r["text"].startswith("One"))
     assert [tuple(s) for s in both] == [(2, 38, "gpl-2", 1.0), (59, 95, "gpl-3", 1.0)]
+
+
+def test_scores_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    texts = [(i, " ".join(f"w{k}" for k in rng.integers(0, 12, 30) ** 2 // 12)) for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    scores = lambda: [r["score"] for r in ngrams.score_texts(docs, F.col("doc_id") % 5 == 0).orderBy("doc_id").collect()]
+    one = scores()
+    monkeypatch.setattr(ngrams, "TOKENS_PER_TASK", 100)
+    assert np.allclose(one, scores(), atol=1e-6)
