@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerline.llm import language, licences, mixing, neighbours, ngrams, packing, quality, similar, toxicity
+from ledgerline.llm import credentials, language, licences, mixing, neighbours, ngrams, packing, quality, search, similar, toxicity
 from ledgerline.llm.tables import fold
 
 
@@ -78,3 +78,17 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return licences.scan_licences(_documents(spark, data_dir), ["doc_id"]).drop("spans")
+
+
+def document_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets and parts of credentials in every document: how many, and where."""
+    found = credentials.scan_credentials(_documents(spark, data_dir), ["doc_id"])
+    counts = [credentials.count_part(F.col("strong"), name).alias(f"n_{name}") for name in ("assign", "access", "hex")]
+    return found.select(
+        "doc_id", *counts, F.sha2(credentials.spans_text(F.col("strong")), 256).alias("base_sha256"), credentials.spans_text(F.col("spans")).alias("spans")
+    )
