@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerline.schema import JSON, PAYLOAD_FIELDS, PayloadField
+from ledgerline.schema import JSON, PAYLOAD_FIELDS, STRING, PayloadField
 
 # JSON white space: space, tab, line feed and carriage return.
 _WS = "[ \\t\\n\\r]"
-# A bare number with a fraction or an exponent.
-_FRACTIONAL = "(-?[0-9]++[.eE][-+.0-9eE]*+)"
+# A member's value that is a bare number with a fraction or an exponent. The colon comes
+# first, so the search skips what is no colon; in a string, the quote before it is escaped.
+_FRACTIONAL = f':(?<=[^\\\\]"{_WS}{{0,9}}:){_WS}*+(-?[0-9]++[.eE][-+.0-9eE]*+)'
+# What stands in front of a number that was put in quotes, as a character and in JSON text.
+_MARK, _MARK_IN_JSON = "\x01", "\\u0001"
 # A double-quoted JSON string, written with possessive loops so long values
 # (user agents, 2 KB URLs) never recurse deeply in the regex engine.
 _DOUBLE_QUOTED = '"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"'
@@ -27,17 +30,68 @@ def json_field(doc: Column | str, key: str) -> Column:
     parses the document once.
     """
     doc = F.col(doc) if isinstance(doc, str) else doc
-    return F.get_json_object(_numbers_as_written(doc, [key]), f"$.{_json_path_key(key)}")
+    return _as_written(F.get_json_object(_numbers_quoted(doc), f"$.{_json_path_key(key)}"))
 
 
-def _numbers_as_written(doc: Column, keys: list[str]) -> Column:
-    """The document with fractional numbers behind these keys quoted.
+def _numbers_quoted(doc: Column) -> Column:
+    """The document with its fractional numbers as marked strings.
 
     Spark's JSON functions read such a number as a double and print that, so
     ``12.50`` would become ``12.5`` and long amounts would lose their cents.
     """
-    names = "|".join(f"\\Q{key}\\E" for key in keys)
-    return F.regexp_replace(doc, f'("(?:{names})"{_WS}*+:{_WS}*+){_FRACTIONAL}', '$1"$2"')
+    return F.regexp_replace(doc, _FRACTIONAL, f':"\\{_MARK_IN_JSON}$1"')
+
+
+def _as_written(value: Column) -> Column:
+    """A value read from such a document, its numbers as they were: bare, also within objects and arrays."""
+    nested = F.regexp_replace(value, f'"\\{_MARK_IN_JSON}([^"]*)"', "$1")
+    bare = F.when(value.startswith(_MARK), F.substring(value, F.lit(2), F.char_length(value))).otherwise(value)
+    return F.when(value.startswith("{") | value.startswith("["), nested).otherwise(bare)
+
+
+# A number with an exponent or many digits behind a separator, outside or (harmlessly) inside a string.
+_UNUSUAL_NUMBER = f"[:,\\[]{_WS}*+-?(?:[0-9.]{{31}}|[0-9.]++[eE])"
+# Whatever stands before the next number, whole strings included, and that number.
+_TO_NEXT_NUMBER = f'(?s)\\G((?:[^"0-9-]++|{_DOUBLE_QUOTED})*+)(-?[0-9][-+.0-9eE]*+)'
+
+
+def _number_by_value(number: Column) -> Column:
+    """One form for all ways to write a number: plain up to 30 digits, else a marked string of its digits and exponent."""
+    part = lambda i: F.regexp_extract(number, r"^-?([0-9]+)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]+))?$", i)
+    digits = F.regexp_replace(F.concat(part(1), part(2)), "^0+", "")
+    significant = F.regexp_replace(digits, "0+$", "")
+    exponent = F.when(part(3) != "", part(3)).otherwise("0").try_cast("decimal(19,0)")
+    shift = exponent - F.char_length(part(2)) + F.char_length(digits) - F.char_length(significant)
+    size = F.char_length(significant)
+    point = size + shift
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    short = (F.greatest(size, point) <= 30) & (shift >= -29) & (point <= 30)
+    plain = (
+        F.when(shift >= 0, F.concat(significant, F.repeat(F.lit("0"), shift.try_cast("int"))))
+        .when(point > 0, F.concat(F.substring(significant, F.lit(1), point.try_cast("int")), F.lit("."), F.substring(significant, point.try_cast("int") + 1, size)))
+        .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -point.try_cast("int")), significant))
+    )
+    marked = F.concat(F.lit(f'"{_MARK_IN_JSON}'), sign, significant, F.lit("e"), shift.cast("string"), F.lit('"'))
+    as_written = F.concat(F.lit(f'"{_MARK_IN_JSON}'), number, F.lit('"'))  # an exponent of 20 digits or more
+    return F.when(size == 0, "0").when(exponent.isNull(), as_written).when(short, F.concat(sign, plain)).otherwise(marked)
+
+
+def canonical_json(text: Column) -> Column:
+    """A text form that two JSON documents share exactly if their values are equal.
+
+    Keys are sorted and escapes decoded, the last of repeated keys counts, and
+    numbers compare by value at any length: ``1``, ``1.0`` and ``1e0`` are one
+    number. NULL for text that isn't JSON.
+    """
+    # Numbers of usual length and without an exponent already get one form when they are parsed.
+    pieces = F.arrays_zip(
+        F.regexp_extract_all(text, F.lit(_TO_NEXT_NUMBER), F.lit(1)).alias("before"), F.regexp_extract_all(text, F.lit(_TO_NEXT_NUMBER), F.lit(2)).alias("number")
+    )
+    rewritten = F.array_join(F.transform(pieces, lambda p: F.concat(p["before"], _number_by_value(p["number"]))), "")
+    read = F.array_join(F.regexp_extract_all(text, F.lit(_TO_NEXT_NUMBER), F.lit(0)), "")
+    rest = F.substring(text, F.char_length(read) + 1, F.char_length(text))
+    by_value = F.when(F.concat(F.lit(","), text).rlike(_UNUSUAL_NUMBER), F.concat(rewritten, rest)).otherwise(text)
+    return F.to_json(F.try_parse_json(by_value))
 
 
 def _json_path_key(key: str) -> str:
@@ -96,19 +150,28 @@ def payload_text_schema(fields: list[PayloadField] = PAYLOAD_FIELDS) -> str:
 
 
 def parse_payload(message: Column | str, fields: list[PayloadField] = PAYLOAD_FIELDS) -> Column:
-    """Parse a message once into the all-text struct of :func:`payload_text_schema`."""
+    """Parse a message once into the struct of :func:`payload_text_schema`; read its values with :func:`payload_value`."""
     message = F.col(message) if isinstance(message, str) else message
-    exact = _numbers_as_written(message, [f.key for f in fields if f.kind != JSON])
-    return F.from_json(exact, payload_text_schema(fields), {"allowSingleQuotes": "false"})
+    return F.from_json(_numbers_quoted(message), payload_text_schema(fields), {"allowSingleQuotes": "false"})
+
+
+def payload_value(parsed: Column, key: str) -> Column:
+    """The text of one value, other than the nested geolocation, of a :func:`parse_payload` struct."""
+    return _as_written(parsed[key])
 
 
-def payload_text_of(parsed: Column, fields: list[PayloadField] = PAYLOAD_FIELDS) -> Column:
-    """Struct of text values, one per payload key, from a :func:`parse_payload` struct."""
+def payload_text_of(parsed: Column, fields: list[PayloadField] = PAYLOAD_FIELDS, to_cast: bool = False) -> Column:
+    """Struct of text values, one per payload key, from a :func:`parse_payload` struct.
+
+    With ``to_cast``, values of other types than text are left for a cast to
+    read, which ignores the mark in front of a number; :func:`payload_value`
+    removes it.
+    """
     def text(f: PayloadField) -> Column:
         if f.kind != JSON:
-            return parsed[f.key]
+            return parsed[f.key] if to_cast and f.kind != STRING else payload_value(parsed, f.key)
         value = parsed[f.key]
-        return F.when(~F.is_variant_null(value), F.to_json(value))
+        return F.when(~F.is_variant_null(value), _as_written(F.to_json(value)))
 
     return F.struct(*[text(f).alias(f.key) for f in fields])
 
@@ -154,8 +217,8 @@ def register_sql_functions(spark) -> None:
     ``json_field(doc, key)`` returns one top-level field as text, like
     :func:`json_field`; it is a SQL function, so it runs inside the engine.
     """
+    marked = f"get_json_object(regexp_replace(doc, r'{_FRACTIONAL}', r':\"\\{_MARK_IN_JSON}$1\"'), concat('$.', key))"
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION json_field(doc STRING, key STRING) RETURNS STRING "
-        "RETURN get_json_object(regexp_replace(doc, "
-        f"""concat(r'("\\Q', key, r'\\E"{_WS}*+:{_WS}*+){_FRACTIONAL}'), '$1"$2"'), concat('$.', key))"""
+        f"""RETURN trim(LEADING '{_MARK}' FROM regexp_replace({marked}, r'"\\{_MARK_IN_JSON}([^"]*)"', '$1'))"""
     )

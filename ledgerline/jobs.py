@@ -12,12 +12,14 @@ state of a one-step incremental job is the warehouse as of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.incremental import require_rows
 from ledgerline.plans import analytics, history, identity, latest, marts, models, orchestrate, publish, quality, staging, topic
-from ledgerline.plans.raw import raw_transactions, raw_transactions_rejects
+from ledgerline.plans.raw import parse_landing, raw_transactions, raw_transactions_rejects, rejects_from_parsed
 from ledgerline.plans.refresh import (
     RefreshPipeline,
     applied_runs,
@@ -26,13 +28,13 @@ from ledgerline.plans.refresh import (
     replay,
     row_counts_frame,
 )
-from ledgerline.schema import RISK_FLAGS, SUMMARY_VIEW, TABLE_NAMES
+from ledgerline.schema import RAW_COLUMNS, RISK_FLAGS, SUMMARY_VIEW, TABLE_NAMES
 from ledgerline.session import work_dir
 from ledgerline.sources.tables import read_landing, read_table, table_path, visible_at
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming import ingest, monitors
 
-from ledgerline.defaults import LOAD_TIME, ORCHESTRATED_RUN_AT, PREVIOUS_AS_OF
+from ledgerline.defaults import GROUP_JOINED_AT, LOAD_TIME, MISSED_RUNS, ORCHESTRATED_RUN_AT, PREVIOUS_AS_OF
 
 
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +93,12 @@ def _write_version(spark: SparkSession, job: str, name: str, df: DataFrame) -> D
 
 def raw_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the 48-column raw table with every landed message, and the rejects table with what fails its cast."""
-    rows = landing(spark, data_dir)
-    _write_version(spark, "raw", "raw_transactions_rejects", raw_transactions_rejects(rows))
-    return _write_version(spark, "raw", "raw_transactions", raw_transactions(rows))
+    # One pass parses and writes everything; what failed its cast lies in a folder of its own.
+    parsed = parse_landing(landing(spark, data_dir)).withColumn("has_rejects", F.size("rejected") > 0)
+    warehouse = Warehouse(spark, work_dir(spark, "raw"), register=False)
+    stored = warehouse.replace("raw_transactions", parsed, partition_by=["has_rejects"])
+    warehouse.replace("raw_transactions_rejects", rejects_from_parsed(stored.where("has_rejects")))
+    return stored.where("not has_rejects").select(*RAW_COLUMNS)
 
 
 def raw_transactions_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,6 +318,19 @@ def fct_transactions_insert_new_job(
     return warehouse.append("fct_transactions", new_rows)
 
 
+def rebuild_marts_from_staging_job(
+    spark: SparkSession, data_dir: str, previous_as_of: str = PREVIOUS_AS_OF, load_time: str = LOAD_TIME
+) -> DataFrame:
+    """Replace the marts layer alone from staging as one incremental run leaves it; returns the summary."""
+    raw, before = _previous_and_current(spark, data_dir, previous_as_of)
+    warehouse = Warehouse(spark, work_dir(spark, "marts-rebuild"), database_prefix="rebuilt_")
+    for name in ("stg_transactions", "stg_customers", "stg_devices"):
+        warehouse.replace(name, staging.STEP_BUILDERS[name](before[name], staging.new_arrivals(raw, before[name])))
+    pipeline = RefreshPipeline(spark, warehouse)
+    pipeline.rebuild_marts(load_time)
+    return pipeline.summary()
+
+
 # -------------------------------------------------------------- run replay
 
 
@@ -613,8 +631,27 @@ def streaming_windowed_fraud_with_watermark_job(spark: SparkSession, data_dir: s
 
 
 def stream_to_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh staging and marts on every micro-batch of landed rows; returns the summary."""
-    return monitors.stream_to_marts(spark, _landing_stream(spark, data_dir), work_dir(spark, "live-marts"), LOAD_TIME)
+    """Land the topic's unread records and refresh every layer on each micro-batch; returns the summary."""
+    live = monitors.stream_topic_to_marts(
+        spark, _topic_stream(spark, data_dir), _positions(spark, data_dir), landing(spark, data_dir), work_dir(spark, "live-marts")
+    )
+    return live.summary()
+
+
+def stream_from_topic_end_job(
+    spark: SparkSession, data_dir: str, group_id: str = "landing_backfill", joined_at: str = GROUP_JOINED_AT, start: str = "latest"
+) -> DataFrame:
+    """A consumer group joins the running topic at its stored positions, or at the end where it has none, and lands what follows."""
+    return ingest.join_topic(
+        spark, _topic_stream(spark, data_dir), _topic(spark, data_dir), _positions(spark, data_dir), work_dir(spark, "topic-join"), group_id, joined_at, start
+    )
+
+
+def catch_up_missed_runs_job(spark: SparkSession, data_dir: str, missed: Sequence[str] = MISSED_RUNS) -> DataFrame:
+    """One orchestrated run per missed day, each going on from the last one's positions and tables."""
+    return orchestrate.catch_up(
+        spark, landing(spark, data_dir), _topic(spark, data_dir), _positions(spark, data_dir), work_dir(spark, "catch-up"), list(missed), LOAD_TIME
+    )
 
 
 def orchestrated_ingest_and_refresh_job(

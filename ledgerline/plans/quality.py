@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.casts import is_uncastable, seconds_between
-from ledgerline.functions.json import json_kind, parse_payload, payload_variants, variant_json_type
+from ledgerline.functions.json import json_kind, parse_payload, payload_value, payload_variants, variant_json_type
 from ledgerline.operators.partitioning import filter_barrier
 from ledgerline.plans.latest import transaction_key
 from ledgerline.plans.marts import FULL_MODELS_CTE
@@ -85,7 +85,7 @@ def duplicate_transaction_ids(landing: DataFrame) -> DataFrame:
     most; the same text in another field counts as a difference.
     """
     docs = object_documents(landing).select(
-        "received_at", "message", parse_payload("message")["transaction_id"].alias("transaction_id")
+        "received_at", "message", payload_value(parse_payload("message"), "transaction_id").alias("transaction_id")
     )
     docs = docs.where(F.col("transaction_id").isNotNull()).withColumn(
         "transaction_key", transaction_key(F.col("transaction_id"))

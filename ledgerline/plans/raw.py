@@ -8,13 +8,16 @@ a JSON object keeps its landing columns and gets NULL in all 45 fields.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.casts import cast_payload_text, is_uncastable
-from ledgerline.functions.json import json_kind, parse_payload, payload_text_of
+from ledgerline.functions.casts import cast_payload_text
+from ledgerline.functions.json import json_kind, parse_payload, payload_text_of, payload_value
 from ledgerline.operators.partitioning import filter_barrier
-from ledgerline.schema import PAYLOAD_FIELDS, RAW_COLUMNS
+from ledgerline.schema import JSON, PAYLOAD_FIELDS, RAW_COLUMNS, STRING
 
 
 def parse_landing(landing: DataFrame) -> DataFrame:
@@ -38,33 +41,20 @@ def parse_landing(landing: DataFrame) -> DataFrame:
         "id",
         "topic",
         "received_at",
-        F.inline(F.array(F.struct("is_object", payload_text_of(F.col("parsed")).alias("p")))),
+        F.inline(F.array(F.struct("is_object", payload_text_of(F.col("parsed"), to_cast=True).alias("p")))),
     )
     is_object = F.coalesce(F.col("is_object"), F.lit(False))
     typed = {
         f.column: F.when(is_object, cast_payload_text(F.col("p")[f.key], f.kind))
         for f in PAYLOAD_FIELDS
     }
-    failures = F.filter(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(f.column).alias("field"),
-                    F.col("p")[f.key].alias("value_text"),
-                    (is_object & is_uncastable(F.col("p")[f.key], f.kind)).alias("bad"),
-                )
-                for f in PAYLOAD_FIELDS
-                if f.kind not in ("string", "json")
-            ]
-        ),
-        lambda s: s["bad"],
-    )
-    return parsed.select(
-        *[typed[c].alias(c) if c in typed else F.col(c) for c in RAW_COLUMNS],
-        F.transform(failures, lambda s: F.struct(s["field"].alias("field"), s["value_text"].alias("value_text"))).alias(
-            "rejected"
-        ),
-    )
+    cast = [f for f in PAYLOAD_FIELDS if f.kind not in (STRING, JSON)]
+    failed = {f: is_object & F.col("p")[f.key].isNotNull() & typed[f.column].isNull() for f in cast}
+    each = F.array(*[F.struct(F.lit(f.column).alias("field"), payload_value(F.col("p"), f.key).alias("value_text"), failed[f].alias("bad")) for f in cast])
+    failures = F.transform(F.filter(each, lambda s: s["bad"]), lambda s: F.struct(s["field"].alias("field"), s["value_text"].alias("value_text")))
+    # Few rows have any, so the list is only made for those.
+    rejected = F.when(reduce(or_, failed.values()), failures).otherwise(F.array().cast("array<struct<field: string, value_text: string>>"))
+    return parsed.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in RAW_COLUMNS], rejected.alias("rejected"))
 
 
 def raw_from_parsed(parsed: DataFrame) -> DataFrame:

@@ -156,31 +156,36 @@ class RefreshPipeline:
                 for name, build in staging.FULL_BUILDERS.items()
             }
         )
-        marts_built = in_parallel(
-            {
-                "stg_merchants": lambda: self.warehouse.replace(
-                    "stg_merchants", staging.stg_merchants(stg["stg_transactions"])
-                ),
-                "dim_customer": lambda: self.warehouse.replace(
-                    "dim_customer", marts.dim_customer_full(stg["stg_customers"], load_time)
-                ),
-                "dim_device": lambda: self.warehouse.replace("dim_device", marts.dim_device_full(stg["stg_devices"])),
-                "dim_merchant": lambda: self.warehouse.replace(
-                    "dim_merchant", marts.dim_merchant_full(stg["stg_transactions"])
-                ),
-            }
-        )
-        # The fact is written only after the dimensions it looks up.
-        self.warehouse.replace(
-            "fct_transactions",
-            marts.fct_transactions_full(stg["stg_transactions"], marts_built["dim_customer"], marts_built["dim_merchant"]),
-        )
+        merchants = {"stg_merchants": lambda: self.warehouse.replace("stg_merchants", staging.stg_merchants(stg["stg_transactions"]))}
+        self._replace_marts(stg, load_time, merchants)
         if count:
             report.row_counts = self.count_tables()
             visible_raw = report.row_counts["raw_transactions"]
             report.marks = {name: (None, visible_raw) for name in STAGING_INCREMENTAL}
         return report
 
+    def _replace_marts(self, stg: dict[str, DataFrame], load_time: str, beside: dict[str, Callable[[], DataFrame]]) -> None:
+        """Replace every mart table from these staging tables, the other writes at the same time as the dimensions."""
+        build = {
+            "dim_customer": lambda: marts.dim_customer_full(stg["stg_customers"], load_time),
+            "dim_device": lambda: marts.dim_device_full(stg["stg_devices"]),
+            "dim_merchant": lambda: marts.dim_merchant_full(stg["stg_transactions"]),
+        }
+        written = in_parallel(beside | {name: (lambda n=name, b=b: self.warehouse.replace(n, b())) for name, b in build.items()})
+        # The fact is written only after the dimensions it looks up.
+        self.warehouse.replace(
+            "fct_transactions",
+            marts.fct_transactions_full(stg["stg_transactions"], written["dim_customer"], written["dim_merchant"]),
+        )
+
+    def rebuild_marts(self, load_time: str) -> None:
+        """Replace the marts layer whole from the stored staging tables; raw and staging tables aren't touched.
+
+        An insert-only fact never shows a correction that has reached staging.
+        This brings it in, without parsing or staging anything again.
+        """
+        self._replace_marts({name: self.table(name) for name in ("stg_transactions", "stg_customers", "stg_devices")}, load_time, {})
+
     def incremental_refresh(
         self,
         landing: DataFrame,
@@ -196,59 +201,53 @@ class RefreshPipeline:
         ``new_landing`` the rows that became visible since the last run.
         """
         report = RunReport(run_id, started_at or load_time, False)
-        previous = {name: self.table(name) for name in STAGING_INCREMENTAL}
-        # The gate's count and the four staging marks come from one job; the
-        # gate is checked before anything is written.
-        stored_marks = _one_row_each(
-            {
-                "landing_rows": landing.agg(F.count(F.lit(1))),
-                **{name: df.agg(F.max("received_at").cast("string")) for name, df in previous.items()},
-            }
-        )
-        if int(stored_marks["landing_rows"]) == 0:
-            raise RuntimeError("landing table holds no rows; refusing to refresh")
+        self.refresh_raw(landing, new_landing)
+        report.marks = self.refresh_staging()
+        self.refresh_marts(load_time, null_safe)
+        report.row_counts = self.count_tables()
+        return report
+
+    def refresh_raw(self, landing: DataFrame, new_landing: DataFrame) -> None:
+        """The raw layer alone: pass the gate over the whole landing table, then append the new rows."""
+        require_rows(landing)
         self._store_raw(new_landing, append=True)
 
-        marks = {name: stored_marks[name] or FLOOR for name in STAGING_INCREMENTAL}
-        batches = {name: self._raw_since(marks[name]) for name in STAGING_INCREMENTAL}
-        batch_rows = _one_row_each({name: b.agg(F.count(F.lit(1))) for name, b in batches.items()})
-        for name in STAGING_INCREMENTAL:
-            report.marks[name] = (marks[name], int(batch_rows[name]))
-        new_stg = in_parallel(
-            {
-                name: (lambda n=name: self._merge_staging(n, previous[n], batches[n]))
-                for name in STAGING_INCREMENTAL
-            }
-        )
-        previous_marts = {name: self.table(name) for name in ("dim_customer", "dim_device", "dim_merchant")}
+    def refresh_staging(self) -> dict[str, tuple[str, int]]:
+        """The staging layer alone: merge the stored raw rows past each table's own mark.
+
+        Returns each table's mark and the rows that passed it.
+        """
+        previous = {name: self.table(name) for name in STAGING_INCREMENTAL}
+        marks = _one_row_each({name: df.agg(F.max("received_at").cast("string")) for name, df in previous.items()})
+        marks = {name: mark or FLOOR for name, mark in marks.items()}
+        batches = {name: self._raw_since(mark) for name, mark in marks.items()}
+        rows = _one_row_each({name: b.agg(F.count(F.lit(1))) for name, b in batches.items()})
+        merged = in_parallel({name: (lambda n=name: self._merge_staging(n, previous[n], batches[n])) for name in STAGING_INCREMENTAL})
+        self.warehouse.replace("stg_merchants", staging.stg_merchants(merged["stg_transactions"]))
+        return {name: (marks[name], int(rows[name])) for name in STAGING_INCREMENTAL}
+
+    def refresh_marts(self, load_time: str, null_safe: bool = False) -> None:
+        """The marts layer alone: bring it up to the stored staging tables, stored facts as they are."""
+        stored = {name: self.table(name) for name in ("dim_customer", "dim_device", "dim_merchant", "fct_transactions")}
+        stg = {name: self.table(name) for name in ("stg_transactions", "stg_customers", "stg_devices")}
         built = in_parallel(
             {
-                "stg_merchants": lambda: self.warehouse.replace(
-                    "stg_merchants", staging.stg_merchants(new_stg["stg_transactions"])
-                ),
                 "dim_customer": lambda: self.warehouse.replace(
-                    "dim_customer",
-                    marts.dim_customer_scd1(
-                        previous_marts["dim_customer"], new_stg["stg_customers"], load_time, null_safe
-                    ),
+                    "dim_customer", marts.dim_customer_scd1(stored["dim_customer"], stg["stg_customers"], load_time, null_safe)
                 ),
                 "dim_device": lambda: self.warehouse.append(
-                    "dim_device", marts.dim_device_new_rows(previous_marts["dim_device"], new_stg["stg_devices"])
+                    "dim_device", marts.dim_device_new_rows(stored["dim_device"], stg["stg_devices"])
                 ),
                 "dim_merchant": lambda: self.warehouse.append(
-                    "dim_merchant",
-                    marts.dim_merchant_new_rows(previous_marts["dim_merchant"], new_stg["stg_transactions"]),
+                    "dim_merchant", marts.dim_merchant_new_rows(stored["dim_merchant"], stg["stg_transactions"])
                 ),
             }
         )
-        dim_customer, dim_merchant = built["dim_customer"], built["dim_merchant"]
         # The fact is appended only after the dimensions it looks up are written.
         self.warehouse.append(
             "fct_transactions",
-            marts.fct_new_rows(self.table("fct_transactions"), new_stg["stg_transactions"], dim_customer, dim_merchant),
+            marts.fct_new_rows(stored["fct_transactions"], stg["stg_transactions"], built["dim_customer"], built["dim_merchant"]),
         )
-        report.row_counts = self.count_tables()
-        return report
 
     def count_tables(self) -> dict[str, int]:
         """Rows of every table, and of the summary view, in one Spark job."""

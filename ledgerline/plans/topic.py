@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json import json_kind
+from ledgerline.functions.casts import utc_instant
+from ledgerline.functions.json import canonical_json, json_kind
 from ledgerline.operators.partitioning import filter_barrier
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -52,10 +53,48 @@ def unread_records(topic: DataFrame, positions: DataFrame, group_id: str = MAIN_
     """Distinct records at or after the group's stored position; every retained
     record of a partition where the group has no position."""
     stored = F.broadcast(group_positions(positions, group_id))
-    joined = distinct_records(topic).join(stored, ["topic", "partition"], "left")
-    return joined.where(
-        F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
-    ).drop("committed_offset")
+    joined = topic.join(stored, ["topic", "partition"], "left")
+    unread = joined.where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
+    return distinct_records(unread.drop("committed_offset"))
+
+
+def unread_until(
+    topic: DataFrame, positions: DataFrame, before: str | None = None, group_id: str = MAIN_GROUP
+) -> DataFrame:
+    """Unread records up to each partition's last one produced before a moment (naive UTC); all of them without one.
+
+    Offsets decide, not times: an earlier offset with a later time is taken too,
+    so the records taken are always a stretch that the next run goes on from.
+    """
+    unread = unread_records(topic, positions, group_id)
+    if before is not None:
+        last = topic.where(F.col("timestamp") < utc_instant(before)).groupBy("topic", "partition").agg(F.max("offset").alias("last"))
+        unread = unread.join(F.broadcast(last), ["topic", "partition"]).where("offset <= last").drop("last")
+    return unread.select(*topic.columns)
+
+
+def start_offsets(
+    topic: DataFrame, positions: DataFrame, group_id: str, joined_at: str, start: str = "latest"
+) -> DataFrame:
+    """Where a consumer group begins in each topic and partition: (topic, partition, start_offset).
+
+    A stored position counts while the topic still retains it, or if it is the
+    next offset to come. Elsewhere ``start`` decides: ``earliest`` is the first
+    retained record, ``latest`` the first one after those produced before
+    ``joined_at`` (naive UTC).
+    """
+    if start not in ("earliest", "latest"):
+        raise ValueError(f"start must be 'earliest' or 'latest', not {start!r}")
+    before = F.when(F.col("timestamp") < utc_instant(joined_at), F.col("offset"))
+    ends = topic.groupBy("topic", "partition").agg(
+        F.min("offset").alias("first"), F.max("offset").alias("last"), F.max(before).alias("before")
+    )
+    stored = F.col("committed_offset")
+    end = F.coalesce(F.col("before") + 1, F.col("first")) if start == "latest" else F.col("first")
+    chosen = F.when(stored.between(F.col("first"), F.col("last") + 1), stored).otherwise(end)
+    return ends.join(F.broadcast(group_positions(positions, group_id)), ["topic", "partition"], "left").select(
+        "topic", "partition", chosen.alias("start_offset")
+    )
 
 
 def take_next_batch(topic: DataFrame, positions: DataFrame, n: int = 100, group_id: str = MAIN_GROUP) -> DataFrame:
@@ -157,54 +196,52 @@ def quarantine_bad_records(topic: DataFrame, positions: DataFrame, group_id: str
     )
 
 
-def canonical_json(text: Column) -> Column:
-    """A text form equal for equal JSON values: keys sorted, escapes decoded, numbers by value."""
-    return F.to_json(F.try_parse_json(text))
-
-
 def canonical_digest(text: Column) -> Column:
-    """SHA-256 of :func:`canonical_json`: equal JSON values get equal 64-character digests."""
+    """SHA-256 of the canonical form: equal JSON values get equal 64-character digests."""
     return F.sha2(canonical_json(text), 256)
 
 
+def passed_records(topic: DataFrame, positions: DataFrame, group_id: str = MAIN_GROUP) -> DataFrame:
+    """Distinct retained records below the group's position, with their text, whether it is an object, and its digest."""
+    stored = F.broadcast(group_positions(positions, group_id))
+    passed = distinct_records(topic.join(stored, ["topic", "partition"]).where("offset < committed_offset").drop("committed_offset"))
+    text = passed.withColumn("message", decoded_text(F.col("value")))
+    text = text.withColumn("is_object", F.coalesce(json_kind("message") == "object", F.lit(False)))
+    return text.withColumn("canon", F.when(F.col("is_object"), canonical_digest(F.col("message"))))
+
+
+def landed_digests(landing: DataFrame) -> DataFrame:
+    """The distinct digests of the landed JSON objects.
+
+    Records and landed messages meet on these, so a join shuffles 64 characters
+    per row instead of whole messages.
+    """
+    objects = filter_barrier(landing).where(json_kind("message") == "object")
+    return filter_barrier(objects.select(canonical_digest(F.col("message")).alias("canon"))).distinct()
+
+
+def lost_records(topic: DataFrame, positions: DataFrame, landing: DataFrame, group_id: str = MAIN_GROUP) -> DataFrame:
+    """Records that the group passed and that hold a JSON object equal to no landed one: record key and message."""
+    passed = filter_barrier(passed_records(topic, positions, group_id)).where("is_object")
+    return passed.join(landed_digests(landing), "canon", "left_anti").select(*RECORD_KEY, "message")
+
+
 def landing_topic_reconciliation(
     topic: DataFrame, positions: DataFrame, landing: DataFrame, group_id: str = MAIN_GROUP
 ) -> DataFrame:
     """Per partition: records the main consumer passed, and how many reached landing.
 
-    Records and landed messages are compared as parsed JSON values through a
-    canonical text; the landing side is reduced to its distinct canonical
-    texts before the semi-join.
+    Records and landed messages are compared as JSON values: key order, escapes
+    and ways to write a number don't matter.
     """
-    records = distinct_records(topic)
-    stored = F.broadcast(group_positions(positions, group_id))
-    # Every retained record is at or after its partition's earliest offset,
-    # so the scope is the records below the stored position.
-    scoped = (
-        records.join(stored, ["topic", "partition"], "left")
-        .where(F.col("committed_offset").isNotNull() & (F.col("offset") < F.col("committed_offset")))
-    )
-    text = decoded_text(F.col("value"))
-    # Both sides meet on the digest of the canonical text, so the join
-    # shuffles a fixed 64 characters per row instead of whole messages.
-    scoped = scoped.withColumn("is_object", F.coalesce(json_kind(text) == "object", F.lit(False))).withColumn(
-        "canon", F.when(F.col("is_object"), canonical_digest(text))
-    )
-    landed = (
-        filter_barrier(landing)
-        .where(json_kind("message") == "object")
-        .select(canonical_digest(F.col("message")).alias("canon"))
-        .where(F.col("canon").isNotNull())
-        .distinct()
-        .withColumn("hit", F.lit(True))
-    )
-    matched = scoped.join(landed, "canon", "left")
+    scoped = passed_records(topic, positions, group_id).select("topic", "partition", "is_object", "canon")
+    matched = scoped.join(landed_digests(landing).withColumn("hit", F.lit(True)), "canon", "left")
     per_partition = matched.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("passed_records"),
         F.count(F.when(F.col("is_object"), 1)).alias("valid_objects"),
         F.count(F.when(F.col("hit"), 1)).alias("landed"),
     )
-    partitions = records.select("topic", "partition").distinct()
+    partitions = topic.select("topic", "partition").distinct()
     out = partitions.join(per_partition, ["topic", "partition"], "left")
     return out.select(
         "topic",

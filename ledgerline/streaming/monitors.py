@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.casts import as_timestamp
-from ledgerline.functions.json import json_kind, parse_payload
+from ledgerline.functions.json import json_kind, parse_payload, payload_value
 from ledgerline.plans.latest import transaction_key
 from ledgerline.plans.raw import parse_landing, raw_from_parsed, rejects_from_parsed
 from ledgerline.plans.refresh import RefreshPipeline
 from ledgerline.plans.topic import RECORD_KEY, decoded_text, distinct_records
 from ledgerline.schema import PAYLOAD_FIELDS, RAW_COLUMNS
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.streaming.ingest import run_available, stored_before, stored_keys_before, write_batch
+from ledgerline.streaming.ingest import land_topic_batch, run_available, stored_before, stored_keys_before, write_batch
 
 
 def _valid_objects(records: DataFrame) -> DataFrame:
@@ -43,9 +45,9 @@ def fraud_alerts(records: DataFrame) -> DataFrame:
     fields = objects.select(
         *RECORD_KEY,
         "timestamp",
-        p["transaction_id"].alias("transaction_id"),
-        p["customer_id"].alias("customer_id"),
-        p["fraud_score"].try_cast("decimal(18,2)").alias("fraud_score"),
+        payload_value(p, "transaction_id").alias("transaction_id"),
+        payload_value(p, "customer_id").alias("customer_id"),
+        payload_value(p, "fraud_score").try_cast("decimal(18,2)").alias("fraud_score"),
         _json_true(p["is_fraud"]).alias("is_fraud"),
         _json_true(p["external_blacklist_flag"]).alias("blacklisted"),
     )
@@ -75,7 +77,7 @@ def streaming_fraud_alerts(spark: SparkSession, topic_stream: DataFrame, out_dir
 def earliest_per_transaction(records: DataFrame) -> DataFrame:
     """The earliest record per transaction key (produce time, then partition, then offset)."""
     objects = _valid_objects(records).withColumn(
-        "transaction_key", transaction_key(parse_payload(F.col("message"))["transaction_id"])
+        "transaction_key", transaction_key(payload_value(parse_payload(F.col("message")), "transaction_id"))
     )
     objects = objects.where(F.col("transaction_key").isNotNull() & (F.col("transaction_key") != ""))
     order = F.struct("timestamp", "partition", "offset")
@@ -244,35 +246,81 @@ def latest_manifest(spark: SparkSession, path: str, before_batch: int) -> list:
     return stored.where(F.col("manifest_batch") == newest).drop("manifest_batch").collect()
 
 
+class _LiveMarts:
+    """Tables that follow a stream: each micro-batch goes on from the state that the one before it stored.
+
+    After a micro-batch the table locations are stored as a small manifest, so a
+    restart or a replayed micro-batch continues from the last completed state.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark, self.states = spark, f"{out_dir}/_manifest"
+        self.warehouse = Warehouse(spark, f"{out_dir}/warehouse", database_prefix="live_")
+        self.pipeline = RefreshPipeline(spark, self.warehouse)
+
+    def refresh(self, landed: DataFrame, batch_id: int, load_time: str | None, base: DataFrame | None = None) -> None:
+        """Bring the tables up to newly landed rows; the first time, build them from what ``base`` holds already."""
+        clock = load_time or landed.select(F.max("received_at").cast("string")).first()[0]
+        self.warehouse.restore(latest_manifest(self.spark, self.states, batch_id))
+        runs = []
+        if not self.warehouse.has("raw_transactions"):
+            first = landed if base is None or base.isEmpty() else base
+            self.pipeline.full_refresh(first, None, clock, batch_id, count=False)
+            runs.append((batch_id, clock, True))
+            landed = None if first is landed else landed
+        if landed is not None:
+            self.pipeline.incremental_refresh(landed, landed, clock, batch_id)
+            runs.append((batch_id, clock, False))
+        self.warehouse.append("live_refreshes", self.spark.createDataFrame(runs, "batch_id bigint, load_time string, full_refresh boolean"))
+        manifest = self.spark.createDataFrame(self.warehouse.manifest(), Warehouse.MANIFEST_SCHEMA)
+        write_batch(manifest.withColumn("manifest_batch", F.lit(batch_id).cast("bigint")), self.states, batch_id)
+
+    def latest(self) -> RefreshPipeline:
+        self.warehouse.restore(latest_manifest(self.spark, self.states, 1 << 62))
+        return self.pipeline
+
+
 def stream_to_marts(spark: SparkSession, landing_stream: DataFrame, out_dir: str, load_time: str | None = None) -> DataFrame:
-    """Run the refresh on every micro-batch of landed rows and keep the summary current.
+    """Follow a landing table: refresh on every micro-batch of landed rows and keep the summary current.
 
     The first micro-batch builds every table; later ones apply the
     incremental refresh with that micro-batch as the newly landed rows.
-    After each micro-batch the table locations are stored as a small
-    manifest keyed by the micro-batch, and every micro-batch starts from the
-    manifest of the one before it, so a restart or a replayed micro-batch
-    continues from the last completed state.
     """
-    warehouse = Warehouse(spark, f"{out_dir}/warehouse", database_prefix="live_")
-    pipeline = RefreshPipeline(spark, warehouse)
-    manifest_path = f"{out_dir}/_manifest"
+    live = _LiveMarts(spark, out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        warehouse.restore(latest_manifest(spark, manifest_path, batch_id))
-        clock = load_time or batch.select(F.max("received_at").cast("string")).first()[0]
-        if not warehouse.has("raw_transactions"):
-            pipeline.full_refresh(batch, None, clock, batch_id, count=False)
-        else:
-            pipeline.incremental_refresh(batch, batch, clock, batch_id)
-        manifest = spark.createDataFrame(warehouse.manifest(), Warehouse.MANIFEST_SCHEMA)
-        write_batch(manifest.withColumn("manifest_batch", F.lit(batch_id).cast("bigint")), manifest_path, batch_id)
+        if not batch.isEmpty():
+            live.refresh(batch, batch_id, load_time)
 
     run_available(landing_stream.writeStream.foreachBatch(handle), f"{out_dir}/_checkpoints/marts")
-    warehouse.restore(latest_manifest(spark, manifest_path, 1 << 62))
-    return pipeline.summary()
+    return live.latest().summary()
+
+
+def stream_topic_to_marts(
+    spark: SparkSession,
+    topic_stream: DataFrame,
+    positions: DataFrame,
+    landing: DataFrame,
+    out_dir: str,
+    clock: Callable[[], str] | None = None,
+) -> RefreshPipeline:
+    """Follow the topic: land each micro-batch's unread records, then refresh every layer incrementally.
+
+    The tables are first built from what ``landing`` holds; if that is nothing,
+    from the first records that land. The table ``live_refreshes`` logs every
+    refresh. ``clock`` gives the arrival time of a micro-batch (default: now).
+    """
+    live, landed_path = _LiveMarts(spark, out_dir), f"{out_dir}/landing"
+    land = land_topic_batch(positions, landed_path, f"{out_dir}/landing_rejects", clock=clock)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        land(batch, batch_id)
+        rows = stored_before(spark, landed_path, batch_id + 1, "id bigint, topic string, message string, received_at timestamp_ntz", batch_id)
+        if not rows.isEmpty():
+            live.refresh(rows, batch_id, None, landing)
+
+    run_available(topic_stream.writeStream.foreachBatch(handle), f"{out_dir}/_checkpoints/topic")
+    return live.latest()
 
 
 __all__ = [
@@ -283,6 +331,7 @@ __all__ = [
     "streaming_windowed_fraud_with_watermark",
     "stream_flatten_landing",
     "stream_to_marts",
+    "stream_topic_to_marts",
 ]
 
 

@@ -3,7 +3,7 @@ import json
 from pyspark.sql import functions as F
 
 from ledgerline.functions.casts import as_boolean, as_decimal, as_integer, as_timestamp
-from ledgerline.functions.json import json_field, json_kind, payload_text
+from ledgerline.functions.json import canonical_json, json_field, json_kind, payload_text
 from ledgerline.plans.quality import duplicate_transaction_ids, payload_field_profile
 from ledgerline.plans.raw import parse_landing, raw_transactions, raw_transactions_rejects
 
@@ -38,6 +38,31 @@ def test_json_kind_matches_a_strict_parser(spark):
         assert got[t] == _python_kind(t), t
 
 
+def test_numbers_in_nested_values_stay_numbers(spark):
+    doc = '{"browser": {"cart_value": 1.50, "b": [2.50, "3.50"]}, "ip_geolocation": {"at": 1.50}, "customer_id" : -1.50e3, "session_id": "{1.5}"}'
+    row = spark.createDataFrame([(doc,)], "m string").select(payload_text("m").alias("p"), json_field("m", "browser").alias("b")).first()
+    assert json.loads(row.p.browser) == json.loads(row.b) == {"cart_value": 1.5, "b": [2.5, "3.50"]}
+    assert json.loads(row.p.ip_geolocation) == {"at": 1.5}
+    assert (row.p.customer_id, row.p.session_id) == ("-1.50e3", "{1.5}")
+
+
+def test_canonical_form_is_shared_by_equal_values_only(spark):
+    same = [
+        ['{"a":1,"b":"x"}', '{"b":"\\u0078", "a":1.0}', '{"a":1e0,"b":"x"}', '{"a":10E-1,"b":"x"}', '{"a":2,"b":"x","a":1}'],
+        ['{"a":100}', '{"a":1e2}', '{"a":1.00e+2}', '{"a":0.01E4}'],
+        ['{"a":[0,0]}', '{"a":[-0.0,0e9]}'],
+        ['{"a":1e400}', '{"a":10e399}'],
+        ['{"a":"1e2"}'],
+        ["{\"a\":1" + "0" * 50 + "}", '{"a":1e50}'],
+        ["{\"a\":1" + "0" * 49 + "1}"],
+        ['{"a":1e-40,"b":"c: 1e5, \\" 1e5"}', '{"b":"c: 1e5, \\" 1e5","a":0.1e-39}'],
+        ['{"a":1e99999999999999999999}'],
+    ]
+    rows = spark.createDataFrame([(i, t) for i, texts in enumerate(same) for t in texts], "i int, t string")
+    forms = {(r.i, r.c) for r in rows.select("i", canonical_json(F.col("t")).alias("c")).collect()}
+    assert len(forms) == len(same) == len({c for _, c in forms}) and None not in {c for _, c in forms}
+
+
 def test_payload_text_reads_values_as_written(spark):
     msg = (
         '{"customer_id": 10009793, "merchant_id": "0010009793", "is_vpn": true, "currency": " usd",'
