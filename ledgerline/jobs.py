@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.incremental import require_rows
-from ledgerline.plans import analytics, history, identity, latest, marts, models, orchestrate, publish, quality, staging, topic
+from ledgerline.plans import analytics, features, history, identity, latest, marts, models, orchestrate, publish, quality, staging, topic
+from ledgerline.plans import landing as upkeep
 from ledgerline.plans.raw import parse_landing, raw_transactions, raw_transactions_rejects, rejects_from_parsed
 from ledgerline.plans.refresh import (
     RefreshPipeline,
@@ -34,7 +35,7 @@ from ledgerline.sources.tables import read_landing, read_table, table_path, visi
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming import ingest, monitors
 
-from ledgerline.defaults import GROUP_JOINED_AT, LOAD_TIME, MISSED_RUNS, ORCHESTRATED_RUN_AT, PREVIOUS_AS_OF
+from ledgerline.defaults import GROUP_JOINED_AT, LOAD_TIME, MISSED_RUNS, ORCHESTRATED_RUN_AT, PREVIOUS_AS_OF, REPAIRED_AT
 
 
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -505,6 +506,16 @@ def shared_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFram
     return identity.shared_identity_clusters(rows.checkpoint())
 
 
+def point_in_time_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table for fraud models: what was known of each transaction's customer when it was made."""
+    _ensure_checkpoint_dir(spark)
+    rows = latest.latest_transactions(raw_transactions(landing(spark, data_dir)), features.FEATURE_INPUTS)
+    return features.point_in_time_features(rows.checkpoint())
+
+
+fraud_label_maturation_job = _on_raw(features.fraud_label_maturation)
+
+
 def fraud_classifier_job(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-22") -> DataFrame:
     """Fraud probability for every transaction on or after ``cutoff``, learned from earlier ones."""
     _ensure_checkpoint_dir(spark)
@@ -585,6 +596,25 @@ def landing_topic_reconciliation_job(spark: SparkSession, data_dir: str) -> Data
     return topic.landing_topic_reconciliation(_topic(spark, data_dir), _positions(spark, data_dir), landing(spark, data_dir))
 
 
+def repair_lost_landings_job(spark: SparkSession, data_dir: str, repaired_at: str = REPAIRED_AT) -> DataFrame:
+    """Append the records that the main consumer passed but never stored to the landing table; returns them."""
+    rows = upkeep.repaired_landings(_topic(spark, data_dir), _positions(spark, data_dir), landing(spark, data_dir), repaired_at)
+    # An append is a folder of its own, which readers of landing add to the table they have.
+    return _write_version(spark, "landing-repair", "landing_messages", rows)
+
+
+def landing_without_redeliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the landing table as a new version without the copies of a message that landed late."""
+    _ensure_checkpoint_dir(spark)
+    rows = landing(spark, data_dir)
+    return _write_version(spark, "landing-cleaned", "landing_messages", upkeep.without_redeliveries(rows, upkeep.transaction_copies(rows).checkpoint()))
+
+
+def landing_rejects_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that can't be landed, per partition, day and reason."""
+    return upkeep.landing_rejects_summary(_topic(spark, data_dir))
+
+
 # ---------------------------------------------------------- streaming
 
 

@@ -1,12 +1,8 @@
 """Customers linked through shared devices or IP addresses, grouped into clusters.
 
-Clusters are connected components of the customer graph. They are found by
-min-label propagation over the bipartite customer-identifier graph: every
-customer starts with its own id as label, each identifier takes the smallest
-label among its customers, each customer the smallest label among its
-identifiers, until no label changes. Every step is an aggregation (map-side
-combined, so a proxy address shared by many customers is no hot spot) and
-every round's labels are checkpointed to cut the lineage.
+Clusters are connected components of the customer graph. Every identifier links
+its customers to the smallest of them, an aggregation that is combined on the map
+side, so a proxy address shared by many customers is no hot spot.
 """
 
 from __future__ import annotations
@@ -14,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.components import components, stored
+
 
 def identity_links(latest: DataFrame) -> DataFrame:
     """Distinct (customer, identifier) pairs; identifiers are namespaced by kind."""
@@ -28,32 +26,13 @@ def identity_links(latest: DataFrame) -> DataFrame:
 
 
 def connected_customers(latest: DataFrame) -> DataFrame:
-    """(customer_id, cluster_id) with cluster_id the smallest customer id in the component.
-
-    Each round takes the smallest label that a shared identifier offers, then
-    the label of that customer, so long chains close in few rounds.
-    """
-    links = identity_links(latest).checkpoint()
-    labels = latest.where(F.col("customer_id").isNotNull()).select("customer_id").distinct().withColumn(
-        "label", F.col("customer_id")
-    ).checkpoint()
-    while True:
-        per_ident = links.join(labels, "customer_id").groupBy("ident").agg(F.min("label").alias("label"))
-        pulled = links.join(per_ident, "ident").groupBy("customer_id").agg(F.min("label").alias("pulled"))
-        updated = (
-            labels.join(pulled, "customer_id", "left")
-            .select("customer_id", F.least("label", F.coalesce("pulled", "label")).alias("label"))
-            .checkpoint()
-        )
-        ahead = updated.select(F.col("customer_id").alias("label"), F.col("label").alias("ahead"))
-        updated = updated.join(ahead, "label").select("customer_id", F.least("label", "ahead").alias("label")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "customer_id").where(
-            F.col("label") != F.col("old")
-        )
-        labels = updated
-        if changed.isEmpty():
-            break
-    return labels.withColumnRenamed("label", "cluster_id")
+    """(customer_id, cluster_id) with cluster_id the smallest customer id in the component."""
+    links = stored(identity_links(latest), "identity-links")
+    smallest = links.groupBy("ident").agg(F.min("customer_id").alias("b"))
+    groups = components(links.join(smallest, "ident").select(F.col("customer_id").alias("a"), "b"))
+    customers = latest.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    found = customers.join(groups, F.col("customer_id") == F.col("node"), "left")
+    return stored(found.select("customer_id", F.coalesce("component", "customer_id").alias("cluster_id")), "identity-clusters")
 
 
 def shared_identity_clusters(latest: DataFrame) -> DataFrame:

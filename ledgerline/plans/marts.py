@@ -383,6 +383,20 @@ INCREMENTAL_MODELS_CTE = (
     + "\n"
 )
 
+# The marts rebuilt whole from the staging tables of that step, and their summary.
+REBUILT_MARTS_SUMMARY_SQL = INCREMENTAL_MODELS_CTE.rstrip() + """,
+rebuilt AS (
+  SELECT t.*, c.customer_key FROM cur_stg_transactions t
+  LEFT JOIN (SELECT """ + _duckdb_key("customer_id") + """ AS customer_key FROM cur_stg_customers) c ON CAST(c.customer_key AS VARCHAR) = t.customer_id
+  LEFT JOIN (SELECT DISTINCT merchant_id, merchant_category FROM cur_stg_transactions) m ON m.merchant_id = t.merchant_id
+)
+SELECT d.customer_id, COUNT(f.transaction_id) AS total_transactions, COUNT(*) FILTER (WHERE f.is_fraud) AS total_fraud,
+       SUM(f.fraud_score)::DOUBLE / NULLIF(COUNT(f.fraud_score), 0) AS avg_fraud_score, MAX(f.transaction_timestamp) AS last_transaction_date
+FROM (SELECT """ + _duckdb_key("customer_id") + """ AS customer_id FROM cur_stg_customers) d
+LEFT JOIN rebuilt f ON f.customer_key = d.customer_id
+GROUP BY d.customer_id
+"""
+
 STG_TRANSACTIONS_INCREMENTAL_SQL = INCREMENTAL_MODELS_CTE + "SELECT * FROM cur_stg_transactions"
 STG_BEHAVIOR_INCREMENTAL_SQL = INCREMENTAL_MODELS_CTE + "SELECT * FROM cur_stg_behavior"
 STG_CUSTOMERS_INCREMENTAL_SQL = INCREMENTAL_MODELS_CTE + "SELECT * FROM cur_stg_customers"

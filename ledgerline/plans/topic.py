@@ -270,6 +270,22 @@ ORDER BY r."offset", r."partition", r.topic
 LIMIT 100
 """
 
+STREAM_FROM_TOPIC_END_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") *, TRY(decode(value)) AS message FROM topic_feed),
+p AS (SELECT topic, "partition", committed_offset AS c FROM consumer_positions WHERE group_id = 'landing_backfill'),
+e AS (
+  SELECT topic, "partition", MIN("offset") AS lo, MAX("offset") AS hi, MAX("offset") FILTER (WHERE "timestamp" < TIMESTAMPTZ '2026-03-28 00:00:00+00') AS b
+  FROM r GROUP BY topic, "partition"
+),
+s AS (
+  SELECT topic, "partition", CASE WHEN c BETWEEN lo AND hi + 1 THEN c ELSE COALESCE(b + 1, lo) END AS start_offset
+  FROM e LEFT JOIN p USING (topic, "partition")
+)
+SELECT topic, "partition", "offset", start_offset, message, "timestamp"
+FROM r JOIN s USING (topic, "partition")
+WHERE "offset" >= start_offset AND message IS NOT NULL AND json_valid(message)
+"""
+
 UNREAD_BACKLOG_BY_PARTITION_SQL = """
 WITH r AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_feed),
 b AS (SELECT topic, "partition", MIN("offset") AS e, MAX("offset") AS l FROM r GROUP BY topic, "partition"),

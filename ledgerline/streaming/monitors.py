@@ -87,35 +87,42 @@ def earliest_per_transaction(records: DataFrame) -> DataFrame:
     return picked.select("transaction_key", "r.*")
 
 
-def streaming_dedup_transactions(spark: SparkSession, topic_stream: DataFrame, out_dir: str) -> DataFrame:
-    """Keep the first record seen for each transaction.
+def streaming_dedup_transactions(
+    spark: SparkSession, topic_stream: DataFrame, out_dir: str, repeats_for: str = "30 days"
+) -> DataFrame:
+    """Keep the first record of each transaction.
+
+    Each micro-batch contributes its own earliest record per key, unless an
+    earlier micro-batch already had one as early; the result keeps the earliest
+    of these, so records arriving out of order still resolve.
 
-    Each micro-batch contributes its own earliest record per key; the stored
-    candidates are the state, and the result keeps the earliest candidate per
-    key, so records arriving out of order still resolve to the earliest one.
+    What is remembered is a key and the time of its earliest record, and only as
+    long as it can be repeated: ``repeats_for`` after the newest record. Every
+    micro-batch writes that state anew and reads the one before it alone, so
+    older states may be removed at any time.
     """
-    path = f"{out_dir}/dedup_candidates"
+    path, states = f"{out_dir}/dedup_candidates", f"{out_dir}/dedup_state"
     schema = "transaction_key string, topic string, partition int, offset bigint, timestamp timestamp, message string"
+    record = F.struct("timestamp", "partition", "offset")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        candidates = earliest_per_transaction(distinct_records(batch))
-        # A candidate is stored only when no earlier micro-batch already holds
-        # an earlier-or-equal record for its key, so the stored state stays
-        # close to one row per transaction however often it is repeated.
-        stored = stored_before(spark, path, batch_id, schema).select(
-            "transaction_key", F.struct("timestamp", "partition", "offset").alias("held")
-        )
-        held = stored.groupBy("transaction_key").agg(F.min("held").alias("held"))
-        fresh = candidates.join(held, "transaction_key", "left").where(
-            F.col("held").isNull() | (F.struct("timestamp", "partition", "offset") < F.col("held"))
-        )
-        write_batch(fresh.drop("held"), path, batch_id)
+        candidates = earliest_per_transaction(distinct_records(batch)).persist()
+        state = "transaction_key string, held struct<timestamp: timestamp, partition: int, offset: bigint>"
+        held = stored_before(spark, states, batch_id, state, batch_id - 1)
+        try:
+            fresh = candidates.join(held, "transaction_key", "left").where(F.col("held").isNull() | (record < F.col("held")))
+            write_batch(fresh.drop("held"), path, batch_id)
+            every = held.unionByName(candidates.select("transaction_key", record.alias("held")))
+            newest = every.agg(F.max("held.timestamp")).first()[0]
+            alive = every.where(F.col("held.timestamp") >= F.lit(newest) - F.expr(f"INTERVAL {repeats_for}"))
+            write_batch(alive.groupBy("transaction_key").agg(F.min("held").alias("held")), states, batch_id)
+        finally:
+            candidates.unpersist()
 
     run_available(topic_stream.writeStream.foreachBatch(handle), f"{out_dir}/_checkpoints/dedup")
     candidates = stored_before(spark, path, 1 << 62, schema)
-    order = F.struct("timestamp", "partition", "offset")
     best = candidates.groupBy("transaction_key").agg(
-        F.min_by(F.struct("topic", "partition", "offset", "timestamp", "message"), order).alias("r")
+        F.min_by(F.struct("topic", "partition", "offset", "timestamp", "message"), record).alias("r")
     )
     return best.select("transaction_key", "r.*")
 

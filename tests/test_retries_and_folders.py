@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.functions.casts import as_timestamp
+from ledgerline.operators import components as graph
 from ledgerline.plans.identity import connected_customers
 from ledgerline.plans.refresh import RefreshPipeline
 from ledgerline.schema import TABLE_NAMES
@@ -69,3 +70,13 @@ def test_a_long_chain_is_one_cluster(spark):
 def test_a_year_or_month_is_no_timestamp(spark):
     rows = spark.createDataFrame([("2026",), ("2026-03",), ("2026-03-01",), ("2026-03-01T10:00:00Z",)], "t string")
     assert [r[0] is None for r in rows.select(as_timestamp(F.col("t"))).collect()] == [True, True, False, False]
+
+
+def test_a_long_chain_of_customers_closes_in_few_rounds(spark, monkeypatch):
+    rounds, stored = [], graph.stored
+    monkeypatch.setattr(graph, "stored", lambda df, name: (rounds.append(name), stored(df, name))[1])
+    chain = [1, *range(800, 1, -1)]
+    rows = [(c, device, None) for i, c in enumerate(chain) for device in (f"d{i}", f"d{i + 1}")]
+    found = connected_customers(spark.createDataFrame(rows, "customer_id long, device_id string, ip_address string"))
+    assert {(r.customer_id, r.cluster_id) for r in found.collect()} == {(c, 1) for c in chain}
+    assert len(rounds) < 30
