@@ -30,6 +30,8 @@ from ledgerline.sources.warehouse import Warehouse
 STAGING_INCREMENTAL = ["stg_transactions", "stg_behavior", "stg_customers", "stg_devices"]
 # Raw rows are stored by arrival date so a mark prunes whole folders.
 RAW_PARTITION = "received_date"
+# Staging tables of events, which grow for ever; stored by arrival date too.
+STORED_BY_DATE = ("stg_transactions", "stg_behavior")
 # Storage bucket of a staging row's merge key (see Warehouse.upsert_buckets).
 KEY_BUCKET = "key_bucket"
 
@@ -68,30 +70,37 @@ class RefreshPipeline:
         key = staging.MERGE_KEYS[name]
         return F.pmod(F.xxhash64(F.col(key)), F.lit(self.warehouse.upsert_buckets)).cast("int")
 
+    def _stored_form(self, name: str, df: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows with the column that their table is stored by, if any: a key bucket or the arrival date."""
+        if self.warehouse.upsert_buckets > 1:
+            return df.withColumn(KEY_BUCKET, self._bucket(name)), [KEY_BUCKET]
+        if name in STORED_BY_DATE:
+            # Each date in few files, a large date in several.
+            return df.withColumn(RAW_PARTITION, F.to_date("received_at")).hint("rebalance", RAW_PARTITION), [RAW_PARTITION]
+        return df, []
+
     def _replace_staging(self, name: str, df: DataFrame) -> DataFrame:
-        if self.warehouse.upsert_buckets > 1 and name in staging.MERGE_KEYS:
-            self.warehouse.replace(name, df.withColumn(KEY_BUCKET, self._bucket(name)), partition_by=[KEY_BUCKET])
-            return self.table(name)
-        return self.warehouse.replace(name, df)
+        rows, partitions = self._stored_form(name, df)
+        self.warehouse.replace(name, rows, partition_by=partitions)
+        return self.table(name)
 
     def _merge_staging(self, name: str, previous: DataFrame, batch: DataFrame) -> DataFrame:
         """Merge a batch into a staging table.
 
-        With key buckets, only the buckets holding batch keys are rebuilt
-        (previous rows of those buckets without a batch key, plus the batch)
-        and written over their own partitions; other buckets are untouched.
+        Only the key buckets or dates that hold rows of the batch's keys are
+        rewritten: those rows give way to the batch, the others go along. To
+        find them, the keys are all that is read of the stored table.
         """
-        if self.warehouse.upsert_buckets <= 1:
+        delta, partitions = self._stored_form(name, staging.merge_delta(name, batch))
+        if not partitions:
             return self.warehouse.replace(name, staging.STEP_BUILDERS[name](previous, batch))
-        key = staging.MERGE_KEYS[name]
-        delta = staging.merge_delta(name, batch).withColumn(KEY_BUCKET, self._bucket(name))
-        # At most upsert_buckets small integers.
-        touched = [r[0] for r in delta.select(KEY_BUCKET).distinct().collect()]
-        if not touched:
-            return self.table(name)
-        stored = self.warehouse.read(name).where(F.col(KEY_BUCKET).isin(touched))
-        merged = upsert(stored, delta.select(*stored.columns), key).checkpoint()
-        self.warehouse.overwrite_partitions(name, merged)
+        key, [by] = staging.MERGE_KEYS[name], partitions
+        stored, keys = self.warehouse.read(name), delta.select(key).where(F.col(key).isNotNull()).distinct()
+        # At most one value for each bucket or day.
+        touched = [r[0] for r in stored.select(key, by).join(keys, key, "left_semi").select(by).distinct().collect()]
+        missing = F.col(by).isNull() if None in touched else F.lit(False)
+        rows = upsert(stored.where(F.col(by).isin([v for v in touched if v is not None]) | missing), delta.select(*stored.columns), key) if touched else delta
+        self.warehouse.replace_partitions(name, rows, touched)
         return self.table(name)
 
     def tables(self) -> dict[str, DataFrame]:

@@ -14,7 +14,6 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline.schema import LAYER_OF
@@ -23,6 +22,10 @@ from ledgerline.schema import LAYER_OF
 LOAD = "load_key"
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class Warehouse:
     """Tables of one pipeline, kept under ``root`` and named in the catalog.
 
@@ -42,8 +45,8 @@ class Warehouse:
         self.spark = spark
         # Staging tables merged on a key are stored in this many key buckets;
         # an incremental merge then rewrites only the buckets its batch
-        # touches. One bucket means every merge rewrites the whole table,
-        # which is cheapest while tables are small.
+        # touches. With one bucket, tables of events are stored by arrival
+        # date and only the dates with replaced rows are rewritten.
         self.upsert_buckets = upsert_buckets
         self.root = root.rstrip("/")
         self.prefix = database_prefix
@@ -52,6 +55,8 @@ class Warehouse:
         self.loads: dict[str, list[str]] = {}
         self.schemas: dict[str, StructType] = {}
         self.partitions: dict[str, list[str]] = {}
+        # Partition values, as text, that later loads have replaced: table -> load -> values.
+        self.replaced: dict[str, dict[str, list[str]]] = {}
         self._version = itertools.count(1)
         if register:
             for layer in sorted(set(LAYER_OF.values()) | {"landing"}):
@@ -69,12 +74,20 @@ class Warehouse:
         if not self.register:
             return
         columns = ", ".join(f"`{c}`" for c in self.schemas[name].fieldNames())
-        loads = ", ".join(f"'{x}'" for x in self.loads[name])
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(name)} AS "
-            f"SELECT {columns} FROM parquet.`{self.locations[name]}` WHERE {LOAD} IN ({loads})"
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT {columns} FROM parquet.`{self.locations[name]}` WHERE {self._current(name)}"
         )
 
+    def _current(self, name: str) -> str:
+        """The condition, on partition columns only, that tells a table's rows from replaced and unfinished ones."""
+        gone = self.replaced.get(name, {})
+        whole = [x for x in self.loads[name] if x not in gone]
+        terms = [f"{LOAD} IN ({', '.join(map(_quoted, whole))})"] if whole else []
+        for load, values in gone.items():
+            part = f"coalesce(CAST(`{self.partitions[name][0]}` AS STRING), '')"
+            terms.append(f"({LOAD} = {_quoted(load)} AND {part} NOT IN ({', '.join(map(_quoted, values))}))")
+        return " OR ".join(terms)
+
     def _write_load(self, name: str, df: DataFrame, path: str, partition_by: list[str]) -> str:
         """Write rows into a folder of their own under ``path``; returns the load's name."""
         load = f"l{uuid.uuid4().hex}"
@@ -92,6 +105,7 @@ class Warehouse:
         load = self._write_load(name, df, path, partition_by or [])
         self.locations[name] = path
         self.loads[name] = [load]
+        self.replaced.pop(name, None)
         self.schemas[name] = df.schema
         self.partitions[name] = list(partition_by or [])
         self._catalog_point(name)
@@ -107,19 +121,19 @@ class Warehouse:
         self._catalog_point(name)
         return self.read(name)
 
-    def overwrite_partitions(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace only the partitions of the table that ``df`` holds rows for.
+    def replace_partitions(self, name: str, df: DataFrame, values: list) -> DataFrame:
+        """Put ``df`` in place of the partitions with these values of the table's first partition column.
 
-        ``df`` must not read the table's own files (checkpoint it first).
+        The rows become a load of their own, and from then on the earlier loads
+        count without those partitions. No file is overwritten, so ``df`` may
+        read the table itself, and a write that fails changes nothing.
         """
-        (
-            df.select(*self.schemas[name].fieldNames())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partitions[name])
-            .parquet(f"{self.locations[name]}/{LOAD}={self.loads[name][-1]}")
-        )
-        self._catalog_point(name)
+        earlier, texts = self.loads[name], {"" if v is None else str(v) for v in values}
+        self.append(name, df)
+        if texts:
+            gone = self.replaced.get(name, {})
+            self.replaced[name] = {load: sorted({*gone.get(load, []), *texts}) for load in earlier}
+            self._catalog_point(name)
         return self.read(name)
 
     def register_all(self) -> None:
@@ -135,7 +149,8 @@ class Warehouse:
     def manifest(self) -> list[tuple[str, str, str, str, str]]:
         """Where every table currently lives, as rows a job can store and restore."""
         return [
-            (name, self.locations[name], json.dumps(self.partitions.get(name, [])), self.schemas[name].json(), json.dumps(self.loads[name]))
+            (name, self.locations[name], json.dumps(self.partitions.get(name, [])), self.schemas[name].json(),
+             json.dumps([self.loads[name], self.replaced.get(name, {})]))
             for name in self.locations
         ]
 
@@ -144,7 +159,8 @@ class Warehouse:
         self.locations = {r[0]: r[1] for r in rows}
         self.partitions = {r[0]: json.loads(r[2]) for r in rows}
         self.schemas = {r[0]: StructType.fromJson(json.loads(r[3])) for r in rows}
-        self.loads = {r[0]: json.loads(r[4]) for r in rows}
+        self.loads = {r[0]: json.loads(r[4])[0] for r in rows}
+        self.replaced = {r[0]: json.loads(r[4])[1] for r in rows}
         if self.register:
             for name in self.locations:
                 self._catalog_point(name)
@@ -155,7 +171,7 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         schema = StructType([*self.schemas[name].fields, StructField(LOAD, StringType())])
         rows = self.spark.read.schema(schema).parquet(self.locations[name])
-        return rows.where(F.col(LOAD).isin(self.loads[name])).select(*self.schemas[name].fieldNames())
+        return rows.where(self._current(name)).select(*self.schemas[name].fieldNames())
 
     def publish_view(self, name: str, layer: str, select_sql: str) -> DataFrame:
         """Name a query that is evaluated whenever it is read."""

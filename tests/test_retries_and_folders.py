@@ -80,3 +80,22 @@ def test_a_long_chain_of_customers_closes_in_few_rounds(spark, monkeypatch):
     found = connected_customers(spark.createDataFrame(rows, "customer_id long, device_id string, ip_address string"))
     assert {(r.customer_id, r.cluster_id) for r in found.collect()} == {(c, 1) for c in chain}
     assert len(rounds) < 30
+
+
+def test_a_small_batch_rewrites_its_own_dates_only(spark, sf001, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), register=False)
+    pipeline, landing = RefreshPipeline(spark, warehouse), jobs.landing(spark, sf001)
+    pipeline.full_refresh(landing, "2026-03-25 00:00:00", "2026-03-25 00:00:00", count=False)
+    before, manifest = rows_of(pipeline.table("stg_transactions")), warehouse.manifest()
+    new = landing.where("received_at > timestamp_ntz'2026-03-25 00:00:00'").orderBy("received_at").limit(8)
+    pipeline.refresh_raw(landing, new)
+    pipeline.refresh_staging()
+    [first, second] = warehouse.loads["stg_transactions"]
+    rewritten = warehouse.replaced["stg_transactions"].get(first, [])
+    dates = {r[0] for r in warehouse.read("stg_transactions").select(F.col("received_date").cast("string")).distinct().collect()}
+    assert len(rewritten) < len(dates) / 2
+    written = spark.read.parquet(f"{warehouse.locations['stg_transactions']}/load_key={second}")
+    assert {str(r[0]) for r in written.select("received_date").distinct().collect()} <= {*rewritten, "2026-03-25", "2026-03-26"}
+    # The state before the run is still there.
+    warehouse.restore(manifest)
+    assert rows_of(pipeline.table("stg_transactions")) == before
