@@ -196,8 +196,10 @@ class _Identify:
 def identify_languages(docs: DataFrame, model: LanguageModel, carry: list[str]) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the language's share of the text's probability.
 
-    Whole texts are scored. A null text or one without letters gets ``und`` and
-    0. Equally likely languages: the first in alphabetical order.
+    Whole texts are scored. A null text or one without letters, such as one of
+    digits and signs only, gets ``und`` and 0. Equally likely languages: the
+    first in alphabetical order.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_text_columns(docs, _Identify(shared), "lang_pred string, score double", carry)
+    lettered = docs.withColumn("__lettered__", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")))
+    return with_text_columns(lettered, _Identify(shared), "lang_pred string, score double", carry, "__lettered__")

@@ -128,9 +128,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 3000, cle
 
     About ``toxic_rows`` and ``clean_rows`` labelled texts are used, all if
     there are fewer, and the bias is corrected for their shares. A document
-    with several labels is toxic if one of them says so; null labels don't count.
+    with several labels is toxic if one of them says so; null labels don't
+    count, nor do those of other documents.
     """
-    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = labels.where("doc_id is not null and toxic is not null").join(docs.select("doc_id"), "doc_id", "left_semi")
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     count = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     share = {k: min(1.0, n / max(1, count.get(k, 0))) for k, n in ((1, toxic_rows), (0, clean_rows))}
     kept_share = F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])

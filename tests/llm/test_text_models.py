@@ -153,3 +153,18 @@ def test_scores_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
     one = scores()
     monkeypatch.setattr(ngrams, "TOKENS_PER_TASK", 100)
     assert np.allclose(one, scores(), atol=1e-6)
+
+
+def test_signs_without_letters_have_no_language(spark, sf01, pieces_file):
+    model = language.fit_languages(spark.read.parquet(f"{sf01}/documents.parquet"), pieces_file, 50, 1)
+    texts = ["5 €", "— … “”", "。", "12.5 %", "🙂", "é", "the house"]
+    found = language.identify_languages(spark.createDataFrame([(t,) for t in texts], "text string"), model, ["text"]).collect()
+    assert [r.text for r in found if r.lang_pred == "und"] == texts[:5]
+
+
+def test_labels_of_other_documents_change_nothing(spark, sf01):
+    docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
+    known = docs.where("doc_id % 3 <> 1")
+    flipped = labels.withColumn("toxic", F.when(F.col("doc_id") % 3 == 1, 1 - F.col("toxic")).otherwise(F.col("toxic")))
+    one, two = (toxicity.fit_toxicity(known, x, toxic_rows=5, clean_rows=20) for x in (labels, flipped))
+    assert one.bias == two.bias and one.keys.tolist() == two.keys.tolist() and one.weight.tolist() == two.weight.tolist()
