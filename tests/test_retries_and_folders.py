@@ -87,14 +87,16 @@ def test_a_small_batch_rewrites_its_own_dates_only(spark, sf001, tmp_path):
     pipeline, landing = RefreshPipeline(spark, warehouse), jobs.landing(spark, sf001)
     pipeline.full_refresh(landing, "2026-03-25 00:00:00", "2026-03-25 00:00:00", count=False)
     before, manifest = rows_of(pipeline.table("stg_transactions")), warehouse.manifest()
+    # One stored transaction lands again, beside a few new ones.
     new = landing.where("received_at > timestamp_ntz'2026-03-25 00:00:00'").orderBy("received_at").limit(8)
-    pipeline.refresh_raw(landing, new)
+    old = landing.where("message like '{%transaction_id%' and received_at < timestamp_ntz'2026-03-12 00:00:00'").orderBy("received_at").limit(1)
+    again = old.select((F.col("id") + 1_000_000_000_000).alias("id"), "topic", "message", F.lit("2026-03-26 12:00:00").cast("timestamp_ntz").alias("received_at"))
+    pipeline.refresh_raw(landing, new.unionByName(again))
     pipeline.refresh_staging()
-    [first, second] = warehouse.loads["stg_transactions"]
-    rewritten = warehouse.replaced["stg_transactions"].get(first, [])
-    dates = {r[0] for r in warehouse.read("stg_transactions").select(F.col("received_date").cast("string")).distinct().collect()}
-    assert len(rewritten) < len(dates) / 2
-    written = spark.read.parquet(f"{warehouse.locations['stg_transactions']}/load_key={second}")
+    dates = warehouse.read("stg_transactions").select("received_date").distinct().count()
+    [rewritten] = warehouse.replaced["stg_transactions"].values()
+    assert 1 <= len(rewritten) <= 2 < dates / 2
+    written = spark.read.parquet(f"{warehouse.locations['stg_transactions']}/load_key={warehouse.loads['stg_transactions'][1]}")
     assert {str(r[0]) for r in written.select("received_date").distinct().collect()} <= {*rewritten, "2026-03-25", "2026-03-26"}
     # The state before the run is still there.
     warehouse.restore(manifest)
