@@ -26,7 +26,6 @@ def components(links: DataFrame) -> DataFrame:
     the ways, so rounds grow with the logarithm of the longest chain.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -35,9 +34,11 @@ def components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = stored(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "components")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        # Done when every node hangs on one other, and on none that hangs itself.
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("below"))
+        ends = ends.unionByName(links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("below")))
+        open_ = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("below").alias("below")).where("up > 1 or (up > 0 and below > 0)")
+        if open_.isEmpty():
             break
-        before = state
     roots = links.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return stored(links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots), "components")
