@@ -24,10 +24,11 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerline.llm.tables import bounded_broadcast, kept, with_text_columns
 from ledgerline.llm.text import Block, blocks, hash_spans, mix
+from ledgerline.operators.components import components
 
 #: A member is costly if more classes than this have it in their windows.
 COSTLY_FROM = 16
-#: Members beyond the plain prefix that a document may look at, besides as many as the prefix has.
+#: Members beyond the plain prefix that a document may look at, besides a quarter of as many as the prefix has.
 FURTHER = 16
 #: Times that classes are compared with typical ones only, before all the rest is.
 LINKING_ROUNDS = 2
@@ -62,9 +63,9 @@ def least_overlap(n: np.ndarray | int, percent: int):
     return -(-n * percent // 100)
 
 
-def further(prefix):
+def further(prefix: np.ndarray) -> np.ndarray:
     """Members that a set may look at beyond its plain prefix; long sets meet more costly ones."""
-    return prefix + FURTHER
+    return prefix // 4 + FURTHER
 
 
 def _windows(block: Block, words: int, percent: int) -> dict:
@@ -103,7 +104,9 @@ def _verified(pairs: DataFrame, classes: DataFrame, source: DataFrame, words: in
     most of the two windows. Only the texts of such pairs are compared.
     """
     side = lambda x: classes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("window").alias(f"w_{x}"))
-    both = side("a").join(bounded_broadcast(kept(pairs, "pairs")), "a").join(side("b"), "b")
+    pairs = bounded_broadcast(kept(pairs, "pairs"))
+    # Only the windows of nodes in pairs are moved.
+    both = side("a").join(pairs, "a").join(side("b").join(pairs, "b", "left_semi"), "b")
     overlap = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
     beyond = F.greatest(F.col("n_a") - F.size("w_a"), F.col("n_b") - F.size("w_b"))
     likely = kept(both.where(F.size(F.array_intersect("w_a", "w_b")) >= overlap - beyond).select("a", "b"), "likely")
@@ -129,30 +132,6 @@ def _rarest(source: DataFrame, classes: DataFrame, dense: DataFrame, words: int,
     return first.where("m.have > 1").select(F.xxhash64("m.member", F.lit("dense")).alias("member"), "node", "n", "at")
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the smallest node reachable, for all nodes in links (a, b).
-
-    Each round hangs a node's larger neighbours on its smallest, then shortens
-    the ways, so rounds grow with the logarithm of the longest chain.
-    """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    before = None
-    while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.unionByName(least.where("m < a").select("a", F.col("m").alias("b"))).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = kept(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "components")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-    roots = links.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
-    return kept(links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots), "components")
-
-
 def _reach(costly: Column, prefix: Column, most: Column) -> Column:
     """Shared members to ask for: one more than the costly ones in a prefix that long; null if no number up to ``most`` will do."""
     enough = lambda k: (F.size(costly) < k) | (F.try_element_at(costly, k) >= prefix + k - 1)
@@ -169,36 +148,38 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3, key: s
     Rows with a null key count as links but never give their key.
     """
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    rows = kept(
-        with_text_columns(source, partial(_windows, words=words, percent=percent), "node long, n long, window array<long>", ["key", "text_key"]),
-        "shingles",
-    )
-    full = rows.where("n > 0")
+    # Hashed twice: once for what each row needs to the end, once for the windows of distinct sets.
+    hashed = with_text_columns(source, partial(_windows, words=words, percent=percent), "node long, n long, window array<long>", ["key", "text_key"])
+    rows = kept(hashed.drop("window", "text_key"), "shingles")
     classes = kept(
-        full.groupBy("node").agg(
+        hashed.where("n > 0").groupBy("node").agg(
             F.max("n").alias("n"), F.min("text_key").alias("text_key"), F.min("key").alias("least"), F.first("window").alias("window")
         ),
         "classes",
     )
     overlap = lambda n: F.ceil(n * percent / 100).cast("int")
     plain = lambda n: (n - overlap(n) + 1).cast("int")
+    beyond = lambda prefix: F.floor(prefix / 4).cast("int") + FURTHER  # as in further()
     prefix = plain(F.col("n"))
     # No more than every linked set shares, nor than the window of the smallest of them is sure to hold.
-    most = F.least(overlap(F.col("n")), further(plain(overlap(F.col("n")))) + 1)
+    most = F.least(overlap(F.col("n")), beyond(plain(overlap(F.col("n")))) + 1)
 
     # Members that two classes or more have in their windows, with the number of those classes.
-    member = classes.select("node", "n", F.size("window").alias("looked"), F.posexplode("window").alias("at", "member"))
+    member = classes.select("node", F.posexplode("window").alias("at", "member"))
     shared = kept(member.groupBy("member").agg(F.count("*").alias("classes")).where("classes > 1"), "shared")
-    member = kept(member.join(bounded_broadcast(shared), "member").withColumns({"prefix": prefix, "most": most}), "members")
-    costly = F.sort_array(F.collect_list(F.when(F.col("classes") > COSTLY_FROM, F.col("at"))))
-    asked = _reach(costly, F.first("prefix"), F.first("most"))
-    asked = kept(member.groupBy("node").agg(asked.alias("asked"), (F.sum("classes") / F.first("looked")).alias("typical")), "asked")
-    member = member.join(asked, "node")
-    reach = F.col("prefix") + F.coalesce(F.col("asked"), further(F.col("prefix")) + 1) - 1
-    met = member.where((F.col("classes") <= COSTLY_FROM) & (F.col("at") < reach)).select("member", "node", "n", F.lit(0).alias("at"))
+    found = member.join(bounded_broadcast(shared), "member").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("at", "classes", "member"))).alias("shared"))
+    found = found.join(classes.select("node", "n", F.size("window").alias("looked")), "node")
+    costly = F.transform(F.filter("shared", lambda m: m["classes"] > COSTLY_FROM), lambda m: m["at"])
+    total = F.aggregate("shared", F.lit(0).cast("long"), lambda sum_, m: sum_ + m["classes"])
+    found = found.select("node", "n", "shared", (total / F.col("looked")).alias("typical"), costly.alias("costly"), prefix.alias("prefix"), most.alias("most"))
+    found = found.withColumn("asked", _reach(F.col("costly"), F.col("prefix"), F.col("most")))
+    reach = F.col("prefix") + F.coalesce(F.col("asked"), beyond(F.col("prefix")) + 1) - 1
+    cheap = F.filter("shared", lambda m: (m["classes"] <= COSTLY_FROM) & (m["at"] < reach))
+    found = kept(found.select("node", "n", "typical", "asked", F.transform(cheap, lambda m: m["member"]).alias("cheap")), "asked")
+    met = found.select(F.explode("cheap").alias("member"), "node", "n", F.lit(0).alias("at"), "typical")
     # A class that found no such number is met by its like at the rarest members of its whole set.
-    met = met.unionByName(_rarest(source, classes, asked.where("asked is null").select("node"), words, prefix))
-    met = kept(met.join(asked.select("node", "typical"), "node"), "met")
+    dense = found.where("asked is null").select("node", "typical")
+    met = kept(met.unionByName(_rarest(source, classes, dense.select("node"), words, prefix).join(dense, "node").select(*met.columns)), "met")
 
     # The first member that a linked pair shares leaves enough members after it in both.
     fits = lambda n, at, m, be: F.ceil((n + m) * percent / (100 + percent)) <= F.least(n - at, m - be)
@@ -236,7 +217,7 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3, key: s
     named = classes.select("node", "least").join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.groupBy("component").agg(F.min("least").alias("component_id"))
     found = kept(named.join(lowest, "component").select("node", "component_id"), "classes")
-    out = rows.drop("window", "text_key").join(found, "node", "left")
+    out = rows.join(found, "node", "left")
     own = F.when(F.col("n") == 0, F.col("key")).otherwise(F.col("component_id"))
     return out.select(F.col("key").alias(key), F.col("n").alias("n_shingles"), own.alias("component_id"))
 
