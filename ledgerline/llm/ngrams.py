@@ -1,10 +1,15 @@
 """Score texts with a word trigram model kept as Elias-Fano tries.
 
-Words are counted over the whole corpus. The most frequent have numbers; all
-others share one, and are told apart by their own counts. Each task gets the
+Words are told apart by 64-bit hashes, however rare they are; the most frequent
+also have short numbers, which only make the shuffle smaller. Each task gets the
 trigrams of some middle words, from all documents: it builds their trie from
 those to learn from and looks up all. A trie level is a monotone sequence, so a
 successor's place among its context's successors takes few bits.
+
+A task sees each trigram of its own in full, but not every count that it needs:
+how often a rare word occurs, and which words follow a middle word that is split
+over tasks, depend on others. Those counts are summed once and sent to the tasks
+that ask for them.
 """
 
 from __future__ import annotations
@@ -21,14 +26,16 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ledgerline.llm.tables import kept
 from ledgerline.llm.text import Block, HashIndex, blocks, hash_spans, hash_words, mix
 
-#: Words with a number of their own.
+#: Words that have a short number in the shuffle; all others are sent as hashes.
 NUMBERED_WORDS = 1 << 17
 #: Tokens that one task gets, about.
-TOKENS_PER_TASK = 2_000_000
+TOKENS_PER_TASK = 1_000_000
 _BITS = 18
 _END = int(hash_words([b"\n"]).view(np.int64)[0])  # no word holds a line break
 #: Steps of log10 probability: 1 / 4096.
 _STEPS = 4096
+#: Place in a byte of its k-th zero bit, from the highest bit on.
+_ZERO_IN_BYTE = np.argsort(np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1), axis=1, kind="stable").astype(np.int64)
 
 
 class EliasFano:
@@ -36,35 +43,81 @@ class EliasFano:
 
     def __init__(self, values: np.ndarray, file):
         self.n = len(values)
-        top = int(values[-1]) + 1 if self.n else 1
-        self.low_bits = max(0, (top // max(1, self.n)).bit_length() - 1)
-        high = np.zeros(self.n + (top >> self.low_bits) + 1, np.uint8)
+        self.top = int(values[-1]) if self.n else -1
+        self.low_bits = max(0, ((self.top + 1) // max(1, self.n)).bit_length() - 1)
+        high = np.zeros(-(-(self.n + (max(self.top, 0) >> self.low_bits) + 1) // 64) * 64, np.uint8)
         high[(values >> self.low_bits) + np.arange(self.n)] = 1
-        low = ((values[:, None] >> np.arange(self.low_bits)) & 1).astype(np.uint8) if self.low_bits else np.empty((self.n, 0), np.uint8)
-        self.parts = []
-        for bits in (high, low.ravel()):
-            packed, at = np.packbits(bits), file.seek(0, 2)
-            packed.tofile(file)
-            file.flush()
-            self.parts.append(np.memmap(file, np.uint8, "r", at, packed.shape) if len(packed) else packed)
-
-    def values(self) -> np.ndarray:
-        high = np.flatnonzero(np.unpackbits(self.parts[0])) - np.arange(self.n)
-        low = np.unpackbits(self.parts[1], count=self.n * self.low_bits).reshape(self.n, self.low_bits)
-        out = high.astype(np.int64) << self.low_bits
-        for bit in range(self.low_bits):
-            out |= low[:, bit].astype(np.int64) << bit
+        low = ((values[:, None] >> np.arange(self.low_bits)[::-1]) & 1).astype(np.uint8)
+        self.high, self.low = self._stored(np.packbits(high), file), self._stored(np.append(np.packbits(low), np.zeros(8, np.uint8)), file)
+        zeros = 64 - np.bitwise_count(self.high.view(np.uint64)).astype(np.int64)
+        self.zeros_before = np.cumsum(zeros) - zeros
+
+    @staticmethod
+    def _stored(packed: np.ndarray, file) -> np.ndarray:
+        at = file.seek(0, 2)
+        at = file.seek(-(-at // 8) * 8)
+        packed.tofile(file)
+        file.flush()
+        return np.memmap(file, np.uint8, "r", at, packed.shape)
+
+    def _up_to(self, high: np.ndarray) -> np.ndarray:
+        """Number of values whose high bits are at most these: the ones before that zero."""
+        word = np.searchsorted(self.zeros_before, high, "right") - 1
+        left = high - self.zeros_before[word]
+        data = self.high.reshape(-1, 8)[word]
+        zeros = 8 - np.bitwise_count(data)
+        before = np.cumsum(zeros, axis=1, dtype=np.uint8) - zeros
+        byte = (before <= left[:, None]).sum(axis=1) - 1
+        row = np.arange(len(high))
+        return word * 64 + byte * 8 + _ZERO_IN_BYTE[data[row, byte], left - before[row, byte]] - high
+
+    def _low(self, place: np.ndarray) -> np.ndarray:
+        if not self.low_bits:
+            return np.zeros(len(place), np.int64)
+        bit = place * self.low_bits
+        window = np.ascontiguousarray(self.low[(bit >> 3)[:, None] + np.arange(8)]).view(">u8")[:, 0].astype(np.uint64)
+        return (window << (bit & 7).astype(np.uint64) >> np.uint64(64 - self.low_bits)).astype(np.int64)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each wanted value, or -1: a binary search among the values with its high bits."""
+        out = np.full(len(wanted), -1)
+        ask = np.flatnonzero((wanted >= 0) & (wanted <= self.top))
+        high, low = wanted[ask] >> self.low_bits, wanted[ask] & ((1 << self.low_bits) - 1)
+        begin, end = np.where(high > 0, self._up_to(np.maximum(high - 1, 0)), 0), self._up_to(high)
+        stop = end.copy()
+        while len(open_ := np.flatnonzero(begin < end)):
+            middle = (begin[open_] + end[open_]) // 2
+            less = self._low(middle) < low[open_]
+            begin[open_], end[open_] = np.where(less, middle + 1, begin[open_]), np.where(less, end[open_], middle)
+        there = np.flatnonzero(begin < stop)
+        there = there[self._low(begin[there]) == low[there]]
+        out[ask[there]] = begin[there]
         return out
 
 
+@dataclass
+class Whole:
+    """Counts over all tasks for contexts that are split: of some successors, and of all together."""
+
+    context: np.ndarray
+    word: np.ndarray
+    count: np.ndarray
+    contexts: np.ndarray
+    total: np.ndarray
+    distinct: np.ndarray
+
+
 class Level:
     """Successors of contexts, with a quantised probability each and one for all others of a context."""
 
-    def __init__(self, context: np.ndarray, word: np.ndarray, count: np.ndarray, lower: np.ndarray, width: int, file):
+    def __init__(self, context: np.ndarray, word: np.ndarray, count: np.ndarray, lower: np.ndarray, width: int, file, whole: Whole | None = None):
         """Sorted by context and word; ``lower`` is each word's probability in the shorter context."""
-        self.contexts, first, size = np.unique(context, return_index=True, return_counts=True)
-        total = np.add.reduceat(count, first) if len(first) else np.empty(0)
-        rank = np.repeat(np.arange(len(first)), size)
+        self.contexts = np.unique(context if whole is None else np.concatenate([context, whole.contexts]))
+        rank = np.searchsorted(self.contexts, context)
+        total, size = np.bincount(rank, count, len(self.contexts)), np.bincount(rank, minlength=len(self.contexts))
+        if whole is not None:
+            at = np.searchsorted(self.contexts, whole.contexts)
+            total[at], size[at] = whole.total, whole.distinct
         p = (count + size[rank] * lower) / (total + size)[rank]
         self.width, self.sequence = width, EliasFano(rank * width + word, file)
         self.code = np.round(-np.log10(p) * _STEPS).astype(np.uint16)
@@ -76,47 +129,46 @@ class Level:
             return np.full(len(word), -1), np.zeros(len(word)), np.zeros(len(word))
         rank = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
         known = self.contexts[rank] == context
-        values, wanted = self.sequence.values(), rank * self.width + word
-        place = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
-        hit = known & (word >= 0) & (values[place] == wanted)
-        return np.where(hit, place, -1), self.code[place] / -_STEPS, np.where(known, self.rest[rank], 0.0)
+        place = self.sequence.find(np.where(known & (word >= 0), rank * self.width + word, -1))
+        code = self.code[place] if len(self.code) else np.zeros(len(place))
+        return place, code / -_STEPS, np.where(known, self.rest[rank], 0.0)
 
 
-def trigram_scores(grams: np.ndarray, learn: np.ndarray, unigram: np.ndarray, whole: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+def trigram_scores(
+    middle: np.ndarray, first: np.ndarray, last: np.ndarray, learn: np.ndarray, unigram: np.ndarray, whole: Whole | None = None
+) -> np.ndarray:
     """log10 probability of the last word of each trigram, learnt from those marked.
 
-    A trigram is packed as middle, first and last word, of ``_BITS`` bits each.
-    ``whole`` has all pairs of middle and last word, and their counts, for middle
+    Words are places in ``unigram``. ``whole`` has the counts of pairs for middle
     words of which only some trigrams are here.
     """
-    mask = (1 << _BITS) - 1
-    split = lambda g: (g >> (2 * _BITS), (g >> _BITS) & mask, g & mask)
-    known, count = np.unique(grams[learn], return_counts=True)
-    middle, first, last = split(known)
+    width = len(unigram)
+    pairs, of_pair = np.unique(middle * width + last, return_inverse=True)
+    grams, back = np.unique(of_pair * width + first, return_inverse=True)
+    count = np.bincount(back, learn, len(grams))
+    of_pair, first = grams // width, grams % width
+    middle, last = pairs[of_pair] // width, pairs[of_pair] % width
+    often = np.bincount(of_pair, count, len(pairs))
+    if whole is not None:
+        often[np.searchsorted(pairs, whole.context * width + whole.word)] = whole.count
+    seen = pairs[often > 0]
     with tempfile.TemporaryFile() as file:
-        pairs = np.unique(middle << _BITS | last)
-        if whole is not None:
-            pairs = np.union1d(pairs, whole[0])
-        of_pair = np.searchsorted(pairs, middle << _BITS | last)
-        often = np.bincount(of_pair, count, len(pairs))
-        if whole is not None:
-            often[np.searchsorted(pairs, whole[0])] = whole[1]
-        two = Level(pairs >> _BITS, pairs & mask, often, unigram[pairs & mask], 1 << _BITS, file)
-        # A successor is stored by its place among those of the middle word alone.
-        begin = np.searchsorted(pairs >> _BITS, middle)
-        three = Level(middle << _BITS | first, of_pair - begin, count, 10.0 ** (two.code[of_pair] / -_STEPS), 1 << _BITS, file)
-        asked, back = np.unique(grams, return_inverse=True)
-        middle, first, last = split(asked)
+        two = Level(seen // width, seen % width, often[often > 0], unigram[seen % width], width, file, whole)
         place, p2, rest2 = two.find(middle, last)
         score = np.where(place >= 0, p2, rest2 + np.log10(unigram[last]))
-        relative = np.where(place >= 0, place - np.searchsorted(pairs >> _BITS, middle), -1)
-        place, p3, rest3 = three.find(middle << _BITS | first, relative)
+        # A successor is stored by its place among those of the middle word alone.
+        relative = np.where(place >= 0, place - np.searchsorted(seen, middle * width), -1)
+        context = middle * width + first
+        learnt = np.flatnonzero(count > 0)
+        learnt = learnt[np.argsort(context[learnt], kind="stable")]
+        three = Level(context[learnt], relative[learnt], count[learnt], 10.0 ** score[learnt], width, file)
+        place, p3, rest3 = three.find(context, relative)
         return np.where(place >= 0, p3, rest3 + score)[back]
 
 
 @dataclass
 class Words:
-    """Counts over the texts to learn from, and the numbered words by hash."""
+    """Counts over the texts to learn from, and the numbered words by hash; the end mark is always one."""
 
     tokens: int
     distinct: int
@@ -125,35 +177,30 @@ class Words:
 
     @property
     def other(self) -> int:
+        """Stands for any word without a number; the next number is the start mark."""
         return len(self.keys)
 
-    def unigram(self) -> np.ndarray:
-        """Smoothed probability of each numbered word, then of all others together; 1 for the start mark."""
-        p = np.append(self.counts, self.tokens - self.counts.sum()) + 1.0
-        return np.append(p / p.sum(), 1.0)
-
-    @property
-    def end_at(self) -> int:
-        return int(np.searchsorted(self.keys, np.uint64(_END & (1 << 64) - 1)))
-
     def parts(self, per_task: int) -> np.ndarray:
         """Parts by the word before it that each middle word is split into, so that no task gets too much."""
-        starts = self.counts[self.end_at] if len(self.counts) else 1
-        return np.append(self.counts, [self.tokens - self.counts.sum(), starts]) // per_task * 4 + 1
+        starts = self.counts[self.keys == np.uint64(_END & (1 << 64) - 1)]
+        return np.concatenate([self.counts, [0], starts]) // per_task * 4 + 1
 
-    def trigrams(self, index: HashIndex, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Middle, first and last word of every trigram, the last one's hash, and the text that each is from."""
+    def trigrams(self, index: HashIndex, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers and hashes of every trigram's middle, first and last word, and the text that each is from."""
         start, end, bounds = block.words()
-        hashed, n = hash_spans(block.data, start, end), len(start) + len(block)
+        n, doc = len(start) + len(block), np.repeat(np.arange(len(block)), np.diff(bounds) + 1)
         own = np.arange(len(start)) + np.repeat(np.arange(len(block)), np.diff(bounds))
-        word, token = np.full(n, self.end_at, np.int64), np.zeros(n, np.uint64)
-        found = index.find(hashed)
-        word[own], token[own] = np.where(found < 0, self.other, found), hashed
+        token = np.full(n, _END, np.int64).view(np.uint64)
+        token[own] = hash_spans(block.data, start, end)
+        word = index.find(token).astype(np.int64)
+        word[word < 0] = self.other
+        words, hashes = (np.stack([np.roll(x, 1), np.roll(x, 2), x], axis=1) for x in (word, token))
         begin = bounds[:-1] + np.arange(len(block))
-        middle, first = np.roll(word, 1), np.roll(word, 2)
-        middle[begin] = first[begin] = self.other + 1
-        first[begin[np.diff(bounds) > 0] + 1] = self.other + 1
-        return middle, first, word, token, np.repeat(np.arange(len(block)), np.diff(bounds) + 1)
+        second = begin[np.diff(bounds) > 0] + 1
+        for table, mark in ((words, self.other + 1), (hashes, 1)):
+            table[begin, :2] = mark
+            table[second, 1] = mark
+        return words, hashes, doc
 
 
 def _count(batches):
@@ -180,64 +227,90 @@ def count_words(texts: DataFrame) -> Words:
     frequent = counts.where((size >= least) | (F.col("word") == _END)) if least is not None else counts.where(F.col("word") == _END)
     found = frequent.toPandas()
     keys = found["word"].to_numpy(np.int64).view(np.uint64)
+    n = found["n"].to_numpy(np.int64)
+    if not len(keys):  # nothing to learn from
+        keys, n = np.array([_END]).view(np.uint64), np.zeros(1, np.int64)
     order = np.argsort(keys)
-    return Words(sum(r["n"] for r in sizes), sum(r["words"] for r in sizes), keys[order], found["n"].to_numpy(np.int64)[order])
+    return Words(sum(r["n"] for r in sizes), sum(r["words"] for r in sizes), keys[order], n[order])
 
 
-def _task(middle: np.ndarray, salt: np.ndarray, tasks: int) -> np.ndarray:
-    return (mix(middle.astype(np.uint64) * np.uint64(1 << 20) + salt.astype(np.uint64)) % np.uint64(tasks)).astype(np.int64)
-
-
-def _count_pairs(batches, shared, per_task: int):
-    """Counts of the words after each middle word that is split."""
-    words: Words = shared.value
-    index, split = HashIndex(words.keys), words.parts(per_task) > 1
-    for batch in batches:
-        for block in blocks(batch.column(0)):
-            middle, _, last, _, _ = words.trigrams(index, block.lowered())
-            pair, count = np.unique((middle << _BITS | last)[split[middle]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair >> _BITS), pa.array(pair), pa.array(count)], ["middle", "pair", "n"])
-
-
-def _whole_pairs(texts: DataFrame, shared, per_task: int, tasks: int) -> DataFrame | None:
-    """For each task, all pairs that start with the split middle words it has a part of; None if no word is split."""
-    parts = shared.value.parts(per_task)
-    routes = [(int(m), int(t)) for m in np.flatnonzero(parts > 1) for t in np.unique(_task(np.full(parts[m], m), np.arange(parts[m]), tasks))]
-    if not routes:
-        return None
-    counts = texts.mapInArrow(partial(_count_pairs, shared=shared, per_task=per_task), "middle long, pair long, n long")
-    counts = counts.groupBy("middle", "pair").agg(F.sum("n").alias("n")).groupBy("middle").agg(F.collect_list(F.struct("pair", "n")).alias("all"))
-    routes = texts.sparkSession.createDataFrame(routes, "middle long, task long")
-    return kept(counts, "pairs").join(F.broadcast(routes), "middle").select("task", F.col("all.pair").alias("pair"), F.col("all.n").alias("n"))
-
-
-class _Deal:
-    """Packs each block's trigrams and unnumbered words by the task that needs them."""
+class _Tasks:
+    """Finds the trigrams of each block and the task that each belongs to."""
 
     def __init__(self, shared, tasks: int, per_task: int):
         self.shared, self.tasks, self.per_task = shared, tasks, per_task
 
-    def __call__(self, batches):
+    def _dealt(self, batches):
         words: Words = self.shared.value
         index, parts = HashIndex(words.keys), words.parts(self.per_task)
         for batch in batches:
             for block in blocks(batch.column(3)):
-                middle, first, word, token, doc = words.trigrams(index, block.lowered())
-                task = _task(middle, mix(first.astype(np.uint64)) % parts[middle].astype(np.uint64), self.tasks)
-                yield from self._rows(batch, block, task, middle << (2 * _BITS) | first << _BITS | word, doc)
-                rare = np.flatnonzero(word == words.other)
-                task = (token[rare] % np.uint64(self.tasks)).astype(np.int64) + self.tasks
-                yield from self._rows(batch, block, task, token[rare].view(np.int64), doc[rare])
-
-    def _rows(self, batch, block, task, values, doc):
-        order = np.argsort(task, kind="stable")
-        cuts = np.flatnonzero(np.diff(task[order])) + 1
-        for part in np.split(order, cuts) if len(order) else []:
-            docs, count = np.unique(doc[part], return_counts=True)
-            at = pa.array(docs + block.first)
-            lists = [pa.array([batch.column(i).take(at).to_pylist()], kind) for i, kind in ((0, pa.list_(pa.int64())), (1, pa.list_(pa.int64())), (2, pa.list_(pa.bool_())))]
-            packed = [pa.array([x.tobytes()], pa.binary()) for x in (count.astype(np.int64), values[part])]
-            yield pa.RecordBatch.from_arrays([pa.array([int(task[part[0]])]), *lists, *packed], ["task", "rows", "ids", "held_out", "counts", "tokens"])
+                word, token, doc = words.trigrams(index, block.lowered())
+                salt = mix(token[:, 1]) % parts[word[:, 0]].astype(np.uint64)
+                task = (mix(token[:, 0] + mix(salt)) % np.uint64(self.tasks)).astype(np.int64)
+                yield batch, block, word, token, doc, task, parts[word[:, 0]] > 1
+
+    def counts(self, batches):
+        """Counts that a task can't know alone: of words without a number (middle -1), and of pairs whose middle word is split."""
+        for batch, block, word, token, doc, task, split in self._dealt(batches):
+            learn = ~np.asarray(batch.column(2).slice(block.first, len(block)).to_numpy(zero_copy_only=False), bool)[doc]
+            for chosen, middle in ((split, word[:, 0]), (word[:, 2] == self.shared.value.other, np.full(len(word), -1))):
+                middle, last, to = middle[chosen], token[chosen, 2], task[chosen]
+                _, at, back = np.unique(mix(last + mix((middle + 1 << 40 | to).astype(np.uint64))), return_index=True, return_inverse=True)
+                columns = [middle[at], last[at].view(np.int64), to[at], np.bincount(back, learn[chosen], len(at)).astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["middle", "last", "task", "n"])
+
+    def trigrams(self, batches):
+        """One row for each block and task: the texts, how many trigrams each has, and these in packed form."""
+        for batch, block, word, token, doc, task, _ in self._dealt(batches):
+            order = np.argsort(task, kind="stable")
+            word, token, doc, task = word[order], token[order], doc[order], task[order]
+            run = np.flatnonzero(np.append(True, (np.diff(task) != 0) | (np.diff(doc) != 0)))
+            cut = np.flatnonzero(np.append(True, np.diff(task[run]) != 0))
+            size, tokens = np.diff(np.append(run, len(task))), np.append(run[cut], len(task))
+            unnumbered = word == self.shared.value.other
+            hashes = np.append(0, np.cumsum(unnumbered.sum(axis=1)))[tokens]
+            packed = word[:, 0] << 2 * _BITS | word[:, 1] << _BITS | word[:, 2]
+            at, bounds = pa.array(doc[run] + block.first), np.append(cut, len(run))
+            lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), batch.column(i).take(at)) for i in range(3)]
+            binary = [
+                pa.array([values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
+                for values, ends in ((size, bounds), (packed, tokens), (token[unnumbered], hashes))
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(task[run[cut]]), *lists, *binary], ["task", "rows", "ids", "held_out", "counts", "tokens", "hashes"])
+
+
+def _score(group: pd.DataFrame, counts: pd.DataFrame, shared, split: pd.DataFrame) -> pd.DataFrame:
+    """Sums over each text's trigrams in one task."""
+    words: Words = shared.value
+    if not len(group):
+        return pd.DataFrame({name: [] for name in ("row", "id", "held_out", "n", "known", "base", "better")})
+    size, packed, hashes = (np.frombuffer(b"".join(group[c]), kind) for c, kind in (("counts", np.int64), ("tokens", np.int64), ("hashes", np.uint64)))
+    flat = lambda name: np.concatenate([np.asarray(x) for x in group[name]])
+    held, mask = flat("held_out").astype(bool), (1 << _BITS) - 1
+    word = np.stack([packed >> 2 * _BITS, packed >> _BITS & mask, packed & mask], axis=1)
+    # Words without a number get one that holds in this task only.
+    names, number = np.unique(hashes, return_inverse=True)
+    word[word == words.other] = words.other + 2 + number
+
+    middle, last, n = (counts[c].to_numpy(np.int64) for c in ("middle", "last", "n"))
+    last, rare = last.view(np.uint64), middle < 0
+    seen = np.concatenate([words.counts, np.zeros(2 + len(names), np.int64)])
+    seen[words.other + 2 + np.searchsorted(names, last[rare])] = n[rare]
+    unigram = (seen + 1) / (words.tokens + words.distinct + 1)
+    whole = None
+    if not rare.all():
+        last, here = last[~rare], split[split["middle"].isin(middle)]
+        found = HashIndex(words.keys).find(last)
+        last = np.where(found >= 0, found, words.other + 2 + np.searchsorted(names, last))
+        whole = Whole(middle[~rare], last, n[~rare], *(here[c].to_numpy(np.int64) for c in ("middle", "total", "distinct")))
+
+    first, last = np.cumsum(size) - size, word[:, 2]
+    add = lambda x: np.add.reduceat(x, first)
+    better = trigram_scores(*word.T, np.repeat(~held, size), unigram, whole)
+    ids = pd.array([None if x is None or x != x else int(x) for part in group["ids"] for x in part], "Int64")
+    sums = {"known": add((seen[last] > 0).astype(np.int64)), "base": add(np.log10(unigram[last])), "better": add(better)}
+    return pd.DataFrame({"row": flat("rows"), "id": ids, "held_out": held, "n": size, **sums})
 
 
 def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -245,52 +318,26 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
 
     Words are lower-cased; every text ends with an end token, which is all that
     a null one has. ``base_score`` uses add-one unigrams, ``score`` the trigram
-    model; ``n_known`` counts tokens that the texts to learn from have.
+    model, which falls back on them; ``n_known`` counts tokens that the texts to
+    learn from have.
     """
     spark = docs.sparkSession
-    texts, per_task = docs.where(~held_out).select(F.col(text).cast("string")), TOKENS_PER_TASK
-    words = count_words(texts)
+    words = count_words(docs.where(~held_out).select(F.col(text).cast("string")))
     shared = spark.sparkContext.broadcast(words)
-    unigram, tasks = words.unigram(), max(1, -(-words.tokens // per_task))
-    numbered, total = words.counts, words.tokens + words.distinct + 1
-    rare_total = words.tokens - numbered.sum() + words.distinct - len(numbered) + 1
-
-    def score(group: pd.DataFrame, pairs: pd.DataFrame | None = None) -> pd.DataFrame:
-        if not len(group):
-            return pd.DataFrame({name: [] for name in ("row", "id", "held_out", "n", "known", "base", "better")})
-        whole = None
-        if pairs is not None and len(pairs):
-            whole = tuple(np.concatenate(pairs[name].to_list()) for name in ("pair", "n"))
-        counts = np.frombuffer(b"".join(group["counts"]), np.int64)
-        tokens = np.frombuffer(b"".join(group["tokens"]), np.int64)
-        flat = lambda name: np.concatenate([np.asarray(x) for x in group[name]])
-        held = flat("held_out").astype(bool)
-        learn, first = np.repeat(~held, counts), np.cumsum(counts) - counts
-        add = lambda x: np.add.reduceat(x, first)
-        if group["task"].iloc[0] < tasks:
-            last = tokens & ((1 << _BITS) - 1)
-            own = last < len(numbered)
-            seen = numbered[np.where(own, last, 0)] if len(numbered) else np.zeros(len(last))
-            base, better = np.where(own, np.log10((seen + 1) / total), 0.0), trigram_scores(tokens, learn, unigram, whole)
-            known, n = own, counts
-        else:
-            distinct, back = np.unique(tokens, return_inverse=True)
-            seen = np.bincount(back, learn, len(distinct))[back]
-            base, better = np.log10((seen + 1) / total), np.log10((seen + 1) / rare_total)
-            known, n = seen > 0, np.zeros_like(counts)
-        ids = pd.array([None if x is None or x != x else int(x) for part in group["ids"] for x in part], "Int64")
-        return pd.DataFrame(
-            {"row": flat("rows"), "id": ids, "held_out": held, "n": n, "known": add(known.astype(np.int64)), "base": add(base), "better": add(better)}
-        )
-
+    tasks = _Tasks(shared, max(1, -(-words.tokens // TOKENS_PER_TASK)), TOKENS_PER_TASK)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("id"), held_out.alias("held_out"), F.col(text).cast("string").alias("text"))
-    dealt = rows.mapInArrow(_Deal(shared, tasks, per_task), "task long, rows array<long>, ids array<long>, held_out array<boolean>, counts binary, tokens binary")
-    scores = "row long, id long, held_out boolean, n long, known long, base double, better double"
-    whole = _whole_pairs(texts, shared, per_task, tasks)
-    if whole is None:
-        parts = dealt.groupBy("task").applyInPandas(lambda group: score(group), scores)
-    else:
-        parts = dealt.groupBy("task").cogroup(whole.groupBy("task")).applyInPandas(lambda group, pairs: score(group, pairs), scores)
+
+    asked = rows.mapInArrow(tasks.counts, "middle long, last long, task long, n long")
+    asked = kept(asked.groupBy("middle", "last").agg(F.sum("n").alias("n"), F.collect_set("task").alias("tasks")), "asked")
+    # Only numbered words are split, so these rows are few.
+    split = asked.where("middle >= 0 and n > 0").groupBy("middle").agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).toPandas()
+    counts = asked.select(F.explode("tasks").alias("task"), "middle", "last", "n")
+
+    dealt = rows.mapInArrow(tasks.trigrams, "task long, rows array<long>, ids array<long>, held_out array<boolean>, counts binary, tokens binary, hashes binary")
+    parts = dealt.groupBy("task").cogroup(counts.groupBy("task")).applyInPandas(
+        lambda group, counts: _score(group, counts, shared, split),
+        "row long, id long, held_out boolean, n long, known long, base double, better double",
+    )
     return parts.groupBy("row").agg(
         F.max("id").alias(key),
         F.max("held_out").alias("held_out"),

@@ -76,21 +76,25 @@ def test_toxicity_of_held_out_documents(spark, data_root, odd_docs, no_docs):
     assert toxicity.score_toxicity(odd_docs, toxicity.fit_toxicity(no_docs, labels), ["doc_id"]).count() == 11
 
 
-def test_elias_fano_restores_its_values(tmp_path):
+def test_elias_fano_finds_its_values_and_no_others(tmp_path):
     values = np.sort(np.random.default_rng(1).integers(0, 1 << 40, 5000))
     with open(tmp_path / "level", "w+b") as file:
-        assert (ngrams.EliasFano(values, file).values() == values).all()
+        sequence = ngrams.EliasFano(values, file)
+        assert (values[sequence.find(values)] == values).all()
+        others = np.setdiff1d(np.concatenate([values + 1, values - 1, [0, 1 << 41, -1]]), values)
+        assert (sequence.find(others) == -1).all()
+        dense = ngrams.EliasFano(np.arange(300), file)
+        assert (dense.find(np.arange(-1, 301)) == [-1, *range(300), -1]).all()
 
 
 def test_trigram_probabilities_add_up():
-    rng, bits = np.random.default_rng(2), ngrams._BITS
-    pack = lambda v, u, w: (v << 2 * bits) | (u << bits) | w
-    seen = pack(rng.integers(0, 5, 400), rng.integers(0, 5, 400), rng.integers(0, 5, 400) ** 2 // 4)
+    rng = np.random.default_rng(2)
+    seen = np.stack([rng.integers(0, 5, 400), rng.integers(0, 5, 400), rng.integers(0, 5, 400) ** 2 // 4])
     unigram = np.array([0.3, 0.3, 0.2, 0.1, 0.1])
     for v, u in ((0, 1), (4, 4)):
-        asked = pack(np.full(5, v), np.full(5, u), np.arange(5))
-        both = np.concatenate([seen, asked])
-        score = ngrams.trigram_scores(both, np.arange(len(both)) < len(seen), unigram)[-5:]
+        asked = np.stack([np.full(5, v), np.full(5, u), np.arange(5)])
+        both = np.concatenate([seen, asked], axis=1)
+        score = ngrams.trigram_scores(*both, np.arange(405) < 400, unigram)[-5:]
         assert abs((10.0**score).sum() - 1) < 0.01
 
 
@@ -111,6 +115,40 @@ def test_scores_against_plain_counts(odd_docs, no_docs):
     assert ngrams.score_texts(no_docs, F.lit(False)).count() == 0
 
 
+def plain_trigram_score(learnt, tokens):
+    """The smoothed trigram model over dictionaries of counts."""
+    one, two, three = Counter(), Counter(), Counter()
+    for text in learnt:
+        padded = ["<", "<", *text]
+        one.update(text)
+        two.update(zip(padded[1:], text))
+        three.update(zip(padded, padded[1:], text))
+
+    def smoothed(counts, context, word, lower):
+        after = {k[-1]: n for k, n in counts.items() if k[:-1] == context}
+        return (after.get(word, 0) + len(after) * lower) / (sum(after.values()) + len(after)) if after else lower
+
+    padded, score = ["<", "<", *tokens], 0.0
+    for a, b, word in zip(padded, padded[1:], tokens):
+        p = (one[word] + 1) / (sum(one.values()) + len(one) + 1)
+        score += math.log10(smoothed(three, (a, b), word, smoothed(two, (b,), word, p)))
+    return score
+
+
+def test_scores_equal_a_plain_trigram_model_however_few_words_have_numbers(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    texts = {i: " ".join(f"w{k}" for k in rng.integers(0, 15, 20) ** 2 // 15) + f" only{i % 7}" for i in range(40)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    tokens = {i: [*t.split(), None] for i, t in texts.items()}
+    learnt = [t for i, t in tokens.items() if i % 5]
+    expected = [plain_trigram_score(learnt, tokens[i]) for i in sorted(tokens)]
+    for numbered, per_task in ((1 << 17, 1_000_000), (4, 60), (0, 100)):
+        monkeypatch.setattr(ngrams, "NUMBERED_WORDS", numbered)
+        monkeypatch.setattr(ngrams, "TOKENS_PER_TASK", per_task)
+        found = ngrams.score_texts(docs, F.col("doc_id") % 5 == 0).orderBy("doc_id").toPandas()
+        assert np.allclose(found["score"], expected, atol=22 * 2 / ngrams._STEPS)
+
+
 def test_licence_places_and_labels(spark, odd_docs):
     rows = [
         (1, "Released under the MIT License. And again: under the MIT license!"),
