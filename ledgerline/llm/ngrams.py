@@ -30,14 +30,26 @@ from ledgerline.llm.text import Block, HashIndex, blocks, hash_spans, hash_words
 NUMBERED_WORDS = 1 << 17
 #: Tokens that one task gets, about.
 TOKENS_PER_TASK = 1_000_000
-_BITS = 18
 _END = int(hash_words([b"\n"]).view(np.int64)[0])  # no word holds a line break
 #: Steps of log10 probability: 1 / 4096.
 _STEPS = 4096
+#: Values looked up at once.
+_AT_ONCE = 1 << 17
 #: Place in a byte of its k-th zero bit, from the highest bit on.
 _ZERO_IN_BYTE = np.argsort(np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1), axis=1, kind="stable").astype(np.int64)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte: all lowest bytes first, all highest, often zero, last."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: type, n: int) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    flat = np.frombuffer(pa.decompress(data, n * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(flat.reshape(size, n).T).view(kind)[:, 0] if n else np.empty(0, kind)
+
+
 class EliasFano:
     """A monotone sequence: low bits packed, high bits as gaps in unary, in a memory-mapped file."""
 
@@ -47,7 +59,9 @@ class EliasFano:
         self.low_bits = max(0, ((self.top + 1) // max(1, self.n)).bit_length() - 1)
         high = np.zeros(-(-(self.n + (max(self.top, 0) >> self.low_bits) + 1) // 64) * 64, np.uint8)
         high[(values >> self.low_bits) + np.arange(self.n)] = 1
-        low = ((values[:, None] >> np.arange(self.low_bits)[::-1]) & 1).astype(np.uint8)
+        low = np.empty((self.n, self.low_bits), np.uint8)
+        for bit in range(self.low_bits):
+            low[:, self.low_bits - 1 - bit] = values >> bit & 1
         self.high, self.low = self._stored(np.packbits(high), file), self._stored(np.append(np.packbits(low), np.zeros(8, np.uint8)), file)
         zeros = 64 - np.bitwise_count(self.high.view(np.uint64)).astype(np.int64)
         self.zeros_before = np.cumsum(zeros) - zeros
@@ -79,7 +93,12 @@ class EliasFano:
         return (window << (bit & 7).astype(np.uint64) >> np.uint64(64 - self.low_bits)).astype(np.int64)
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
-        """The place of each wanted value, or -1: a binary search among the values with its high bits."""
+        """The place of each wanted value, or -1."""
+        pieces = [self._find(wanted[i : i + _AT_ONCE]) for i in range(0, len(wanted), _AT_ONCE)]
+        return np.concatenate([np.empty(0, np.int64), *pieces])
+
+    def _find(self, wanted: np.ndarray) -> np.ndarray:
+        """A binary search among the values with the same high bits."""
         out = np.full(len(wanted), -1)
         ask = np.flatnonzero((wanted >= 0) & (wanted <= self.top))
         high, low = wanted[ask] >> self.low_bits, wanted[ask] & ((1 << self.low_bits) - 1)
@@ -168,11 +187,16 @@ def trigram_scores(
 
 @dataclass
 class Words:
-    """Counts over the texts to learn from, and the numbered words by hash; the end mark is always one."""
+    """Counts over the texts to learn from, and the numbered words, the end mark always among them.
+
+    Numbers follow frequency, so that most are small. ``keys`` are the sorted
+    hashes, ``numbers`` those of the same words, and ``counts`` go by number.
+    """
 
     tokens: int
     distinct: int
     keys: np.ndarray
+    numbers: np.ndarray
     counts: np.ndarray
 
     @property
@@ -182,8 +206,12 @@ class Words:
 
     def parts(self, per_task: int) -> np.ndarray:
         """Parts by the word before it that each middle word is split into, so that no task gets too much."""
-        starts = self.counts[self.keys == np.uint64(_END & (1 << 64) - 1)]
-        return np.concatenate([self.counts, [0], starts]) // per_task * 4 + 1
+        starts = self.counts[self.find(HashIndex(self.keys), np.array([_END]).view(np.uint64))]
+        return np.concatenate([self.counts, [0], starts]) // (2 * per_task) * 4 + 1
+
+    def find(self, index: HashIndex, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word; that of all others if it has none."""
+        return np.append(self.numbers, self.other)[index.find(hashes)]
 
     def trigrams(self, index: HashIndex, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Numbers and hashes of every trigram's middle, first and last word, and the text that each is from."""
@@ -192,8 +220,7 @@ class Words:
         own = np.arange(len(start)) + np.repeat(np.arange(len(block)), np.diff(bounds))
         token = np.full(n, _END, np.int64).view(np.uint64)
         token[own] = hash_spans(block.data, start, end)
-        word = index.find(token).astype(np.int64)
-        word[word < 0] = self.other
+        word = self.find(index, token)
         words, hashes = (np.stack([np.roll(x, 1), np.roll(x, 2), x], axis=1) for x in (word, token))
         begin = bounds[:-1] + np.arange(len(block))
         second = begin[np.diff(bounds) > 0] + 1
@@ -230,8 +257,12 @@ def count_words(texts: DataFrame) -> Words:
     n = found["n"].to_numpy(np.int64)
     if not len(keys):  # nothing to learn from
         keys, n = np.array([_END]).view(np.uint64), np.zeros(1, np.int64)
-    order = np.argsort(keys)
-    return Words(sum(r["n"] for r in sizes), sum(r["words"] for r in sizes), keys[order], n[order])
+    often = np.lexsort([keys, -n])
+    order = np.argsort(keys[often])
+    return Words(sum(r["n"] for r in sizes), sum(r["words"] for r in sizes), keys[often][order], order, n[often])
+
+
+_DEALT = "task long, row long, keys array<long>, texts binary, counts binary, middle binary, first binary, last binary, hashes binary, sizes array<long>"
 
 
 class _Tasks:
@@ -261,34 +292,49 @@ class _Tasks:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["middle", "last", "task", "n"])
 
     def trigrams(self, batches):
-        """One row for each block and task: the texts, how many trigrams each has, and these in packed form."""
+        """One row for each block and task: the texts, how many trigrams each has, and these in packed form.
+
+        A text is its row's distance from ``row``, then a bit each for whether its
+        first trigram is here and for being held out. Its key comes with the first trigram.
+        """
         for batch, block, word, token, doc, task, _ in self._dealt(batches):
+            row, key, held = (batch.column(i).slice(block.first, len(block)) for i in range(3))
+            row, held = row.to_numpy(), np.asarray(held.to_numpy(zero_copy_only=False), bool)
+            begins = np.append(True, np.diff(doc) != 0)
             order = np.argsort(task, kind="stable")
-            word, token, doc, task = word[order], token[order], doc[order], task[order]
+            word, token, doc, task, begins = word[order], token[order], doc[order], task[order], begins[order]
             run = np.flatnonzero(np.append(True, (np.diff(task) != 0) | (np.diff(doc) != 0)))
             cut = np.flatnonzero(np.append(True, np.diff(task[run]) != 0))
-            size, tokens = np.diff(np.append(run, len(task))), np.append(run[cut], len(task))
+            bounds, tokens = np.append(cut, len(run)), np.append(run[cut], len(task))
             unnumbered = word == self.shared.value.other
-            hashes = np.append(0, np.cumsum(unnumbered.sum(axis=1)))[tokens]
-            packed = word[:, 0] << 2 * _BITS | word[:, 1] << _BITS | word[:, 2]
-            at, bounds = pa.array(doc[run] + block.first), np.append(cut, len(run))
-            lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), batch.column(i).take(at)) for i in range(3)]
-            binary = [
-                pa.array([values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
-                for values, ends in ((size, bounds), (packed, tokens), (token[unnumbered], hashes))
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(task[run[cut]]), *lists, *binary], ["task", "rows", "ids", "held_out", "counts", "tokens", "hashes"])
+            ends = lambda marked: np.append(0, np.cumsum(marked))[tokens]
+            text = (row[doc[run]] - row[0]) << 2 | begins[run].astype(np.int64) << 1 | held[doc[run]]
+            columns = {
+                "task": pa.array(task[run[cut]]),
+                "row": pa.array(np.full(len(cut), row[0])),
+                "keys": pa.ListArray.from_arrays(pa.array(ends(begins), pa.int32()), key.take(pa.array(doc[begins]))),
+            }
+            for name, values, at in (
+                ("texts", text, bounds),
+                ("counts", np.diff(np.append(run, len(task))), bounds),
+                *((place, np.ascontiguousarray(word[:, i]).astype(np.int32), tokens) for i, place in enumerate(("middle", "first", "last"))),
+                ("hashes", token[unnumbered], ends(unnumbered.sum(axis=1))),
+            ):
+                columns[name] = pa.array([_packed(values[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())
+            columns["sizes"] = pa.array(np.stack([np.diff(x) for x in (bounds, tokens, ends(unnumbered.sum(axis=1)))], axis=1).tolist(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_pydict(columns)
 
 
 def _score(group: pd.DataFrame, counts: pd.DataFrame, shared, split: pd.DataFrame) -> pd.DataFrame:
     """Sums over each text's trigrams in one task."""
     words: Words = shared.value
     if not len(group):
-        return pd.DataFrame({name: [] for name in ("row", "id", "held_out", "n", "known", "base", "better")})
-    size, packed, hashes = (np.frombuffer(b"".join(group[c]), kind) for c, kind in (("counts", np.int64), ("tokens", np.int64), ("hashes", np.uint64)))
-    flat = lambda name: np.concatenate([np.asarray(x) for x in group[name]])
-    held, mask = flat("held_out").astype(bool), (1 << _BITS) - 1
-    word = np.stack([packed >> 2 * _BITS, packed >> _BITS & mask, packed & mask], axis=1)
+        return pd.DataFrame({name: [] for name in ("row", "id", "n", "known", "base", "better", "held_out")})
+    sizes = np.stack(group["sizes"].to_list())
+    flat = lambda name, kind, which: np.concatenate([_unpacked(x, kind, n) for x, n in zip(group[name], sizes[:, which], strict=True)])
+    text, size, hashes = flat("texts", np.int64, 0), flat("counts", np.int64, 0), flat("hashes", np.uint64, 2)
+    word = np.stack([flat(name, np.int32, 1) for name in ("middle", "first", "last")], axis=1).astype(np.int64)
+    held = text & 1 > 0
     # Words without a number get one that holds in this task only.
     names, number = np.unique(hashes, return_inverse=True)
     word[word == words.other] = words.other + 2 + number
@@ -301,16 +347,19 @@ def _score(group: pd.DataFrame, counts: pd.DataFrame, shared, split: pd.DataFram
     whole = None
     if not rare.all():
         last, here = last[~rare], split[split["middle"].isin(middle)]
-        found = HashIndex(words.keys).find(last)
-        last = np.where(found >= 0, found, words.other + 2 + np.searchsorted(names, last))
+        found = words.find(HashIndex(words.keys), last)
+        last = np.where(found < words.other, found, words.other + 2 + np.searchsorted(names, last))
         whole = Whole(middle[~rare], last, n[~rare], *(here[c].to_numpy(np.int64) for c in ("middle", "total", "distinct")))
 
     first, last = np.cumsum(size) - size, word[:, 2]
     add = lambda x: np.add.reduceat(x, first)
     better = trigram_scores(*word.T, np.repeat(~held, size), unigram, whole)
-    ids = pd.array([None if x is None or x != x else int(x) for part in group["ids"] for x in part], "Int64")
+    ids = pd.array(np.zeros(len(text), np.int64), "Int64")
+    ids[:] = pd.NA
+    ids[np.flatnonzero(text & 2)] = pd.array([None if x is None or x != x else int(x) for part in group["keys"] for x in part], "Int64")
     sums = {"known": add((seen[last] > 0).astype(np.int64)), "base": add(np.log10(unigram[last])), "better": add(better)}
-    return pd.DataFrame({"row": flat("rows"), "id": ids, "held_out": held, "n": size, **sums})
+    row = np.repeat(group["row"].to_numpy(np.int64), sizes[:, 0]) + (text >> 2)
+    return pd.DataFrame({"row": row, "id": ids, "n": size, **sums, "held_out": held})
 
 
 def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -333,10 +382,10 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     split = asked.where("middle >= 0 and n > 0").groupBy("middle").agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).toPandas()
     counts = asked.select(F.explode("tasks").alias("task"), "middle", "last", "n")
 
-    dealt = rows.mapInArrow(tasks.trigrams, "task long, rows array<long>, ids array<long>, held_out array<boolean>, counts binary, tokens binary, hashes binary")
+    dealt = rows.mapInArrow(tasks.trigrams, _DEALT)
     parts = dealt.groupBy("task").cogroup(counts.groupBy("task")).applyInPandas(
         lambda group, counts: _score(group, counts, shared, split),
-        "row long, id long, held_out boolean, n long, known long, base double, better double",
+        "row long, id long, n long, known long, base double, better double, held_out boolean",
     )
     return parts.groupBy("row").agg(
         F.max("id").alias(key),

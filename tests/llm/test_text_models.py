@@ -142,7 +142,7 @@ def test_scores_equal_a_plain_trigram_model_however_few_words_have_numbers(spark
     tokens = {i: [*t.split(), None] for i, t in texts.items()}
     learnt = [t for i, t in tokens.items() if i % 5]
     expected = [plain_trigram_score(learnt, tokens[i]) for i in sorted(tokens)]
-    for numbered, per_task in ((1 << 17, 1_000_000), (4, 60), (0, 100)):
+    for numbered, per_task in ((1 << 17, 1_000_000), (4, 30), (0, 10)):
         monkeypatch.setattr(ngrams, "NUMBERED_WORDS", numbered)
         monkeypatch.setattr(ngrams, "TOKENS_PER_TASK", per_task)
         found = ngrams.score_texts(docs, F.col("doc_id") % 5 == 0).orderBy("doc_id").toPandas()
@@ -189,7 +189,7 @@ def test_scores_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     scores = lambda: [r["score"] for r in ngrams.score_texts(docs, F.col("doc_id") % 5 == 0).orderBy("doc_id").collect()]
     one = scores()
-    monkeypatch.setattr(ngrams, "TOKENS_PER_TASK", 100)
+    monkeypatch.setattr(ngrams, "TOKENS_PER_TASK", 50)
     assert np.allclose(one, scores(), atol=1e-6)
 
 
