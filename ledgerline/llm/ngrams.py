@@ -29,7 +29,7 @@ from ledgerline.llm.text import Block, HashIndex, blocks, hash_spans, hash_words
 #: Words that have a short number in the shuffle; all others are sent as hashes.
 NUMBERED_WORDS = 1 << 17
 #: Tokens that one task gets, about.
-TOKENS_PER_TASK = 1_000_000
+TOKENS_PER_TASK = 500_000
 _END = int(hash_words([b"\n"]).view(np.int64)[0])  # no word holds a line break
 #: Steps of log10 probability: 1 / 4096.
 _STEPS = 4096
