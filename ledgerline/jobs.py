@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.incremental import require_rows
-from ledgerline.plans import analytics, features, history, identity, latest, marts, models, orchestrate, publish, quality, staging, topic
+from ledgerline.plans import analytics, features, history, identity, latest, marts, models, orchestrate, privacy, publish, quality, staging, topic
 from ledgerline.plans import landing as upkeep
 from ledgerline.plans.raw import parse_landing, raw_transactions, raw_transactions_rejects, rejects_from_parsed
 from ledgerline.plans.refresh import (
@@ -35,7 +35,7 @@ from ledgerline.sources.tables import read_landing, read_table, table_path, visi
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming import ingest, monitors
 
-from ledgerline.defaults import GROUP_JOINED_AT, LOAD_TIME, MISSED_RUNS, ORCHESTRATED_RUN_AT, PREVIOUS_AS_OF, REPAIRED_AT
+from ledgerline.defaults import GROUP_JOINED_AT, LOAD_TIME, MISSED_RUNS, ORCHESTRATED_RUN_AT, PREVIOUS_AS_OF, REPAIRED_AT, TRIAL_SECRET
 
 
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,17 +306,33 @@ def dim_merchant_insert_new_null_aware_job(spark: SparkSession, data_dir: str, p
     return _dim_merchant_insert(spark, data_dir, previous_as_of, null_aware=True)
 
 
-def fct_transactions_insert_new_job(
-    spark: SparkSession, data_dir: str, previous_as_of: str = PREVIOUS_AS_OF, load_time: str = LOAD_TIME
-) -> DataFrame:
-    """Insert-only fact refresh; dimensions are written before the fact reads them."""
-    models = _incremental_marts(spark, data_dir, previous_as_of, load_time)
+def _insert_facts(spark: SparkSession, models: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store the dimensions, then append to the stored facts; returns customers, and facts before and after."""
     warehouse = Warehouse(spark, work_dir(spark, "fct-insert"), register=False)
     dim_customer = warehouse.replace("dim_customer", models["dim_customer"])
     dim_merchant = warehouse.replace("dim_merchant", models["dim_merchant"])
     previous = warehouse.replace("fct_transactions", models["before"]["fct_transactions"])
     new_rows = marts.fct_new_rows(previous, models["stg_transactions"], dim_customer, dim_merchant)
-    return warehouse.append("fct_transactions", new_rows)
+    return dim_customer, previous, warehouse.append("fct_transactions", new_rows)
+
+
+def fct_transactions_insert_new_job(
+    spark: SparkSession, data_dir: str, previous_as_of: str = PREVIOUS_AS_OF, load_time: str = LOAD_TIME
+) -> DataFrame:
+    """Insert-only fact refresh; dimensions are written before the fact reads them."""
+    return _insert_facts(spark, _incremental_marts(spark, data_dir, previous_as_of, load_time))[-1]
+
+
+def publish_fraud_summary_changes_job(
+    spark: SparkSession, data_dir: str, previous_as_of: str = PREVIOUS_AS_OF, load_time: str = LOAD_TIME
+) -> DataFrame:
+    """Send the fraud summaries that one incremental refresh changed, as JSON keyed by customer; returns them."""
+    models = _incremental_marts(spark, data_dir, previous_as_of, load_time)
+    dim_customer, before, after = _insert_facts(spark, models)
+    changes = marts.fraud_summary_changes((models["before"]["dim_customer"], before), (dim_customer, after))
+    changes = _write_version(spark, "summary-changes", "fraud_summary_changes", changes)
+    publish.write_records(publish.changes_as_json(changes), work_dir(spark, "outgoing-summaries"))
+    return changes
 
 
 def rebuild_marts_from_staging_job(
@@ -506,6 +522,18 @@ def shared_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFram
     return identity.shared_identity_clusters(rows.checkpoint())
 
 
+def fraud_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by how closely shared devices and IP addresses tie them to known fraud."""
+    _ensure_checkpoint_dir(spark)
+    rows = latest.latest_transactions(raw_transactions(landing(spark, data_dir)), ["customer_id", "device_id", "ip_address", "is_fraud"])
+    return identity.fraud_exposure(rows.checkpoint())
+
+
+def pseudonymised_transactions_job(spark: SparkSession, data_dir: str, secret: str = TRIAL_SECRET) -> DataFrame:
+    """Current transactions for analysts, with keyed tokens in place of customers, e-mail addresses, devices and IP addresses."""
+    return privacy.pseudonymised_transactions(raw_transactions(landing(spark, data_dir)), secret)
+
+
 def point_in_time_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table for fraud models: what was known of each transaction's customer when it was made."""
     _ensure_checkpoint_dir(spark)

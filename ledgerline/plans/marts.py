@@ -9,6 +9,8 @@ insert-only, so the first stored version wins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -146,7 +148,7 @@ def _fact_totals(fct: DataFrame, key: Column) -> DataFrame:
     )
 
 
-def _summarise(dim_keys: DataFrame, totals: DataFrame, multiplicity: Column) -> DataFrame:
+def _summarise(dim_keys: DataFrame, totals: DataFrame, multiplicity: Column, also: Sequence[str] = ()) -> DataFrame:
     joined = dim_keys.join(totals, dim_keys["customer_id"] == totals["k"], "left")
     return joined.select(
         F.col("customer_id"),
@@ -154,10 +156,11 @@ def _summarise(dim_keys: DataFrame, totals: DataFrame, multiplicity: Column) ->
         F.coalesce(F.col("n_fraud") * multiplicity, F.lit(0)).cast("bigint").alias("total_fraud"),
         F.try_divide(F.col("score_sum").cast("double"), F.col("score_n")).alias("avg_fraud_score"),
         F.col("last_ts").alias("last_transaction_date"),
-    ).select(*SUMMARY_COLUMNS)
+        *also,
+    ).select(*SUMMARY_COLUMNS, *also)
 
 
-def customer_fraud_summary(dim_customer: DataFrame, fct_transactions: DataFrame) -> DataFrame:
+def customer_fraud_summary(dim_customer: DataFrame, fct_transactions: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Per dimension customer id: transactions, fraud count, mean score, latest event time.
 
     Equivalent to joining every dimension row to its facts and grouping by
@@ -165,10 +168,29 @@ def customer_fraud_summary(dim_customer: DataFrame, fct_transactions: DataFrame)
     reduced to (key, rows), so a heavy customer never fans out through the
     join. A key held by two dimension rows counts each fact twice, exactly as
     the row-level join would; the mean and the maximum are unaffected.
+    ``also`` names totals to keep beside the summary's own columns.
     """
     dim_keys = dim_customer.groupBy("customer_id").agg(F.count(F.lit(1)).alias("dim_rows"))
     totals = _fact_totals(fct_transactions, F.col("customer_id"))
-    return _summarise(dim_keys, totals, F.col("dim_rows"))
+    return _summarise(dim_keys, totals, F.col("dim_rows"), also)
+
+
+def fraud_summary_changes(before: tuple[DataFrame, DataFrame], after: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Customers whose fraud summary is new or differs between two states of (dimension, fact).
+
+    Means are compared as fractions: the same mean over more transactions can
+    differ in its last digits as a floating-point number, and is no change.
+    """
+    exact = ("score_sum", "score_n")
+    old, new = (customer_fraud_summary(*state, exact).alias(name) for state, name in ((before, "old"), (after, "new")))
+    joined = new.join(old.withColumn("known", F.lit(True)), F.col("new.customer_id").eqNullSafe(F.col("old.customer_id")), "left")
+    n = lambda side: F.coalesce(F.col(f"{side}.score_n"), F.lit(0))
+    same = (F.col("new.score_sum") * n("old")).eqNullSafe(F.col("old.score_sum") * n("new"))
+    for column in ("total_transactions", "total_fraud", "last_transaction_date"):
+        same = same & F.col(f"new.{column}").eqNullSafe(F.col(f"old.{column}"))
+    change = F.when(F.col("known").isNull(), "new").when(~same, "changed")
+    rest = [F.col(f"new.{c}") for c in SUMMARY_COLUMNS if c != "customer_id"]
+    return joined.select("new.customer_id", change.alias("change"), *rest).where("change is not null")
 
 
 def customer_fraud_summary_true_counts(dim_customer: DataFrame, stg_transactions: DataFrame) -> DataFrame:

@@ -27,6 +27,11 @@ def transactions_as_json(stg_transactions: DataFrame) -> DataFrame:
     )
 
 
+def changes_as_json(changes: DataFrame) -> DataFrame:
+    """Records keyed by customer id, so that a compacted topic keeps each customer's latest summary."""
+    return changes.select(F.col("customer_id").cast("string").cast("binary").alias("key"), encode_json(changes.columns).alias("value"))
+
+
 def write_records(records: DataFrame, folder: str) -> None:
     """Write outgoing records to a folder (a topic export with key and value)."""
     records.write.mode("errorifexists").parquet(folder)
