@@ -262,6 +262,9 @@ def count_words(texts: DataFrame) -> Words:
     return Words(sum(r["n"] for r in sizes), sum(r["words"] for r in sizes), keys[often][order], order, n[often])
 
 
+#: Sums of log10 probabilities are sent as multiples of 2**-24.
+_FRACTION = 1 << 24
+_SUMS = ("n", "known", "base", "better")
 _DEALT = "task long, row long, keys array<long>, texts binary, counts binary, middle binary, first binary, last binary, hashes binary, sizes array<long>"
 
 
@@ -326,10 +329,10 @@ class _Tasks:
 
 
 def _score(group: pd.DataFrame, counts: pd.DataFrame, shared, split: pd.DataFrame) -> pd.DataFrame:
-    """Sums over each text's trigrams in one task."""
+    """Sums over each text's trigrams in one task: a row for each block of texts."""
     words: Words = shared.value
     if not len(group):
-        return pd.DataFrame({name: [] for name in ("row", "id", "n", "known", "base", "better", "held_out")})
+        return pd.DataFrame({name: [] for name in ("row", "keys", "size", "texts", *_SUMS)})
     sizes = np.stack(group["sizes"].to_list())
     flat = lambda name, kind, which: np.concatenate([_unpacked(x, kind, n) for x, n in zip(group[name], sizes[:, which], strict=True)])
     text, size, hashes = flat("texts", np.int64, 0), flat("counts", np.int64, 0), flat("hashes", np.uint64, 2)
@@ -354,12 +357,30 @@ def _score(group: pd.DataFrame, counts: pd.DataFrame, shared, split: pd.DataFram
     first, last = np.cumsum(size) - size, word[:, 2]
     add = lambda x: np.add.reduceat(x, first)
     better = trigram_scores(*word.T, np.repeat(~held, size), unigram, whole)
-    ids = pd.array(np.zeros(len(text), np.int64), "Int64")
-    ids[:] = pd.NA
-    ids[np.flatnonzero(text & 2)] = pd.array([None if x is None or x != x else int(x) for part in group["keys"] for x in part], "Int64")
-    sums = {"known": add((seen[last] > 0).astype(np.int64)), "base": add(np.log10(unigram[last])), "better": add(better)}
-    row = np.repeat(group["row"].to_numpy(np.int64), sizes[:, 0]) + (text >> 2)
-    return pd.DataFrame({"row": row, "id": ids, "n": size, **sums, "held_out": held})
+    exact = lambda x: np.round(add(x) * _FRACTION).astype(np.int64)
+    sums = {"n": size, "known": add((seen[last] > 0).astype(np.int64)), "base": exact(np.log10(unigram[last])), "better": exact(better)}
+    ends = np.cumsum(sizes[:, 0])[:-1]
+    packed = {name: [_packed(part) for part in np.split(values, ends)] for name, values in sums.items()}
+    return pd.DataFrame({"row": group["row"], "keys": group["keys"], "size": sizes[:, 0], "texts": group["texts"], **packed})
+
+
+def _added(parts: pd.DataFrame) -> pd.DataFrame:
+    """The sums of one block's texts, over all tasks."""
+    flat = lambda name: np.concatenate([_unpacked(x, np.int64, n) for x, n in zip(parts[name], parts["size"], strict=True)])
+    text = flat("texts")
+    place, at = np.unique(text >> 2, return_inverse=True)
+    # Keys come in the order of the first trigrams that they are sent with.
+    keys, begins = [None] * len(place), at[text & 2 > 0]
+    for i, key in zip(begins, (k for part in parts["keys"] for k in part), strict=True):
+        keys[i] = None if key is None or key != key else int(key)
+    held = np.zeros(len(place), bool)
+    held[at] = text & 1 > 0
+    totals = {}
+    for name in _SUMS:
+        totals[name] = np.zeros(len(place), np.int64)
+        np.add.at(totals[name], at, flat(name))
+    scores = {name: totals[name] / _FRACTION for name in ("base", "better")}
+    return pd.DataFrame({"id": pd.array(keys, "Int64"), "held_out": held, "n": totals["n"], "known": totals["known"], **scores})
 
 
 def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -385,14 +406,16 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     dealt = rows.mapInArrow(tasks.trigrams, _DEALT)
     parts = dealt.groupBy("task").cogroup(counts.groupBy("task")).applyInPandas(
         lambda group, counts: _score(group, counts, shared, split),
-        "row long, id long, n long, known long, base double, better double, held_out boolean",
+        "row long, keys array<long>, size long, texts binary, n binary, known binary, base binary, better binary",
     )
-    return parts.groupBy("row").agg(
-        F.max("id").alias(key),
-        F.max("held_out").alias("held_out"),
-        F.sum("n").alias("n_tokens"),
-        F.sum("known").alias("n_known"),
+    # A block has a few megabytes of text, so its parts are bounded too.
+    scores = parts.groupBy("row").applyInPandas(_added, "id long, held_out boolean, n long, known long, base double, better double")
+    return scores.select(
+        F.col("id").alias(key),
+        "held_out",
+        F.col("n").alias("n_tokens"),
+        F.col("known").alias("n_known"),
         F.lit(words.tokens).cast("long").alias("train_tokens"),
-        F.sum("base").alias("base_score"),
-        F.sum("better").alias("score"),
-    ).drop("row")
+        F.col("base").alias("base_score"),
+        F.col("better").alias("score"),
+    )
