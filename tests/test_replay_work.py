@@ -40,3 +40,23 @@ def test_marts_compare_new_loads_only_and_all_after_a_failure(spark, sf001, monk
     pipeline.incremental_refresh(visible_at(landing, days[3]), since(*days[2:]), days[3])
     ids = lambda name: {r[0] for r in pipeline.table(name).select("transaction_id").distinct().collect()}
     assert ids("stg_transactions") - {None} == ids("fct_transactions") - {None}
+
+
+def test_drift_counts_both_sides(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="drift-")
+    read_table(spark, sf001, "landing_messages").write.parquet(f"{folder}/landing_messages.parquet")
+    read_table(spark, sf001, "refresh_runs").where("run_id <= 2").write.parquet(f"{folder}/refresh_runs.parquet")
+    rows = {r.table_name: r for r in jobs.refresh_drift_by_table_job(spark, folder).collect()}
+    pipeline, reports = jobs.replay_logged_runs(spark, folder)
+    assert list(rows) == refresh.TABLE_NAMES
+    for name, r in rows.items():
+        assert r.replay_rows == reports[-1].row_counts[name] == pipeline.table(name).count(), name
+        assert r.replay_rows - r.full_rows == r.only_in_replay - r.only_in_full, name
+    assert rows["raw_transactions"].replay_rows > 0 and rows["raw_transactions"].only_in_replay == 0
+
+
+def test_drift_of_rows_that_repeat(spark):
+    left = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k int, v string")
+    right = spark.createDataFrame([(1, "a"), (2, None), (2, None), (3, "b")], "k int, v string")
+    drift = refresh.multiset_drift(left, right).first()
+    assert (drift.left_rows, drift.right_rows, drift.only_left, drift.only_right) == (3, 4, 1, 2)
