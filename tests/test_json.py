@@ -150,3 +150,10 @@ def test_sql_json_field(spark):
     register_sql_functions(spark)
     row = spark.sql("""SELECT json_field('{"a": 5, "b": null}', 'a') AS a, json_field('{"a": 5}', 'b') AS b, json_field('{"a" : 12.50}', 'a') AS c""").first()
     assert (row.a, row.b, row.c) == ("5", None, "12.50")
+
+
+def test_text_after_a_document_is_never_ignored(spark):
+    # Made-up texts: brackets that would close a wrapper early, and brackets inside a document.
+    kinds = {'{"a": 1}] x': None, '{"a": 1}} x': None, '{"a": 1}]': None, '{"a": 1},': None, '{"a": [1]}': "object", '{"a": "]"} ': "object"}
+    rows = spark.createDataFrame([(t,) for t in kinds], "text string").select("text", json_kind("text").alias("kind"))
+    assert {r.text: r.kind for r in rows.collect()} == kinds

@@ -60,3 +60,30 @@ def test_drift_of_rows_that_repeat(spark):
     right = spark.createDataFrame([(1, "a"), (2, None), (2, None), (3, "b")], "k int, v string")
     drift = refresh.multiset_drift(left, right).first()
     assert (drift.left_rows, drift.right_rows, drift.only_left, drift.only_right) == (3, 4, 1, 2)
+
+
+def test_refresh_writes_rows_and_rejects_from_one_parse(spark, monkeypatch):
+    # Made-up messages: one good, one with an amount that is no number.
+    messages = ['{"transaction_id": "t1", "transaction_amount": 5}', '{"transaction_id": "t2", "transaction_amount": "many"}']
+    rows = spark.createDataFrame([(i, "t", m, "2026-03-02 10:00:00") for i, m in enumerate(messages * 2)], "id long, topic string, message string, at string")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def held(*_):
+        raise AssertionError("parsed rows are held between two writes")
+
+    parse = refresh.parse_landing
+    monkeypatch.setattr(type(rows), "persist", held)
+    monkeypatch.setattr(refresh, "parse_landing", lambda landing: (lambda p: p.mapInArrow(counted, p.schema))(parse(landing)))
+    landing = rows.selectExpr("id", "topic", "message", "cast(at as timestamp_ntz) as received_at")
+    pipeline = RefreshPipeline(spark, _warehouse(spark))
+    pipeline.full_refresh(landing.where("id < 2"), None, "2026-03-02 12:00:00", count=False)
+    pipeline.refresh_raw(landing, landing.where("id >= 2"))
+    assert sorted(r.id for r in pipeline.table("raw_transactions").collect()) == [0, 2]
+    rejects = pipeline.table("raw_transactions_rejects").collect()
+    assert sorted((r.id, r.field, r.value_text) for r in rejects) == [(i, "transaction_amount", "many") for i in (1, 3)]
+    assert read.value == 4
