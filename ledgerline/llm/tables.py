@@ -16,6 +16,8 @@ from ledgerline.session import work_dir
 
 #: Rows that a broadcast table may have; larger tables are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Rows with whole texts that go to Python at once.
+BATCH_ROWS = 1_000
 _TEXT = "__text__"
 
 
@@ -36,6 +38,17 @@ def bounded_broadcast(df: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """The same rows, whose session now hands at most ``BATCH_ROWS`` to Python at once.
+
+    Each batch is held several times, in the JVM and in Python, by every running task.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(setting)) <= BATCH_ROWS:
+        df.sparkSession.conf.set(setting, BATCH_ROWS)
+    return df
+
+
 def fold(key: str | Column, parts: int) -> Column:
     """``crc32(key as text) mod parts``: a split that reruns and other systems repeat; 0 for null."""
     key = F.col(key) if isinstance(key, str) else key
@@ -66,4 +79,4 @@ def with_text_columns(
     carried = [c for c in carry if c.lower() not in taken]
     source = docs.select(*(F.col(f"`{c}`") for c in carried), F.col(f"`{text}`").cast("string").alias(_TEXT))
     schema = StructType([StructField(f.name, f.dataType) for f in source.schema.fields[:-1]] + new.fields)
-    return source.mapInArrow(partial(_run, schema=schema, carried=carried, function=function), schema)
+    return in_small_batches(source).mapInArrow(partial(_run, schema=schema, carried=carried, function=function), schema)
