@@ -20,14 +20,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ledgerline.llm.tables import bounded_broadcast, kept, with_text_columns
+from ledgerline.llm.tables import bounded_broadcast, in_small_batches, kept, with_text_columns
 from ledgerline.llm.text import Block, blocks, hash_spans, mix
 from ledgerline.operators.components import components
 
 #: A member is costly if more classes than this have it in their windows.
 COSTLY_FROM = 16
+#: Very frequent members are found in one of so many classes, and are those that so many of these have.
+LOOKED_AT, OFTEN_FROM = 16, 4
 #: Members beyond the plain prefix that a document may look at, besides a quarter of as many as the prefix has.
 FURTHER = 16
 #: Times that classes are compared with typical ones only, before all the rest is.
@@ -103,17 +105,33 @@ def _verified(pairs: DataFrame, classes: DataFrame, source: DataFrame, words: in
     A window holds the first members of a set, so a pair that links must share
     most of the two windows. Only the texts of such pairs are compared.
     """
-    side = lambda x: classes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("window").alias(f"w_{x}"))
+    # Half of each member's bits tell two sets apart; one that is lost because two members look alike is allowed for.
+    short = F.transform("window", lambda m: m.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
+    side = lambda x: classes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), short.alias(f"w_{x}"))
     pairs = bounded_broadcast(kept(pairs, "pairs"))
     # Only the windows of nodes in pairs are moved.
     both = side("a").join(pairs, "a").join(side("b").join(pairs, "b", "left_semi"), "b")
     overlap = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
     beyond = F.greatest(F.col("n_a") - F.size("w_a"), F.col("n_b") - F.size("w_b"))
-    likely = kept(both.where(F.size(F.array_intersect("w_a", "w_b")) >= overlap - beyond).select("a", "b"), "likely")
+    likely = kept(both.where(F.size(F.array_intersect("w_a", "w_b")) + 1 >= overlap - beyond).select("a", "b"), "likely")
     texts = _texts_of(source, classes, likely.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     named = lambda x: texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}"))
     both = named("a").join(bounded_broadcast(likely), "a").join(named("b"), "b").select("a", "b", "text_a", "text_b")
-    return kept(both.mapInArrow(partial(_compare, words=words, percent=percent), "a long, b long"), "links")
+    return kept(in_small_batches(both).mapInArrow(partial(_compare, words=words, percent=percent), "a long, b long"), "links")
+
+
+def _shared_members(classes: DataFrame) -> DataFrame:
+    """Members that two classes or more have in their windows, with the number of those classes.
+
+    Each member of a window moves once, with the short number of its class. Those
+    that very many classes have stay where they are, and their number is estimated.
+    """
+    member = classes.select("node", "number", F.posexplode("window").alias("at", "member"))
+    seen = member.where(F.pmod("node", F.lit(LOOKED_AT)) == 0).groupBy("member").agg((F.count("*") * LOOKED_AT).alias("classes"))
+    often = bounded_broadcast(kept(seen.where(F.col("classes") >= OFTEN_FROM * LOOKED_AT), "often"))
+    others = member.drop("node").join(often, "member", "left_anti").withColumn("classes", F.count("*").over(Window.partitionBy("member")))
+    # Dealt out as plain rows, which are smaller than lists of one or two.
+    return others.where("classes > 1").unionByName(member.drop("node").join(often, "member")).repartition("number")
 
 
 def _whole(block: Block, words: int) -> dict:
@@ -154,7 +172,7 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3, key: s
     classes = kept(
         hashed.where("n > 0").groupBy("node").agg(
             F.max("n").alias("n"), F.min("text_key").alias("text_key"), F.min("key").alias("least"), F.first("window").alias("window")
-        ),
+        ).withColumn("number", F.monotonically_increasing_id()),
         "classes",
     )
     overlap = lambda n: F.ceil(n * percent / 100).cast("int")
@@ -164,11 +182,8 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3, key: s
     # No more than every linked set shares, nor than the window of the smallest of them is sure to hold.
     most = F.least(overlap(F.col("n")), beyond(plain(overlap(F.col("n")))) + 1)
 
-    # Members that two classes or more have in their windows, with the number of those classes.
-    member = classes.select("node", F.posexplode("window").alias("at", "member"))
-    shared = kept(member.groupBy("member").agg(F.count("*").alias("classes")).where("classes > 1"), "shared")
-    found = member.join(bounded_broadcast(shared), "member").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("at", "classes", "member"))).alias("shared"))
-    found = found.join(classes.select("node", "n", F.size("window").alias("looked")), "node")
+    found = _shared_members(classes).groupBy("number").agg(F.sort_array(F.collect_list(F.struct("at", "classes", "member"))).alias("shared"))
+    found = found.join(classes.select("number", "node", "n", F.size("window").alias("looked")), "number")
     costly = F.transform(F.filter("shared", lambda m: m["classes"] > COSTLY_FROM), lambda m: m["at"])
     total = F.aggregate("shared", F.lit(0).cast("long"), lambda sum_, m: sum_ + m["classes"])
     found = found.select("node", "n", "shared", (total / F.col("looked")).alias("typical"), costly.alias("costly"), prefix.alias("prefix"), most.alias("most"))
@@ -184,12 +199,14 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3, key: s
     # The first member that a linked pair shares leaves enough members after it in both.
     fits = lambda n, at, m, be: F.ceil((n + m) * percent / (100 + percent)) <= F.least(n - at, m - be)
     ordered = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+    typical = F.max(F.struct(F.col("typical").alias("first"), "node", "n", "at", F.col("node").alias("component"))).alias("end")
+    meetings = kept(met.groupBy("member").agg(typical, F.count("*").alias("have")).where("have > 1"), "meetings")
     apart, links, tried = met.withColumn("component", F.col("node")), None, None
     for k in range(LINKING_ROUNDS + 1):
         if k < LINKING_ROUNDS:
             # Compare each class with the most typical one that it meets, later with any one; then leave out what is connected.
-            first = F.col("typical") if k == 0 else F.xxhash64("node", F.lit(k))
-            ends = apart.groupBy("member").agg(F.max(F.struct(first.alias("first"), "node", "n", "at", "component")).alias("end"))
+            first = F.struct(F.xxhash64("node", F.lit(k)).alias("first"), "node", "n", "at", "component")
+            ends = meetings.select("member", "end") if k == 0 else apart.groupBy("member").agg(F.max(first).alias("end"))
             star = apart.join(ends, "member").where("component <> end.component")
         else:
             # Compare all classes of a random part; a member that few have makes one part.
@@ -201,9 +218,12 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3, key: s
         found = _verified(star, classes, source, words, percent)
         links, tried = (found, star) if links is None else (links.unionByName(found), tried.unionByName(star))
         joined = components(links)
+        if k == 0:
+            # Where only two classes meet, they have been compared.
+            met = kept(met.join(bounded_broadcast(kept(meetings.where("have > 2").select("member", "have"), "crowded")), "member"), "met")
         apart = met.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        several = apart.groupBy("member").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("have"))
-        apart = kept(apart.join(several.where("low <> high").select("member", "have"), "member"), "apart")
+        several = apart.groupBy("member").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        apart = kept(apart.join(several.where("low <> high").select("member"), "member"), "apart")
 
     # Then compare all that meets in different parts and isn't connected yet.
     apart = apart.where(F.col("have") > TOGETHER)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.llm import chat, mixing, neighbours, packing, quality, queries, similar
+from ledgerline.llm import chat, mixing, neighbours, packing, quality, queries, similar, tables
 from tests.llm.conftest import passage
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -58,6 +58,21 @@ def test_groups_of_short_near_copies(spark, percent, words):
     assert sorted((str(r["doc_id"]), r["n_shingles"], str(r["component_id"])) for r in found) == groups_by_brute_force(rows, percent, words)
 
 
+def test_members_that_classes_share(spark):
+    """One member in all windows, one in every two, and one that no other class has."""
+    rows = [(i, i, [-1, 1000 + i // 2, 2000 + i]) for i in range(200)]
+    found = similar._shared_members(spark.createDataFrame(rows, "node long, number long, window array<long>")).collect()
+    assert sorted((r["number"], r["at"], r["member"]) for r in found) == sorted((i, at, w[at]) for i, _, w in rows for at in (0, 1))
+    assert {r["classes"] for r in found if r["at"] == 1} == {2}
+    assert all(r["classes"] > similar.COSTLY_FROM for r in found if r["at"] == 0)
+
+
+def test_texts_go_to_python_in_small_batches(spark):
+    docs = spark.range(0, 3 * tables.BATCH_ROWS, 1, 1).selectExpr("id", "'a text' as text")
+    found = tables.with_text_columns(docs, lambda block: {"beside": np.full(len(block), len(block))}, "beside long", ["id"])
+    assert found.agg({"beside": "max"}).first()[0] <= tables.BATCH_ROWS
+
+
 def test_one_of_each_group_stays(odd_docs, no_docs):
     kept = similar.one_of_each(odd_docs, 80, 5)
     assert kept.columns == odd_docs.columns
