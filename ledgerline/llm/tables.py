@@ -16,8 +16,8 @@ from ledgerline.session import work_dir
 
 #: Rows that a broadcast table may have; larger tables are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
-#: Rows with whole texts that go to Python at once.
-BATCH_ROWS = 1_000
+#: Rows with whole texts that go to Python at once, and about how many bytes, however long the texts are.
+BATCH_ROWS, BATCH_BYTES = 1_000, 1 << 20
 _TEXT = "__text__"
 
 
@@ -39,13 +39,15 @@ def bounded_broadcast(df: DataFrame, rows: int | None = None) -> DataFrame:
 
 
 def in_small_batches(df: DataFrame) -> DataFrame:
-    """The same rows, whose session now hands at most ``BATCH_ROWS`` to Python at once.
+    """The same rows, whose session now hands at most ``BATCH_ROWS`` and about ``BATCH_BYTES`` to Python at once.
 
-    Each batch is held several times, in the JVM and in Python, by every running task.
+    Each batch is held several times, in the JVM and in Python, by every running
+    task, and both keep most of that memory afterwards.
     """
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(df.sparkSession.conf.get(setting)) <= BATCH_ROWS:
-        df.sparkSession.conf.set(setting, BATCH_ROWS)
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= BATCH_ROWS:
+        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return df
 
 

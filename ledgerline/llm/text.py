@@ -16,8 +16,8 @@ import pyarrow as pa
 
 #: Bytes of text that one block holds at most, unless a single text is longer.
 BLOCK_BYTES = 4 << 20
-#: Bytes whose powers are kept at once while hashing.
-_HASH_SPAN = 1 << 20
+#: Bytes that are hashed at once; each Python worker keeps 32 bytes of powers for each of them.
+_HASH_SPAN = 1 << 17
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True

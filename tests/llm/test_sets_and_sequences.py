@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.llm import chat, mixing, neighbours, packing, quality, queries, similar, tables
+from ledgerline.llm import chat, mixing, neighbours, packing, quality, queries, similar, tables, text
 from tests.llm.conftest import passage
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -73,6 +73,22 @@ def test_texts_go_to_python_in_small_batches(spark):
     assert found.agg({"beside": "max"}).first()[0] <= tables.BATCH_ROWS
 
 
+def test_long_texts_go_to_python_in_small_batches(spark):
+    length = tables.BATCH_BYTES // 8
+    docs = spark.range(0, 40, 1, 1).selectExpr("id", f"repeat('x', {length}) as text")
+    found = tables.with_text_columns(docs, lambda block: {"beside": np.full(len(block), len(block))}, "beside long", ["id"])
+    assert found.count() == 40
+    assert found.agg({"beside": "max"}).first()[0] <= 9
+
+
+def test_hashing_keeps_little_memory():
+    """Words get the same hash wherever they stand, also far from the first and when longer than what is hashed at once."""
+    words = [b"one", b"x" * (text._HASH_SPAN + 5), b"two"] + [b"filler%d" % i for i in range(40_000)] + [b"one", b"two"]
+    found = text.hash_words(words)
+    assert found[0] == found[-2] and found[2] == found[-1] and len(set(found.tolist())) == len(words) - 2
+    assert sum(x.nbytes for x in text.SpanHasher(np.zeros(9, np.uint8)).__dict__.values()) < 5 << 20
+
+
 def test_one_of_each_group_stays(odd_docs, no_docs):
     kept = similar.one_of_each(odd_docs, 80, 5)
     assert kept.columns == odd_docs.columns
